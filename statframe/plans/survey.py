@@ -43,3 +43,378 @@ SELECT airline_name, n::BIGINT AS n, n / total AS share, mean_satisfaction,
        (rank() OVER (ORDER BY completed / n DESC))::INT AS rank_completion
 FROM g, t WHERE airline_name IS NOT NULL
 """
+
+
+# --- inspection -----------------------------------------------------------------------
+
+def survey_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first ``n`` responses by (row_id, received_at) with their position ``pos``."""
+    survey = read_table(spark, folder, SURVEY)
+    top = aggregate.top_k(survey, [F.col("row_id").asc(), F.col("received_at").asc()], n, "pos")
+    return top.select("pos", *survey.columns)
+
+
+SURVEY_PREVIEW_SQL = """
+SELECT (row_number() OVER (ORDER BY row_id, received_at))::INT AS pos, *
+FROM flight_survey ORDER BY row_id, received_at LIMIT 5
+"""
+
+
+def survey_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing cells per survey column, the columns holding any, and a '*' total row."""
+    survey = read_table(spark, folder, SURVEY)
+    return aggregate.null_profile(survey)
+
+
+def _null_profile_sql() -> str:
+    from statframe.schemas import FLIGHT_SURVEY
+
+    parts = []
+    for f in FLIGHT_SURVEY.fields:
+        cond = f"{f.name} IS NULL"
+        if f.dataType.simpleString() == "double":
+            cond += f" OR isnan({f.name})"
+        parts.append(f"SELECT '{f.name}' AS \"column\", count(*) FILTER (WHERE {cond}) AS c FROM flight_survey")
+    body = " UNION ALL ".join(parts)
+    return (
+        f"WITH p AS ({body}) SELECT \"column\", c::BIGINT AS null_cells, c > 0 AS has_nulls FROM p "
+        "UNION ALL SELECT '*', sum(c)::BIGINT, sum(c) > 0 FROM p"
+    )
+
+
+SURVEY_NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def survey_fill_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every missing survey cell becomes 0 (numbers) or '0' (text), as before modelling."""
+    from statframe.operators.clean import fill_missing
+
+    survey = read_table(spark, folder, SURVEY)
+    return fill_missing(survey, keep=["row_id"])
+
+
+def _fill_missing_sql() -> str:
+    from statframe.schemas import FLIGHT_SURVEY
+
+    cols = []
+    for f in FLIGHT_SURVEY.fields:
+        t = f.dataType.simpleString()
+        if f.name == "row_id" or t in ("date", "timestamp"):
+            cols.append(f.name)
+        elif t == "double":
+            cols.append(f"CASE WHEN {f.name} IS NULL OR isnan({f.name}) THEN 0.0 ELSE {f.name} END AS {f.name}")
+        elif t == "string":
+            cols.append(f"coalesce({f.name}, '0') AS {f.name}")
+        else:
+            cols.append(f"coalesce({f.name}, 0) AS {f.name}")
+    return "SELECT " + ", ".join(cols) + " FROM flight_survey"
+
+
+SURVEY_FILL_MISSING_SQL = _fill_missing_sql()
+
+SUMMARY_COLUMNS = [
+    "satisfaction", "age", "price_sensitivity", "year_of_first_flight", "no_of_flights_pa",
+    "shopping_amount_at_airport", "eating_and_drinking_at_airport", "day_of_month",
+    "departure_delay_minutes", "arrival_delay_minutes", "flight_time_minutes", "flight_distance",
+]
+
+
+def survey_table_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, count, min, interpolated quartiles, mean and max of each numeric column."""
+    from statframe.operators.stats import table_summary
+
+    survey = read_table(spark, folder, SURVEY)
+    return table_summary(survey, SUMMARY_COLUMNS)
+
+
+def _summary_sql() -> str:
+    from statframe.schemas import FLIGHT_SURVEY
+
+    parts = []
+    for f in FLIGHT_SURVEY.fields:
+        if f.name not in SUMMARY_COLUMNS:
+            continue
+        t = "double" if f.dataType.simpleString() == "double" else "int"
+        v = f"{f.name}::DOUBLE"
+        parts.append(
+            f"SELECT '{f.name}' AS \"column\", '{t}' AS data_type, count({v})::BIGINT AS n, min({v}) AS min, "
+            f"quantile_cont({v}, 0.25) AS q1, quantile_cont({v}, 0.5) AS median, avg({v}) AS mean, "
+            f"quantile_cont({v}, 0.75) AS q3, max({v}) AS max FROM flight_survey"
+        )
+    return " UNION ALL ".join(parts)
+
+
+SURVEY_TABLE_SUMMARY_SQL = _summary_sql()
+
+
+def survey_summary_approx(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+    """The column summary with sketched quartiles (rank error ≤ n/accuracy), for huge tables."""
+    from statframe.operators.stats import table_summary
+
+    survey = read_table(spark, folder, SURVEY)
+    return table_summary(survey, SUMMARY_COLUMNS, approx=True, accuracy=accuracy).drop("data_type")
+
+
+# --- profiles ---------------------------------------------------------------------------
+
+PROFILE_DIMENSIONS = [
+    "gender", "age", "price_sensitivity", "airline_status", "type_of_travel",
+    "flight_cancelled", "arrival_delay_greater_5_mins", "destination_state", "origin_state",
+    "day_of_month", "no_of_flights_pa", "flight_distance", "shopping_amount_at_airport",
+    "eating_and_drinking_at_airport",
+]
+
+
+def satisfaction_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean satisfaction and responses for every level of fourteen dimensions, one scan."""
+    survey = read_table(spark, folder, SURVEY)
+    return aggregate.dimension_profile(survey, PROFILE_DIMENSIONS, "satisfaction")
+
+
+def carrier_dimension_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The satisfaction profile per carrier, in the same single scan."""
+    survey = read_table(spark, folder, SURVEY).where(F.col("airline_name").isNotNull())
+    return aggregate.dimension_profile(survey, PROFILE_DIMENSIONS, "satisfaction", keys=["airline_name"])
+
+
+def _profile_sql(keys: str = "") -> str:
+    from statframe.schemas import FLIGHT_SURVEY
+
+    types = {f.name: f.dataType.simpleString() for f in FLIGHT_SURVEY.fields}
+    parts = []
+    where = " WHERE airline_name IS NOT NULL" if keys else ""
+    for d in PROFILE_DIMENSIONS:
+        level = f"{d}::VARCHAR"
+        parts.append(
+            f"SELECT {keys}'{d}' AS dimension, {level} AS level, count(*)::BIGINT AS n, "
+            f"avg(satisfaction) AS mean_satisfaction FROM flight_survey{where} GROUP BY {keys}{level}"
+        )
+    assert all(types[d] in ("string", "int", "double") for d in PROFILE_DIMENSIONS)
+    return " UNION ALL ".join(parts)
+
+
+SATISFACTION_PROFILE_SQL = _profile_sql()
+CARRIER_DIMENSION_PROFILE_SQL = _profile_sql("airline_name, ")
+
+
+# --- geography ----------------------------------------------------------------------------
+
+def city_flows(survey: DataFrame) -> DataFrame:
+    """``(city, city_lower, departures, arrivals)`` over the given survey rows."""
+    flows = aggregate.flow_counts(survey, "origin_city", "destination_city", place="city")
+    return flows.select("city", F.lower("city").alias("city_lower"), "departures", "arrivals")
+
+
+def city_flow_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures and arrivals per city; cities seen on one side only are kept with 0."""
+    return city_flows(read_table(spark, folder, SURVEY))
+
+
+CITY_FLOW_COUNTS_SQL = """
+WITH s AS (
+  SELECT origin_city AS city, 1 AS dep, 0 AS arr FROM flight_survey WHERE origin_city IS NOT NULL
+  UNION ALL
+  SELECT destination_city, 0, 1 FROM flight_survey WHERE destination_city IS NOT NULL)
+SELECT city, lower(city) AS city_lower, sum(dep)::BIGINT AS departures, sum(arr)::BIGINT AS arrivals
+FROM s GROUP BY city
+"""
+
+
+def state_rollup(flows: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """City flows summed by state (from the city's two-letter suffix) with a grand total.
+
+    ``level`` is 'city', 'state' or 'total'. Cities with an unknown code count under a
+    null state name.
+    """
+    from statframe.operators.geo import region_lookup, state_suffix
+
+    coded = region_lookup(flows.withColumn("state_code", state_suffix("city")), "state_code", state_codes)
+    rolled = coded.rollup("state_name", "city").agg(
+        F.sum("departures").cast("long").alias("departures"),
+        F.sum("arrivals").cast("long").alias("arrivals"),
+        F.grouping_id().alias("_gid"),
+    )
+    level = F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "state").otherwise("total")
+    return rolled.select(level.alias("level"), "state_name", "city", "departures", "arrivals")
+
+
+def state_flow_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures and arrivals per city, per state and in total."""
+    flows = city_flows(read_table(spark, folder, SURVEY))
+    return state_rollup(flows, read_table(spark, folder, "state_codes"))
+
+
+STATE_FLOW_ROLLUP_SQL = f"""
+WITH f AS ({CITY_FLOW_COUNTS_SQL}),
+c AS (SELECT f.*, s.name AS state_name FROM f LEFT JOIN state_codes s ON right(f.city, 2) = s.code)
+SELECT CASE WHEN grouping(state_name, city) = 0 THEN 'city'
+            WHEN grouping(state_name, city) = 1 THEN 'state' ELSE 'total' END AS level,
+       state_name, city, sum(departures)::BIGINT AS departures, sum(arrivals)::BIGINT AS arrivals
+FROM c GROUP BY ROLLUP (state_name, city)
+"""
+
+
+def state_map_table(spark: SparkSession, folder: str) -> DataFrame:
+    """State departures and arrivals attached to every outline vertex of the state."""
+    from statframe.operators.geo import region_map_table
+
+    rollup = state_flow_rollup(spark, folder).where(F.col("level") == "state")
+    return region_map_table(
+        rollup, "state_name", read_table(spark, folder, "state_outlines"), ["departures", "arrivals"]
+    )
+
+
+STATE_MAP_TABLE_SQL = f"""
+WITH r AS ({STATE_FLOW_ROLLUP_SQL}),
+s AS (SELECT lower(state_name) AS region, departures, arrivals FROM r
+      WHERE level = 'state' AND state_name IS NOT NULL)
+SELECT o.region, o.vertex, o.lon, o.lat, coalesce(s.departures, 0)::BIGINT AS departures,
+       coalesce(s.arrivals, 0)::BIGINT AS arrivals
+FROM state_outlines o LEFT JOIN s ON o.region = s.region
+"""
+
+
+def city_geocode(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates for every survey city from stored place-search answers; unmatched kept."""
+    from statframe.operators.geo import geocode_join
+
+    cities = city_flows(read_table(spark, folder, SURVEY)).select("city")
+    return geocode_join(cities, "city", read_table(spark, folder, "geo_responses")).select(
+        "city", "address", "lon", "lat", "hits"
+    )
+
+
+def carrier_geography(
+    spark: SparkSession,
+    folder: str,
+    carrier: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """One carrier's traffic by city with state names and coordinates.
+
+    Writes the state roll-up (with its total row) and the map table below ``out_dir``
+    (default: the shared work folder) and returns the city table. Without ``carrier``
+    the carrier with the lowest completion rate among the three busiest is chosen.
+    """
+    from statframe.operators.geo import (
+        geocode_join,
+        region_lookup,
+        region_map_table,
+        state_suffix,
+    )
+    from statframe.session import work_path
+
+    survey = read_table(spark, folder, SURVEY)
+    if carrier is None:
+        card = carrier_scorecard(spark, folder)
+        pick = card.where(F.col("rank_share") <= 3).orderBy("completion_rate", "airline_name").first()
+        carrier = pick["airline_name"] if pick else None
+    flows = city_flows(survey.where(F.col("airline_name") == F.lit(carrier)))
+    codes = read_table(spark, folder, "state_codes")
+    cities = region_lookup(flows.withColumn("state_code", state_suffix("city")), "state_code", codes)
+    located = geocode_join(cities, "city", read_table(spark, folder, "geo_responses"))
+    result = located.select("city", "departures", "arrivals", "state_code", "state_name", "lon", "lat")
+
+    out = out_dir or work_path(spark, "carrier_geography")
+    rollup = state_rollup(flows, codes).where(F.col("level") != "city").drop("city")
+    rollup.write.mode("overwrite").parquet(f"{out}/state_rollup")
+    region_map_table(
+        rollup.where(F.col("level") == "state"),
+        "state_name",
+        read_table(spark, folder, "state_outlines"),
+        ["departures", "arrivals"],
+    ).write.mode("overwrite").parquet(f"{out}/map_table")
+    return result
+
+
+# --- encoding and splitting ---------------------------------------------------------------
+
+LEVEL_CODES = {"airline_status": "status_code", "type_of_travel": "travel_code", "travel_class": "class_code"}
+
+
+def encode_survey(survey: DataFrame) -> DataFrame:
+    """Numeric flags and alphabetical level codes next to every survey column."""
+    from statframe.operators.clean import indicator, ordinal_encode
+
+    flagged = survey.withColumns(
+        {
+            "gender_f": indicator("gender", "Female"),
+            "cancelled": indicator("flight_cancelled", "Yes"),
+            "late_arrival": indicator("arrival_delay_greater_5_mins", "Yes"),
+        }
+    )
+    return ordinal_encode(flagged, LEVEL_CODES)
+
+
+def survey_feature_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Yes/no and gender flags and alphabetical level codes for modelling."""
+    encoded = encode_survey(read_table(spark, folder, SURVEY))
+    return encoded.select(
+        "row_id", "satisfaction", "gender_f", "cancelled", "late_arrival",
+        "status_code", "travel_code", "class_code",
+    )
+
+
+SURVEY_FEATURE_ENCODING_SQL = """
+WITH st AS (SELECT airline_status, row_number() OVER (ORDER BY airline_status)::INT AS c
+            FROM (SELECT DISTINCT airline_status FROM flight_survey WHERE airline_status IS NOT NULL)),
+tt AS (SELECT type_of_travel, row_number() OVER (ORDER BY type_of_travel)::INT AS c
+       FROM (SELECT DISTINCT type_of_travel FROM flight_survey WHERE type_of_travel IS NOT NULL)),
+cl AS (SELECT travel_class, row_number() OVER (ORDER BY travel_class)::INT AS c
+       FROM (SELECT DISTINCT travel_class FROM flight_survey WHERE travel_class IS NOT NULL))
+SELECT s.row_id, s.satisfaction,
+       (s.gender = 'Female')::INT AS gender_f,
+       (s.flight_cancelled = 'Yes')::INT AS cancelled,
+       (s.arrival_delay_greater_5_mins = 'Yes')::INT AS late_arrival,
+       st.c AS status_code, tt.c AS travel_code, cl.c AS class_code
+FROM flight_survey s
+LEFT JOIN st ON s.airline_status = st.airline_status
+LEFT JOIN tt ON s.type_of_travel = tt.type_of_travel
+LEFT JOIN cl ON s.travel_class = cl.travel_class
+"""
+
+
+def survey_exact_split(spark: SparkSession, folder: str, seed: int = 1234) -> DataFrame:
+    """Exactly floor(2m/3) of the m distinct responses train, the rest test, reproducibly."""
+    from statframe.operators.split import exact_split
+
+    survey = read_table(spark, folder, SURVEY).select("row_id")
+    return exact_split(survey, "row_id", seed).select("row_id", "u", "side")
+
+
+SURVEY_EXACT_SPLIT_SQL = """
+WITH ids AS (SELECT DISTINCT row_id,
+               ('0x' || substr(md5('1234:' || row_id::VARCHAR), 1, 8))::UBIGINT::DOUBLE / 4294967296.0 AS u
+             FROM flight_survey),
+r AS (SELECT row_id, u, row_number() OVER (ORDER BY u, row_id) AS rn, count(*) OVER () AS m FROM ids)
+SELECT f.row_id, r.u, CASE WHEN r.rn <= (2 * r.m) // 3 THEN 'train' ELSE 'test' END AS side
+FROM flight_survey f JOIN r ON f.row_id = r.row_id
+"""
+
+
+# --- ingestion ----------------------------------------------------------------------------
+
+def latest_responses(survey: DataFrame) -> DataFrame:
+    """One row per row_id: latest received_at, then highest satisfaction (null lowest)."""
+    from statframe.operators.clean import latest_version
+
+    deduped = latest_version(survey, "row_id", [F.col("received_at"), F.col("satisfaction")])
+    return deduped.select(*survey.columns)
+
+
+def survey_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load raw responses with the declared schema and write the clean survey table.
+
+    Writes the per-column null counts of the raw rows to ``<out>/null_report`` and the
+    latest version of every response to ``<out>/survey`` (overwritten on every run, so
+    reruns leave the same table). Returns the clean table.
+    """
+    from statframe.session import work_path
+
+    out = out_dir or work_path(spark, "survey_ingest")
+    raw = read_table(spark, folder, SURVEY)
+    aggregate.null_profile(raw, total_label=None).where("has_nulls").write.mode("overwrite").parquet(
+        f"{out}/null_report"
+    )
+    latest_responses(raw).write.mode("overwrite").parquet(f"{out}/survey")
+    return spark.read.parquet(f"{out}/survey")

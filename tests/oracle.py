@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = [
     "flight_survey",
@@ -35,12 +34,12 @@ def _norm(v, places):
         if math.isnan(v):
             return None
         return round(v, places)
+    if hasattr(v, "is_integer") and not isinstance(v, float):
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist(), places)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
@@ -57,9 +56,10 @@ def assert_same(spark_df, folder: str, sql: str, places: int = 6):
     cols = spark_df.columns
     got = rows_of([r.asDict() for r in spark_df.collect()], cols, places)
     con = duck(folder)
-    exp_df = con.execute(sql).df()
-    assert list(exp_df.columns) == cols, (list(exp_df.columns), cols)
-    exp = rows_of(exp_df.astype(object).where(exp_df.notna(), None).to_dict("records"), cols, places)
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    assert names == cols, (names, cols)
+    exp = rows_of([dict(zip(names, r)) for r in cur.fetchall()], cols, places)
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
         assert g == e, (g, e)
