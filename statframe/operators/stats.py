@@ -99,15 +99,16 @@ def box_stats(
     quart = both.groupBy("grp", "is_total").agg(
         F.count(F.lit(1)).alias("n"), _quantiles(F.col("v"), approx, accuracy).alias("q")
     ).select(
-        "grp", "is_total", "n",
+        F.col("grp").alias("_g"), F.col("is_total").alias("_t"), "n",
         F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
     ).withColumn("_iqr", F.col("q3") - F.col("q1")).withColumn(
         "_lo", F.col("q1") - 1.5 * F.col("_iqr")
     ).withColumn("_hi", F.col("q3") + 1.5 * F.col("_iqr"))
     inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
+    on = F.col("grp").eqNullSafe(F.col("_g")) & (F.col("is_total") == F.col("_t"))
     whiskers = (
-        both.join(quart, on=[both.grp.eqNullSafe(quart.grp), both.is_total == quart.is_total])
-        .groupBy(quart.grp, quart.is_total, "n", "q1", "median", "q3")
+        both.join(quart, on=on)
+        .groupBy(F.col("_g").alias("grp"), F.col("_t").alias("is_total"), "n", "q1", "median", "q3")
         .agg(
             F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
             F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
