@@ -18,17 +18,17 @@ SEED = 1234
 FIRST_LABEL = "party_num"
 
 
-def assemble_speeches(raw: DataFrame) -> DataFrame:
+def assemble_speeches(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per id: pieces joined by a space, newlines/tabs and the word 'nan' removed.
 
-    A repeated id keeps its longest assembled text.
+    A repeated id keeps its longest assembled text. ``extra`` columns of the kept row
+    are carried along.
     """
-    joined = raw.select(
-        "id", clean_text(concat_text(SPEECH_TEXT_PIECES)).alias("text"), *SPEECH_LABELS
-    )
-    packed = F.struct("text", *SPEECH_LABELS)
+    carried = [*SPEECH_LABELS, *extra]
+    joined = raw.select("id", clean_text(concat_text(SPEECH_TEXT_PIECES)).alias("text"), *carried)
+    packed = F.struct("text", *carried)
     return joined.groupBy("id").agg(F.max_by(packed, F.length("text")).alias("_r")).select(
-        "id", "_r.text", *[F.col(f"_r.{c}").alias(c) for c in SPEECH_LABELS]
+        "id", "_r.text", *[F.col(f"_r.{c}").alias(c) for c in carried]
     )
 
 
