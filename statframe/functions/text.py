@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -34,14 +35,14 @@ def clean_text(col: Column | str, word: str = "nan", substring: bool = False) ->
 def tokenize(col: Column | str, stop_words: Sequence[str] | None = None) -> Column:
     """Lower-case, take every maximal run of ASCII letters, drop stop words.
 
-    ``"Don't 2x café"`` gives ``[don, t, x, caf]``. Order and repeats are kept.
+    ``"Don't 2x café"`` gives ``[don, t, x, caf]``. Order and repeats are kept. Stop
+    words are excluded inside the one regular expression that extracts the runs, so
+    tokenising stays a single native expression per document.
     """
-    tokens = F.regexp_extract_all(F.lower(_col(col)), F.lit("([a-z]+)"), 1)
-    words = sorted({w.lower() for w in (stop_words or [])})
-    if not words:
-        return tokens
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    words = sorted({w.lower() for w in (stop_words or []) if re.fullmatch(r"[a-z]+", w.lower())})
+    skip = f"(?!(?:{'|'.join(words)})(?![a-z]))" if words else ""
+    pattern = f"(?<![a-z]){skip}([a-z]+)"
+    return F.regexp_extract_all(F.lower(_col(col)), F.lit(pattern), 1)
 
 
 def level_text(col: Column | str, dtype: DataType) -> Column:

@@ -67,9 +67,11 @@ def group_scorecard(
         F.avg(score).alias(score_name),
         F.count_if(F.coalesce(success, F.lit(False))).alias(success_name),
     )
-    total = per_group.agg(F.sum("n").alias("_total"))
+    # The total is taken over the aggregated rows (one per group, nulls included) before
+    # the null group is dropped; a filter on the group key would otherwise be pushed
+    # below the aggregate and force a second scan for the total.
     out = (
-        per_group.crossJoin(F.broadcast(total))
+        per_group.withColumn("_total", F.sum("n").over(Window.partitionBy()))
         .where(F.col(group).isNotNull())
         .select(
             group,

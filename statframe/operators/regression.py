@@ -1,10 +1,12 @@
 """Least-squares regression from distributed moments.
 
-A fit needs one pass: a single aggregate (optionally grouped) computes the row count,
-the means and the population co-moments of every pair of design columns with Spark's
-numerically stable covariance aggregate. The p×p normal equations of each group are
-then solved with NumPy inside ``applyInPandas`` (one small task per group), so nothing
-row-sized ever reaches the driver and many groups fit in one job.
+A fit needs one pass over the rows: every task reduces its rows (per group) to a count,
+a mean vector and a centred cross-product matrix, and the small partial summaries are
+merged per group with the pairwise update of Chan, Golub and LeVeque, which stays
+accurate for large sums. The p×p normal equations of each group are then solved with
+NumPy inside ``applyInPandas`` (one small task per group), so nothing row-sized reaches
+the driver, a dominant group is still reduced where its rows are, and many groups fit
+in one job.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -32,31 +35,80 @@ from statframe.operators.distributions import t_quantile, t_two_sided_p
 COLLINEAR_TOL = 1e-9
 
 
-def design_moments(df: DataFrame, columns: Sequence[Column], target: Column, by: Sequence[str] = ()) -> DataFrame:
-    """``n``, means ``m{i}`` and co-moments ``c{i}_{j}`` of the design columns and target.
+def moment_partials(df: DataFrame, columns: Sequence[Column], target: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Per partition and ``by`` group: row count, means and centred cross-product sums.
 
-    The target is column index ``len(columns)``. Rows are used as given: drop rows with
-    missing values first.
+    Each task reduces its rows with NumPy to ``(n, mean, M2)`` of the design columns and
+    the target (target last), so a group's rows are combined where they are and only
+    one small record per partition and group moves. Rows are used as given: drop rows
+    with missing values first.
     """
-    cols = [c.cast("double") for c in columns] + [target.cast("double")]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}"))
-    return df.groupBy(*by).agg(*aggs)
-
-
-def _unpack(row: pd.Series, k: int):
-    n = int(row["n"])
-    mean = np.array([row[f"m{i}"] for i in range(k + 1)], dtype=float)
-    cov = np.zeros((k + 1, k + 1))
-    for i in range(k + 1):
-        for j in range(i, k + 1):
-            v = row[f"c{i}_{j}"]
-            v = 0.0 if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
-            cov[i, j] = cov[j, i] = v
-    return n, mean, cov
+    by = list(by)
+    cols = [c.cast("double").alias(f"_x{i}") for i, c in enumerate(columns)]
+    cols.append(target.cast("double").alias(f"_x{len(columns)}"))
+    data = df.select(*[F.col(b) for b in by], *cols)
+    k = len(columns) + 1
+    names = [f"_x{i}" for i in range(k)]
+    key_fields = [f for f in data.schema.fields if f.name in by]
+
+    def partial(batches):
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            groups = pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]
+            for key, part in groups:
+                key = key if isinstance(key, tuple) else (key,)
+                x = part[names].to_numpy(dtype=float)
+                n = len(x)
+                mean = x.mean(axis=0)
+                dev = x - mean
+                m2 = dev.T @ dev
+                if key in acc:
+                    acc[key] = _merge(acc[key], (n, mean, m2))
+                else:
+                    acc[key] = (n, mean, m2)
+        rows = []
+        for key, (n, mean, m2) in acc.items():
+            rows.append({**dict(zip(by, key)), "n": n, "mean": mean.tolist(), "m2": m2.ravel().tolist()})
+        yield pd.DataFrame(rows, columns=[*by, "n", "mean", "m2"])
+
+    schema = StructType(
+        [*key_fields,
+         StructField("n", LongType()),
+         StructField("mean", ArrayType(DoubleType())),
+         StructField("m2", ArrayType(DoubleType()))]
+    )
+    return data.mapInPandas(partial, schema)
+
+
+def _merge(a, b):
+    """Combine two (n, mean, M2) summaries (Chan, Golub and LeVeque)."""
+    na, ma, sa = a
+    nb, mb, sb = b
+    n = na + nb
+    delta = mb - ma
+    mean = ma + delta * (nb / n)
+    m2 = sa + sb + np.outer(delta, delta) * (na * nb / n)
+    return n, mean, m2
+
+
+def combine_partials(pdf: pd.DataFrame, k: int):
+    """(n, mean, population covariance) from the partial summaries of one group."""
+    total = None
+    for n, mean, m2 in zip(pdf["n"], pdf["mean"], pdf["m2"]):
+        part = (int(n), np.asarray(mean, dtype=float), np.asarray(m2, dtype=float).reshape(k, k))
+        total = part if total is None else _merge(total, part)
+    if total is None:
+        return 0, np.zeros(k), np.zeros((k, k))
+    n, mean, m2 = total
+    return n, mean, m2 / n
+
+
+def collect_moments(df: DataFrame, columns: Sequence[Column], target: Column):
+    """(n, mean, covariance) of the design and target; one small record per partition."""
+    partials = moment_partials(df, columns, target).toPandas()
+    return combine_partials(partials, len(columns) + 1)
 
 
 def solve_from_moments(n: int, mean: np.ndarray, cov: np.ndarray, keep_cols: Sequence[int] | None = None):
@@ -198,39 +250,28 @@ def ols(
     summary)``: one row per group and term, and one row per group.
     """
     names = [t[0] for t in terms]
-    moments = design_moments(df, [t[1] for t in terms], F.col(target), by)
     k = len(names)
     by = list(by)
-    by_fields = [f for f in moments.schema.fields if f.name in by]
+    partials = moment_partials(df, [t[1] for t in terms], F.col(target), by)
+    by_fields = [f for f in partials.schema.fields if f.name in by]
+    schema = StructType(by_fields + [StructField("_kind", StringType())] + COEF_FIELDS + SUMMARY_FIELDS)
+    out_names = [f.name for f in schema.fields]
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        out_coef, out_sum = [], []
-        for _, row in pdf.iterrows():
-            n, mean, cov = _unpack(row, k)
-            keys = {b: row[b] for b in by}
-            if n == 0:
-                continue
+        keys = {b: pdf[b].iloc[0] for b in by}
+        n, mean, cov = combine_partials(pdf, k + 1)
+        rows = []
+        if n > 0:
             fit = solve_from_moments(n, mean, cov)
-            for r in coefficient_rows(fit, names, intercept_name):
-                out_coef.append({**keys, "_kind": "coef", **r})
-            out_sum.append({**keys, "_kind": "summary", **summary_row(fit)})
-        return pd.DataFrame(out_coef + out_sum)
-
-    fields = by_fields + [StructField("_kind", StringType())] + COEF_FIELDS + SUMMARY_FIELDS
-    schema = StructType(fields)
-
-    def fit_all(pdf: pd.DataFrame) -> pd.DataFrame:
-        res = fit_group(pdf)
-        for f in schema.fields:
-            if f.name not in res.columns:
-                res[f.name] = None
-        return res[[f.name for f in schema.fields]]
+            rows = [{**keys, "_kind": "coef", **r} for r in coefficient_rows(fit, names, intercept_name)]
+            rows.append({**keys, "_kind": "summary", **summary_row(fit)})
+        return pd.DataFrame(rows, columns=out_names)
 
     if by:
-        fitted = moments.groupBy(*by).applyInPandas(fit_all, schema)
+        fitted = partials.groupBy(*by).applyInPandas(fit_group, schema)
     else:
-        fitted = moments.withColumn("_one", F.lit(1)).groupBy("_one").applyInPandas(
-            lambda pdf: fit_all(pdf.drop(columns=["_one"])), schema
+        fitted = partials.withColumn("_one", F.lit(1)).groupBy("_one").applyInPandas(
+            lambda pdf: fit_group(pdf.drop(columns=["_one"])), schema
         )
     coef = fitted.where(F.col("_kind") == "coef").select(*by, *[f.name for f in COEF_FIELDS])
     summ = fitted.where(F.col("_kind") == "summary").select(*by, *[f.name for f in SUMMARY_FIELDS])

@@ -63,8 +63,7 @@ def satisfaction_backward_selection(spark: SparkSession, folder: str, carrier: s
     One aggregate computes the moment matrix; every candidate model is solved from it.
     """
     rows = _rows(spark, folder, carrier)
-    moments = regression.design_moments(rows, [F.col(p) for p in PREDICTORS], F.col(TARGET)).toPandas()
-    n, mean, cov = regression._unpack(moments.iloc[0], len(PREDICTORS))
+    n, mean, cov = regression.collect_moments(rows, [F.col(p) for p in PREDICTORS], F.col(TARGET))
     trace = regression.backward_selection(n, mean, cov, PREDICTORS) if n > 0 else []
     return spark.createDataFrame(trace, "step int, dropped string, n_terms int, score double")
 

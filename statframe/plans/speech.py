@@ -243,8 +243,10 @@ def _svm_job(spark, folder, family, c, seed=SEED, stop_words=None):
     toks = tokenized(spark, folder, stop)
     split = label_split(toks.select("id", *SPEECH_LABELS), seed, [FIRST_LABEL])
     feats = LabelFeatures(spark, toks, split, FIRST_LABEL)
+    from statframe.operators.svm import training_partitions
+
     train, test = feats.vectors(family)
-    return _fit_and_predict(train.cache(), test, c, feats.n_train)
+    return _fit_and_predict(training_partitions(train, feats.n_train).persist(), test, c, feats.n_train)
 
 
 def linear_svm(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
@@ -290,47 +292,52 @@ def speech_classifier_grid(
     """
     from pyspark.sql import Window
 
+    from statframe.operators.svm import training_partitions
     from statframe.session import work_path
 
     out = out_dir or work_path(spark, "speech_classifier_grid")
     stop = ENGLISH_STOP_WORDS if stop_words is None else stop_words
     toks = tokenized(spark, folder, stop).persist()
     split = label_split(toks.select("id", *SPEECH_LABELS), seed, labels).persist()
-    results = []
-    for label in labels:
+
+    def run_label(label: str) -> list[tuple]:
         feats = LabelFeatures(spark, toks, split, label)
         vecs = {}
         for family in GRID:
             tr, te = feats.vectors(family)
+            tr = training_partitions(tr, feats.n_train)
             vecs[family] = (tr.persist(), te.persist())
             if family in ("reg", "bool", "tf"):
                 tr.select("id", "y", F.lit(family).alias("family")).write.mode("overwrite").parquet(
                     f"{out}/features/{label}/{family}"
                 )
-        tasks = []
-        for family, costs in GRID.items():
-            seen = {}
-            for pos, c in enumerate(costs, start=1):
-                tasks.append((family, pos, c, seen.setdefault(c, (family, c))))
+        # Identical settings (same family and cost) are fitted once.
+        unique = sorted({(family, c) for family, costs in GRID.items() for c in costs}, key=str)
 
         def run(task):
-            family, pos, c, _ = task
+            family, c = task
             tr, te = vecs[family]
             pred = _fit_and_predict(tr, te, c, feats.n_train)
-            acc = pred.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("actual") == F.col("prediction")).cast("double")).alias("a")).first()
-            return (label, f"{family}{pos}", float(c), int(acc["n"]), float(acc["a"]) if acc["a"] is not None else None)
-
-        unique = {}
-        for t in tasks:
-            unique.setdefault((t[0], t[2]), t)
-        with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
-            fitted = dict(zip(unique.keys(), pool.map(run, unique.values())))
-        for family, pos, c, _ in tasks:
-            lab, _, cc, n, a = fitted[(family, c)]
-            results.append((lab, f"{family}{pos}", cc, n, a))
+            acc = pred.agg(
+                F.count(F.lit(1)).alias("n"),
+                F.avg((F.col("actual") == F.col("prediction")).cast("double")).alias("a"),
+            ).first()
+            return int(acc["n"]), (float(acc["a"]) if acc["a"] is not None else None)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fits // 2)) as pool:
+            fitted = dict(zip(unique, pool.map(run, unique)))
         for tr, te in vecs.values():
             tr.unpersist()
             te.unpersist()
+        return [
+            (label, f"{family}{pos}", float(c), *fitted[(family, c)])
+            for family, costs in GRID.items()
+            for pos, c in enumerate(costs, start=1)
+        ]
+
+    # Labels are fitted side by side; each label runs a few fits at a time.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        results = [row for rows in pool.map(run_label, labels) for row in rows]
     toks.unpersist()
     split.unpersist()
     scores = spark.createDataFrame(results, "label string, model string, c double, n_test bigint, accuracy double")

@@ -139,3 +139,15 @@ def test_svm_beats_majority(spark, sf01, job):
     acc = sum(r["actual"] == r["prediction"] for r in pred) / len(pred)
     majority = max(Counter(actual).values()) / len(actual)
     assert acc >= majority
+
+
+def test_classifier_grid_one_label(spark, sf001, tmp_path):
+    rows = speech.speech_classifier_grid(spark, sf001, labels=["party_num", "winner"], out_dir=str(tmp_path)).collect()
+    assert len(rows) == 30
+    for label in ("party_num", "winner"):
+        mine = [r for r in rows if r["label"] == label]
+        assert sorted(r["rank"] for r in mine) == list(range(1, 16))
+        assert {r["model"] for r in mine} == {f"{f}{i}" for f in speech.GRID for i in (1, 2, 3)}
+        tf = {r["model"]: r["accuracy"] for r in mine}
+        assert tf["tf2"] == tf["tf3"]
+        assert all(0 <= r["accuracy"] <= 1 for r in mine)
