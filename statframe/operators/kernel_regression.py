@@ -39,8 +39,8 @@ class KernelSVR:
     """ε-insensitive regression with a Gaussian kernel approximated by Fourier features."""
 
     def __init__(self, columns: Sequence[str], target: str, c: float = 1.0, epsilon: float = 0.1,
-                 gamma: float | None = None, n_features: int = 100, seed: int = 7, max_rounds: int = 30,
-                 tol: float = 1e-5):
+                 gamma: float | None = None, n_features: int = 100, seed: int = 7, max_rounds: int = 12,
+                 tol: float = 1e-4):
         self.columns = list(columns)
         self.target = target
         self.c, self.epsilon = c, epsilon

@@ -121,44 +121,79 @@ def box_stats(
     )
 
 
+_PAIR_FIELDS = "i int, j int, n long, mx double, my double, sxx double, syy double, sxy double"
+
+
+def _merge_pair(a, b):
+    """Combine two pairwise summaries (n, mean x, mean y, Sxx, Syy, Sxy)."""
+    if a is None:
+        return b
+    na, mxa, mya, sxxa, syya, sxya = a
+    nb, mxb, myb, sxxb, syyb, sxyb = b
+    n = na + nb
+    dx, dy = mxb - mxa, myb - mya
+    w = na * nb / n
+    return (n, mxa + dx * nb / n, mya + dy * nb / n,
+            sxxa + sxxb + dx * dx * w, syya + syyb + dy * dy * w, sxya + sxyb + dx * dy * w)
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns, each pair on its complete rows.
 
-    One aggregate holds every pair's count and co-moments. r is null for fewer than two
-    rows or a constant column, never an error.
+    Every task reduces its rows to centred pairwise sums per column pair with NumPy, and
+    the per-partition summaries are merged pair by pair (Chan, Golub and LeVeque), so one
+    pass suffices and large money values keep their precision. r is null for fewer than
+    two rows or a constant column, never an error.
     """
-    aggs = []
-    pairs = []
-    for i, x in enumerate(columns):
-        for j, y in enumerate(columns):
-            if j < i:
+    import numpy as np
+    import pandas as pd
+
+    k = len(columns)
+    data = df.select(*[F.col(c).cast("double").alias(f"_c{i}") for i, c in enumerate(columns)])
+
+    def partial(batches):
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
                 continue
-            xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
-            both = xv.isNotNull() & yv.isNotNull()
-            aggs += [
-                F.count_if(both).alias(f"n_{i}_{j}"),
-                F.regr_sxy(yv, xv).alias(f"sxy_{i}_{j}"),
-                F.regr_sxx(yv, xv).alias(f"sxx_{i}_{j}"),
-                F.regr_syy(yv, xv).alias(f"syy_{i}_{j}"),
-            ]
-            pairs.append((i, j))
-    row = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        r = F.try_divide(
-            F.col(f"sxy_{i}_{j}"), F.sqrt(F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}"))
-        )
-        r = F.when((F.col(f"sxx_{i}_{j}") > 0) & (F.col(f"syy_{i}_{j}") > 0), r)
-        for a, b in {(i, j), (j, i)}:
-            entries.append(
-                F.struct(
-                    F.lit(columns[a]).alias("x"),
-                    F.lit(columns[b]).alias("y"),
-                    F.col(f"n_{i}_{j}").alias("n"),
-                    r.alias("r"),
-                )
-            )
-    return row.select(F.inline(F.array(*entries)))
+            x = pdf.to_numpy(dtype=float)
+            ok = ~np.isnan(x)
+            for i in range(k):
+                for j in range(i, k):
+                    m = ok[:, i] & ok[:, j]
+                    n = int(m.sum())
+                    if n == 0:
+                        continue
+                    a, b = x[m, i], x[m, j]
+                    da, db = a - a.mean(), b - b.mean()
+                    acc[(i, j)] = _merge_pair(acc.get((i, j)), (n, a.mean(), b.mean(), da @ da, db @ db, da @ db))
+        rows = [(i, j, *v) for (i, j), v in acc.items()]
+        yield pd.DataFrame(rows, columns=["i", "j", "n", "mx", "my", "sxx", "syy", "sxy"])
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = None
+        for row in pdf.itertuples(index=False):
+            total = _merge_pair(total, (int(row.n), row.mx, row.my, row.sxx, row.syy, row.sxy))
+        return pd.DataFrame([(int(pdf["i"].iloc[0]), int(pdf["j"].iloc[0]), *total)],
+                            columns=["i", "j", "n", "mx", "my", "sxx", "syy", "sxy"])
+
+    sums = data.mapInPandas(partial, _PAIR_FIELDS).groupBy("i", "j").applyInPandas(merge, _PAIR_FIELDS)
+    pairs = data.sparkSession.createDataFrame(
+        [(i, j, a, b) for i in range(k) for j in range(i, k) for a, b in {(i, j), (j, i)}],
+        "i int, j int, a int, b int",
+    )
+    names = F.array(*[F.lit(c) for c in columns])
+    r = F.when(
+        (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+        F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
+    )
+    # One row per ordered pair of the given columns: a bounded table.
+    return F.broadcast(pairs).join(sums, ["i", "j"], "left").select(
+        F.element_at(names, F.col("a") + 1).alias("x"),
+        F.element_at(names, F.col("b") + 1).alias("y"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        r.alias("r"),
+    )
 
 
 def group_density(

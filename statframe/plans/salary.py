@@ -50,19 +50,19 @@ def salary_ingest(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Read the pay export with its declared schema and write the clean salary table.
 
     ``<out>/dropped`` records how many rows had no parsable total pay; ``<out>/salaries``
-    holds the clean rows (rewritten on every run). Returns the clean table.
+    holds the clean rows (a new version on every run). Returns the clean table.
     """
-    from statframe.session import work_path
+    from statframe.session import publish, work_path
 
     out = out_dir or work_path(spark, "salary_ingest")
     raw = read_table(spark, folder, PAY)
     parsed = raw.withColumn("_pay", clean_currency("total_pay"))
-    parsed.agg(
+    dropped = parsed.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("_pay").isNull()).alias("rows_dropped"),
-    ).write.mode("overwrite").parquet(f"{out}/dropped")
-    clean_salaries(raw).write.mode("overwrite").parquet(f"{out}/salaries")
-    return spark.read.parquet(f"{out}/salaries")
+    )
+    publish(dropped, f"{out}/dropped")
+    return spark.read.parquet(publish(clean_salaries(raw), f"{out}/salaries"))
 
 
 def salary_threshold_split(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
@@ -489,25 +489,19 @@ def salary_model_report(spark: SparkSession, folder: str, seed: int = SEED, out_
     Returns one row per model: hold-out r², adjusted R² on all rows and the term with the
     largest effect.
     """
-    from statframe.session import work_path
+    from statframe.session import publish, work_path
 
     out = out_dir or work_path(spark, "salary_model_report")
-    coef = salary_ols_coefficients(spark, folder)
-    coef.write.mode("overwrite").parquet(f"{out}/coefficients")
-    coef = spark.read.parquet(f"{out}/coefficients")
-    summary = salary_ols_summary(spark, folder)
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
-    preds = salary_ols_predict(spark, folder, seed)
-    preds.write.mode("overwrite").parquet(f"{out}/predictions")
-    holdout = holdout_r2(spark.read.parquet(f"{out}/predictions"))
-    holdout.write.mode("overwrite").parquet(f"{out}/holdout")
-    compare_models(coef).write.mode("overwrite").parquet(f"{out}/comparison")
-    conference_what_if(spark, folder, seed).write.mode("overwrite").parquet(f"{out}/what_if")
-    largest = largest_terms(coef)
-    largest.write.mode("overwrite").parquet(f"{out}/largest_effect")
-    s = spark.read.parquet(f"{out}/summary").select("model", "adj_r2")
-    h = spark.read.parquet(f"{out}/holdout").select("model", F.col("r2").alias("holdout_r2"))
-    le = spark.read.parquet(f"{out}/largest_effect").select(
+    coef = spark.read.parquet(publish(salary_ols_coefficients(spark, folder), f"{out}/coefficients"))
+    summary = spark.read.parquet(publish(salary_ols_summary(spark, folder), f"{out}/summary"))
+    preds = spark.read.parquet(publish(salary_ols_predict(spark, folder, seed), f"{out}/predictions"))
+    holdout = spark.read.parquet(publish(holdout_r2(preds), f"{out}/holdout"))
+    publish(compare_models(coef), f"{out}/comparison")
+    publish(conference_what_if(spark, folder, seed), f"{out}/what_if")
+    largest = spark.read.parquet(publish(largest_terms(coef), f"{out}/largest_effect"))
+    s = summary.select("model", "adj_r2")
+    h = holdout.select("model", F.col("r2").alias("holdout_r2"))
+    le = largest.select(
         "model", F.col("term").alias("largest_term"), F.col("estimate").alias("largest_estimate")
     )
     return s.join(h, "model", "left").join(le, "model", "left")

@@ -127,13 +127,12 @@ def satisfaction_model_comparison(spark: SparkSession, folder: str, carrier: str
     completion rate among the three busiest.
     """
     from statframe.operators.kernel_regression import KernelSVR
-    from statframe.session import work_path
+    from statframe.session import publish, work_path
 
     out = out_dir or work_path(spark, "satisfaction_model_comparison")
     carrier = carrier if carrier is not None else default_carrier(spark, folder)
     rows = _rows(spark, folder, carrier)
-    split_rows(rows, seed).write.mode("overwrite").parquet(f"{out}/features")
-    split = spark.read.parquet(f"{out}/features")
+    split = spark.read.parquet(publish(split_rows(rows, seed), f"{out}/features"))
     train, test = split.where("side = 'train'"), split.where("side = 'test'")
 
     tree = fit_tree(train)
@@ -149,8 +148,7 @@ def satisfaction_model_comparison(spark: SparkSession, folder: str, carrier: str
         .unionByName(test.select("row_id", TARGET, F.lit("linear").alias("model"), linear.alias("prediction")))
         .withColumn("abs_error", F.abs(F.col(TARGET) - F.col("prediction")))
     )
-    preds.write.mode("overwrite").parquet(f"{out}/predictions")
-    scored = rmse(spark.read.parquet(f"{out}/predictions"), ["model"], TARGET, "prediction")
+    scored = rmse(spark.read.parquet(publish(preds, f"{out}/predictions")), ["model"], TARGET, "prediction")
     counts = split.groupBy().agg(
         F.count_if(F.col("side") == "train").alias("n_train"), F.count_if(F.col("side") == "test").alias("n_test")
     )

@@ -38,11 +38,10 @@ def clean_speeches(spark: SparkSession, folder: str) -> DataFrame:
 
 def speech_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write one clean row per speech with its text and fifteen labels; returns it."""
-    from statframe.session import work_path
+    from statframe.session import publish, work_path
 
     out = out_dir or work_path(spark, "speech_ingest")
-    clean_speeches(spark, folder).write.mode("overwrite").parquet(f"{out}/speeches")
-    return spark.read.parquet(f"{out}/speeches")
+    return spark.read.parquet(publish(clean_speeches(spark, folder), f"{out}/speeches"))
 
 
 def tokenized(spark: SparkSession, folder: str, stop_words=None) -> DataFrame:
@@ -173,20 +172,16 @@ def speech_naive_bayes_report(spark: SparkSession, folder: str, seed: int = SEED
     rounded probabilities below ``out_dir``; returns the class reports.
     """
     from statframe.operators.evaluate import classification_report, confusion_matrix
-    from statframe.session import work_path
+    from statframe.session import publish, work_path
 
     out = out_dir or work_path(spark, "speech_naive_bayes_report")
     preds = multinomial_nb(spark, folder, seed).withColumn("model", F.lit("multinomial")).unionByName(
         bernoulli_nb(spark, folder, seed).withColumn("model", F.lit("bernoulli"))
     )
-    preds.write.mode("overwrite").parquet(f"{out}/predictions")
-    preds = spark.read.parquet(f"{out}/predictions").withColumnRenamed("prediction", "predicted")
-    conf = confusion_matrix(preds, ["model"])
-    conf.write.mode("overwrite").parquet(f"{out}/confusion")
-    nb_probabilities(spark, folder, seed).write.mode("overwrite").parquet(f"{out}/probabilities")
-    report = classification_report(spark.read.parquet(f"{out}/confusion"), ["model"])
-    report.write.mode("overwrite").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    preds = spark.read.parquet(publish(preds, f"{out}/predictions")).withColumnRenamed("prediction", "predicted")
+    conf = spark.read.parquet(publish(confusion_matrix(preds, ["model"]), f"{out}/confusion"))
+    publish(nb_probabilities(spark, folder, seed), f"{out}/probabilities")
+    return spark.read.parquet(publish(classification_report(conf, ["model"]), f"{out}/report"))
 
 
 # --- support-vector classifiers ------------------------------------------------------------
@@ -231,10 +226,10 @@ class LabelFeatures:
         return f(self.train), f(self.test)
 
 
-def _fit_and_predict(train: DataFrame, test: DataFrame, c: float, n_train: int) -> DataFrame:
+def _fit_and_predict(train: DataFrame, test: DataFrame, c: float, n_train: int, max_iter: int = 50) -> DataFrame:
     from statframe.operators import svm
 
-    model = svm.fit_linear_svm(train, "y", c, n_train)
+    model = svm.fit_linear_svm(train, "y", c, n_train, max_iter=max_iter)
     return model.transform(test).select("id", F.col("y").cast("int").alias("actual"), F.col("prediction").cast("int"))
 
 
@@ -282,6 +277,7 @@ def speech_classifier_grid(
     parallel_fits: int = 8,
     out_dir: str | None = None,
     stop_words=None,
+    max_iter: int = 20,
 ) -> DataFrame:
     """Fifteen SVM settings for every label, scored on each label's hold-out third.
 
@@ -289,11 +285,13 @@ def speech_classifier_grid(
     fits run a few at a time on the shared cluster. Identical settings (the TF-IDF
     family lists C = 1 twice) are fitted once and reported twice. Writes the score table
     and the overall top 20 below ``out_dir`` and returns the scores with per-label rank.
+    Each fit takes at most ``max_iter`` L-BFGS steps: the grid trades a little
+    convergence for 210 fits that finish in reasonable time.
     """
     from pyspark.sql import Window
 
     from statframe.operators.svm import training_partitions
-    from statframe.session import work_path
+    from statframe.session import publish, work_path
 
     out = out_dir or work_path(spark, "speech_classifier_grid")
     stop = ENGLISH_STOP_WORDS if stop_words is None else stop_words
@@ -308,16 +306,14 @@ def speech_classifier_grid(
             tr = training_partitions(tr, feats.n_train)
             vecs[family] = (tr.persist(), te.persist())
             if family in ("reg", "bool", "tf"):
-                tr.select("id", "y", F.lit(family).alias("family")).write.mode("overwrite").parquet(
-                    f"{out}/features/{label}/{family}"
-                )
+                publish(tr.select("id", "y", F.lit(family).alias("family")), f"{out}/features/{label}/{family}")
         # Identical settings (same family and cost) are fitted once.
         unique = sorted({(family, c) for family, costs in GRID.items() for c in costs}, key=str)
 
         def run(task):
             family, c = task
             tr, te = vecs[family]
-            pred = _fit_and_predict(tr, te, c, feats.n_train)
+            pred = _fit_and_predict(tr, te, c, feats.n_train, max_iter)
             acc = pred.agg(
                 F.count(F.lit(1)).alias("n"),
                 F.avg((F.col("actual") == F.col("prediction")).cast("double")).alias("a"),
@@ -336,7 +332,7 @@ def speech_classifier_grid(
         ]
 
     # Labels are fitted side by side; each label runs a few fits at a time.
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    with ThreadPoolExecutor(max_workers=3) as pool:
         results = [row for rows in pool.map(run_label, labels) for row in rows]
     toks.unpersist()
     split.unpersist()
@@ -344,9 +340,8 @@ def speech_classifier_grid(
     ranked = scores.withColumn(
         "rank", F.row_number().over(Window.partitionBy("label").orderBy(F.desc("accuracy"), "model")).cast("int")
     )
-    ranked.write.mode("overwrite").parquet(f"{out}/scores")
-    ranked = spark.read.parquet(f"{out}/scores")
-    ranked.orderBy(F.desc("accuracy"), "label", "model").limit(20).write.mode("overwrite").parquet(f"{out}/top20")
+    ranked = spark.read.parquet(publish(ranked, f"{out}/scores"))
+    publish(ranked.orderBy(F.desc("accuracy"), "label", "model").limit(20), f"{out}/top20")
     return ranked
 
 

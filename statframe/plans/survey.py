@@ -302,7 +302,7 @@ def carrier_geography(
         region_map_table,
         state_suffix,
     )
-    from statframe.session import work_path
+    from statframe.session import publish, work_path
 
     survey = read_table(spark, folder, SURVEY)
     if carrier is None:
@@ -317,13 +317,14 @@ def carrier_geography(
 
     out = out_dir or work_path(spark, "carrier_geography")
     rollup = state_rollup(flows, codes).where(F.col("level") != "city").drop("city")
-    rollup.write.mode("overwrite").parquet(f"{out}/state_rollup")
-    region_map_table(
+    publish(rollup, f"{out}/state_rollup")
+    map_table = region_map_table(
         rollup.where(F.col("level") == "state"),
         "state_name",
         read_table(spark, folder, "state_outlines"),
         ["departures", "arrivals"],
-    ).write.mode("overwrite").parquet(f"{out}/map_table")
+    )
+    publish(map_table, f"{out}/map_table")
     return result
 
 
@@ -406,15 +407,13 @@ def survey_ingest(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Load raw responses with the declared schema and write the clean survey table.
 
     Writes the per-column null counts of the raw rows to ``<out>/null_report`` and the
-    latest version of every response to ``<out>/survey`` (overwritten on every run, so
-    reruns leave the same table). Returns the clean table.
+    latest version of every response to ``<out>/survey``. Every run publishes a new
+    version that replaces the previous one for readers (``read_published``), so reruns
+    leave the same table and never append. Returns the clean table.
     """
-    from statframe.session import work_path
+    from statframe.session import publish, work_path
 
     out = out_dir or work_path(spark, "survey_ingest")
     raw = read_table(spark, folder, SURVEY)
-    aggregate.null_profile(raw, total_label=None).where("has_nulls").write.mode("overwrite").parquet(
-        f"{out}/null_report"
-    )
-    latest_responses(raw).write.mode("overwrite").parquet(f"{out}/survey")
-    return spark.read.parquet(f"{out}/survey")
+    publish(aggregate.null_profile(raw, total_label=None).where("has_nulls"), f"{out}/null_report")
+    return spark.read.parquet(publish(latest_responses(raw), f"{out}/survey"))

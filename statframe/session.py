@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -38,3 +39,27 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared work folder, for one run of a job."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def _version_id() -> str:
+    now = time.time_ns()
+    return "v" + time.strftime("%Y%m%d%H%M%S", time.gmtime(now // 1_000_000_000)) + f"{now % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new version ``<path>/version=<id>`` and return that folder.
+
+    Nothing is ever deleted or overwritten: a rerun adds a newer version, and readers
+    take the newest with ``read_published``. Versions sort by the time they were written.
+    """
+    target = f"{path.rstrip('/')}/version={_version_id()}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version written by ``publish`` under ``path``."""
+    from pyspark.sql import functions as F
+
+    versions = spark.read.parquet(path).select("version").distinct().agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{path.rstrip('/')}/version={versions}")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statframe.schemas import TABLES
 from statframe.session import work_path
@@ -28,14 +30,20 @@ def default_dir(spark: SparkSession, job: str, folder: str) -> str:
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch as ``<table>/batch=<id>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    """Write one attempt of a micro-batch as ``<table>/batch=<id>/attempt=<uid>``.
+
+    A replayed batch adds another attempt with the same rows; readers keep one attempt
+    per batch, so replays never double rows and nothing is deleted.
+    """
+    df.write.mode("errorifexists").parquet(f"{table}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
-    """All batches written by ``write_batch`` (empty when none exist yet)."""
+    """All batches written by ``write_batch``, one attempt each (empty when none exist)."""
     try:
-        return spark.read.parquet(table).drop("batch")
+        rows = spark.read.parquet(table)
+        chosen = rows.select("batch", "attempt").distinct().groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        return rows.join(chosen, ["batch", "attempt"]).drop("batch", "attempt")
     except Exception as err:  # no batch written yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)

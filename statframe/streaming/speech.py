@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statframe.functions.stopwords import ENGLISH_STOP_WORDS
 from statframe.operators import text
 from statframe.plans.speech import assemble_speeches
+from statframe.session import publish
 from statframe.streaming.common import default_dir, read_batches, read_table_stream, run_available, write_batch
 
 DOC_TERMS = "id long, text_len int, text_key string, term string, count long"
@@ -39,9 +40,7 @@ def speech_stream_term_counts(spark: SparkSession, folder: str, out_dir: str | N
 
     stream = read_table_stream(spark, folder, "speeches")
     run_available(stream.writeStream.foreachBatch(handle), f"{out}/checkpoint")
-    vocab = stream_vocabulary(spark, out)
-    vocab.write.mode("overwrite").parquet(f"{out}/vocabulary")
-    return spark.read.parquet(f"{out}/vocabulary")
+    return spark.read.parquet(publish(stream_vocabulary(spark, out), f"{out}/vocabulary"))
 
 
 def stream_vocabulary(spark: SparkSession, out: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statframe.operators.clean import latest_version
 from statframe.schemas import FLIGHT_SURVEY
+from statframe.session import publish, read_published
 from statframe.streaming.common import (
     default_dir,
     read_batches,
@@ -115,7 +116,8 @@ def survey_stream_scorecard(spark: SparkSession, folder: str, out_dir: str | Non
     """Keep the carrier scorecard current while responses stream in.
 
     Per micro-batch: late responses go to ``<out>/late``, the others are merged into the
-    response table by id, and ``<out>/scorecard`` is rewritten from the merged table, so
+    response table by id, and a new version of ``<out>/scorecard`` is published from the
+    merged table, so
     each response counts once (its newest version) whatever the arrival order. The
     checkpoint lets a restarted job resume after the last completed batch.
     """
@@ -126,9 +128,9 @@ def survey_stream_scorecard(spark: SparkSession, folder: str, out_dir: str | Non
         batch = batch.persist()
         write_batch(late_rows(batch), f"{out}/late", batch_id)
         responses.apply(batch.where(~is_late()), batch_id)
-        scorecard(responses.table()).write.mode("overwrite").parquet(f"{out}/scorecard")
+        publish(scorecard(responses.table()), f"{out}/scorecard")
         batch.unpersist()
 
     stream = read_table_stream(spark, folder, "flight_survey")
     run_available(stream.writeStream.foreachBatch(handle), f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/scorecard")
+    return read_published(spark, f"{out}/scorecard")
