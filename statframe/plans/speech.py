@@ -124,8 +124,10 @@ SELECT label, id, value, CASE WHEN rn <= m - ((3 * m + 9) // 10) THEN 'train' EL
 def _first_label_sets(spark: SparkSession, folder: str, label: str = FIRST_LABEL, seed: int = SEED, stop_words=None):
     toks = tokenized(spark, folder, stop_words)
     split = label_split(toks.select("id", *SPEECH_LABELS), seed, [label])
-    docs = split.select("id", F.col("value").alias("actual"), "side")
-    counts = text.term_counts(toks, "id")
+    # Both tables feed several joins of the model: cut their lineage once (reliable
+    # checkpoint in the shared folder) instead of re-tokenising for every branch.
+    docs = split.select("id", F.col("value").alias("actual"), "side").checkpoint()
+    counts = text.term_counts(toks, "id").checkpoint()
     train_docs = docs.where("side = 'train'")
     test_docs = docs.where("side = 'test'")
     train_counts = counts.join(train_docs.select("id"), "id")
@@ -235,8 +237,8 @@ def _fit_and_predict(train: DataFrame, test: DataFrame, c: float, n_train: int,
 
 def _svm_job(spark, folder, family, c, seed=SEED, stop_words=None):
     stop = ENGLISH_STOP_WORDS if stop_words is None else stop_words
-    toks = tokenized(spark, folder, stop)
-    split = label_split(toks.select("id", *SPEECH_LABELS), seed, [FIRST_LABEL])
+    toks = tokenized(spark, folder, stop).checkpoint()
+    split = label_split(toks.select("id", *SPEECH_LABELS), seed, [FIRST_LABEL]).checkpoint()
     feats = LabelFeatures(spark, toks, split, FIRST_LABEL)
     from statframe.operators.svm import training_partitions
 
