@@ -334,7 +334,7 @@ def speech_classifier_grid(
         ]
 
     # Labels are fitted side by side; each label runs a few fits at a time.
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    with ThreadPoolExecutor(max_workers=5) as pool:
         results = [row for rows in pool.map(run_label, labels) for row in rows]
     toks.unpersist()
     split.unpersist()
