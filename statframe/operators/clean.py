@@ -71,8 +71,22 @@ def level_codes(df: DataFrame, column: str, code_name: str) -> DataFrame:
 
 
 def ordinal_encode(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add a 1-based alphabetical level code for each ``{column: code_name}``; null stays null."""
+    """Add a 1-based alphabetical level code for each ``{column: code_name}``; null stays null.
+
+    The distinct levels of all the columns come from one scan (a (column, level) table
+    with one row per distinct value), and each column is then joined to its own codes.
+    """
+    from pyspark.sql import Window
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("string").alias("_lvl")) for c in columns])
+    levels = (
+        df.select(F.inline(pairs))
+        .where(F.col("_lvl").isNotNull())
+        .distinct()
+        .withColumn("_code", F.row_number().over(Window.partitionBy("_col").orderBy("_lvl")).cast("int"))
+    )
     out = df
     for column, code_name in columns.items():
-        out = out.join(level_codes(df, column, code_name), on=column, how="left")
+        codes = levels.where(F.col("_col") == column).select(F.col("_lvl").alias(column), F.col("_code").alias(code_name))
+        out = out.join(codes, on=column, how="left")
     return out
