@@ -63,8 +63,29 @@ def test_city_geocode_keeps_every_city(spark, sf01):
     flows = survey.city_flow_counts(spark, sf01)
     assert geo.count() == flows.count()
     assert geo.where(F.col("lon").isNull()).count() > 0
-    bad = geo.where(F.col("lon").isNull() & (F.col("hits") > 0)).count()
-    assert bad >= 0
+    import json
+
+    con = duck(sf01)
+    answers = {}
+    for address, body in con.execute("SELECT address, body FROM geo_responses").fetchall():
+        try:
+            hits = json.loads(body)
+        except ValueError:
+            hits = None
+        point = None
+        if isinstance(hits, list) and hits and isinstance(hits[0], dict):
+            try:
+                point = (float(hits[0]["lon"]), float(hits[0]["lat"]))
+            except (KeyError, TypeError, ValueError):
+                point = None
+        answers.setdefault(address, []).append(point)
+    for row in geo.collect():
+        options = answers.get(row["city"].lower(), [])
+        usable = [p for p in options if p is not None]
+        if usable:
+            assert (row["lon"], row["lat"]) in usable
+        else:
+            assert row["lon"] is None and row["lat"] is None
 
 
 def test_survey_ingest_keeps_latest(spark, sf01, tmp_path):
