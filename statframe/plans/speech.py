@@ -12,6 +12,7 @@ from statframe.functions.text import clean_text, concat_text
 from statframe.operators import bayes, text
 from statframe.operators.split import exact_split, test_share
 from statframe.schemas import COMPLETE_SPEECH_LABELS, SPEECH_LABELS, SPEECH_TEXT_PIECES
+from statframe.session import stored
 from statframe.sources.tables import read_table
 
 SEED = 1234
@@ -126,8 +127,8 @@ def _first_label_sets(spark: SparkSession, folder: str, label: str = FIRST_LABEL
     split = label_split(toks.select("id", *SPEECH_LABELS), seed, [label])
     # Both tables feed several joins of the model: cut their lineage once (reliable
     # checkpoint in the shared folder) instead of re-tokenising for every branch.
-    docs = split.select("id", F.col("value").alias("actual"), "side").checkpoint()
-    counts = text.term_counts(toks, "id").checkpoint()
+    docs = stored(split.select("id", F.col("value").alias("actual"), "side"), "speech-sides")
+    counts = stored(text.term_counts(toks, "id"), "speech-terms")
     train_docs = docs.where("side = 'train'")
     test_docs = docs.where("side = 'test'")
     train_counts = counts.join(train_docs.select("id"), "id")
@@ -237,8 +238,8 @@ def _fit_and_predict(train: DataFrame, test: DataFrame, c: float, n_train: int,
 
 def _svm_job(spark, folder, family, c, seed=SEED, stop_words=None):
     stop = ENGLISH_STOP_WORDS if stop_words is None else stop_words
-    toks = tokenized(spark, folder, stop).checkpoint()
-    split = label_split(toks.select("id", *SPEECH_LABELS), seed, [FIRST_LABEL]).checkpoint()
+    toks = stored(tokenized(spark, folder, stop), "speech-tokens")
+    split = stored(label_split(toks.select("id", *SPEECH_LABELS), seed, [FIRST_LABEL]), "speech-split")
     feats = LabelFeatures(spark, toks, split, FIRST_LABEL)
     from statframe.operators.svm import training_partitions
 

@@ -19,16 +19,11 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables, stream checkpoints and job outputs live below it so that they
-    survive the loss of an executor. The folder must be on storage every node sees.
+    survive the loss of an executor. The folder must be on storage every node sees. Where
+    the setting is missing, a folder in the warehouse serves, which is shared too.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
-    return base.rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (base or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/statframe-work").rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -41,6 +36,17 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared work folder and read it back.
+
+    Later steps start from the written rows: they are computed once, stay the same, and
+    survive lost executors.
+    """
+    path = fresh_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _version_id() -> str:
     now = time.time_ns()
     return "v" + time.strftime("%Y%m%d%H%M%S", time.gmtime(now // 1_000_000_000)) + f"{now % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
