@@ -196,6 +196,15 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
     return fit(features, size, np.concatenate([[0], np.cumsum(counts)]), found.column("quality").to_numpy())
 
 
+def _scores(data: np.ndarray, offsets: np.ndarray, model: LineModel | None) -> tuple[np.ndarray, np.ndarray]:
+    if model is None:
+        return np.full(len(offsets) - 1, 0.5), np.full(len(offsets) - 1, 0.5)
+    features, size, first = line_features(data, offsets)
+    good, _ = marginals(features @ model.weights, model.moves, first)
+    share = _document_means(good, size, first)
+    return 1 / (1 + np.exp(-np.clip(model.slope * share + model.intercept, -30, 30))), share
+
+
 def score(documents: DataFrame, model: LineModel | None) -> DataFrame:
     """Quality of each whole text: doc_id, ``score`` from 0 to 1, and ``good_share``, the
     length-weighted probability that its lines are good.
@@ -206,13 +215,7 @@ def score(documents: DataFrame, model: LineModel | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_slices(batches, "text"):
-            if model is None:
-                share = result = np.full(len(batch), 0.5)
-            else:
-                features, size, first = line_features(data, offsets)
-                good, _ = marginals(features @ model.weights, model.moves, first)
-                share = _document_means(good, size, first)
-                result = 1 / (1 + np.exp(-np.clip(model.slope * share + model.intercept, -30, 30)))
+            result, share = _scores(data, offsets, model)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(result), pa.array(share)], ["doc_id", "score", "good_share"]
             )
@@ -220,3 +223,13 @@ def score(documents: DataFrame, model: LineModel | None) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id bigint, score double, good_share double"
     )
+
+
+def keep_good(documents: DataFrame, model: LineModel | None) -> DataFrame:
+    """The rows, with all their columns, whose ``score`` is 0.5 or more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_slices(batches, "text"):
+            yield batch.filter(pa.array(_scores(data, offsets, model)[0] >= 0.5))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.llm import decontamination, line_quality, main_text, near_duplicates, nearest_vectors, piece_codec, repeated_passages
+from statframe.llm import (
+    context_tree,
+    decontamination,
+    line_quality,
+    main_text,
+    near_duplicates,
+    nearest_vectors,
+    piece_codec,
+    repeated_passages,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +39,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; those with checksum 2 of 7 are held out from training."""
+    found = context_tree.score_documents(_table(spark, folder, "documents"), F.coalesce(_bucket(7) != 2, F.lit(True)))
+    return found.select("doc_id", (~F.col("learn")).alias("held_out"), *found.drop("doc_id", "learn").columns)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; those with checksum 1 of 3 are held out from training."""
     documents = _table(spark, folder, "documents")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from statframe.llm.suffix_array import suffix_array
 from statframe.llm.text_buffers import mix, prefix_sums, span_hashes, text_slices
@@ -244,36 +245,58 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
     comes before all others; of rows that share a doc_id, those with equal texts are one
     document and get one result, and others follow an arbitrary but fixed order.
     """
-    key = F.xxhash64("doc_id", "text")
-    spans = repeated_spans(documents.select(F.col("doc_id").cast("long"), key.alias("key"), "text"), passage)
-    merged = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("found"))
-    inner = {name: f"c{i}" for i, name in enumerate(documents.columns)}
-    rows = documents.withColumn("__key", key).withColumnsRenamed(inner).join(
-        merged.withColumnRenamed("key", "__key"), "__key", "left"
-    )
-    text = inner["text"]
+    span = StructType([StructField("start", LongType()), StructField("end", LongType())])
+    fields = [*documents.schema.fields, StructField("kept", BinaryType()), StructField("spans", ArrayType(span))]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_slices(batches, text):
-            raw, kept, removed = data.tobytes(), [], []
-            for a, b, found in zip(offsets[:-1].tolist(), offsets[1:].tolist(), batch.column("found").to_pylist()):
-                runs: list[dict[str, int]] = []
-                for span in sorted(found or [], key=lambda s: s["start"]):
-                    if runs and span["start"] <= runs[-1]["end"]:
-                        runs[-1]["end"] = max(runs[-1]["end"], span["end"])
-                    else:
-                        runs.append(dict(span))
-                edges = [0, *(e for r in runs for e in (r["start"], r["end"])), b - a]
-                kept.append(b"".join(raw[a + s : a + e] for s, e in zip(edges[::2], edges[1::2])))
-                removed.append(runs)
-            spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            own = [batch.column(c) for c in inner.values()]
-            yield pa.RecordBatch.from_arrays(
-                [*own, pa.array(kept, pa.binary()), pa.array(removed, spans_type)], [*inner.values(), "kept", "spans"]
-            )
+        for columns, _, kept, removed in _cuts(batches, len(documents.columns)):
+            added = [pa.array(kept, pa.binary()), pa.array(removed, _SPANS)]
+            yield pa.RecordBatch.from_arrays([*columns, *added], [f.name for f in fields])
 
-    schema = ", ".join(f"{inner[f.name]} {f.dataType.simpleString()}" for f in documents.schema)
-    return (
-        rows.mapInArrow(cut, f"{schema}, kept binary, spans array<struct<start: bigint, end: bigint>>")
-        .withColumnsRenamed({new: old for old, new in inner.items()})
-    )
+    return _with_spans(documents, passage).mapInArrow(cut, StructType(fields))
+
+
+def drop_repeats(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
+    """The same rows and columns as ``documents``, each text without what ``remove_repeats`` removes.
+
+    Characters of which only a part is left go as well. A null text stays null.
+    """
+    names = documents.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns, null, kept, _ in _cuts(batches, len(names)):
+            texts = [None if n else k.decode(errors="ignore") for n, k in zip(null, kept)]
+            columns[names.index("text")] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return _with_spans(documents, passage).mapInArrow(cut, documents.schema)
+
+
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
+def _with_spans(documents: DataFrame, passage: int) -> DataFrame:
+    """Columns of ``documents`` under neutral names, then the text and its repeated spans."""
+    key = F.xxhash64("doc_id", "text")
+    spans = repeated_spans(documents.select(F.col("doc_id").cast("long"), key.alias("key"), "text"), passage)
+    merged = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("found"))
+    own = [F.col(f"`{name}`").alias(f"c{i}") for i, name in enumerate(documents.columns)]
+    at = documents.columns.index("text")
+    return documents.select(*own, key.alias("key")).join(merged, "key", "left").drop("key").withColumn("text", F.col(f"c{at}"))
+
+
+def _cuts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[list, list[bool], list[bytes], list[list]]]:
+    """Per slice: the first ``width`` columns, which texts are null, what is kept and what is removed."""
+    for batch, data, offsets in text_slices(batches, "text"):
+        raw, kept, removed = data.tobytes(), [], []
+        for a, b, found in zip(offsets[:-1].tolist(), offsets[1:].tolist(), batch.column("found").to_pylist()):
+            runs: list[dict[str, int]] = []
+            for span in sorted(found or [], key=lambda s: s["start"]):
+                if runs and span["start"] <= runs[-1]["end"]:
+                    runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+                else:
+                    runs.append(dict(span))
+            edges = [0, *(e for r in runs for e in (r["start"], r["end"])), b - a]
+            kept.append(b"".join(raw[a + s : a + e] for s, e in zip(edges[::2], edges[1::2])))
+            removed.append(runs)
+        yield batch.columns[:width], batch.column("text").is_null().to_pylist(), kept, removed
