@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.llm.components import components
+from statframe.llm.slot_filter import passing, slot_filter
 from statframe.llm.text_buffers import SPACED_WORDS, lower, mix, prefix_sums, span_hashes, text_slices, words
 from statframe.session import stored
 
@@ -69,16 +70,28 @@ def super_minhash(elements: np.ndarray, owner: np.ndarray, owners: int) -> np.nd
     return ranks.reshape(owners, _SIZE)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _shingle_sets(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
     for rows, data, offsets in text_slices(batches, "text"):
         data = lower(data)
         starts, ends, first = words(data, offsets, SPACED_WORDS)
         hashes = span_hashes(prefix_sums(data), starts, ends)
         sets = [shingle_hashes(hashes[a:b], width) for a, b in zip(first[:-1], first[1:])]
-        sizes = np.array([len(s) for s in sets], np.int64)
+        yield rows, sets, np.array([len(s) for s in sets], np.int64)
+
+
+def _lists(values: np.ndarray, width: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, width, dtype=np.int32), pa.array(values.ravel()))
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for rows, sets, sizes in _shingle_sets(batches, width):
         together = np.concatenate(sets)
-        signatures = super_minhash(together, np.repeat(np.arange(len(sets)), sizes), len(sets))
-        signatures = (mix(signatures) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        ranks = mix(super_minhash(together, np.repeat(np.arange(len(sets)), sizes), len(sets)))
+        buckets = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(sets), 1))
+        for row in range(ROWS_PER_BAND):
+            buckets = mix(buckets * np.uint64(31) + ranks[:, row::ROWS_PER_BAND])
         edges = np.concatenate([[0], np.cumsum(sizes)])
         sums = [np.concatenate([[np.uint64(0)], np.cumsum(h, dtype=np.uint64)]) for h in (together, mix(together))]
         yield pa.RecordBatch.from_arrays(
@@ -86,37 +99,46 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
                 rows.column("doc_id"),
                 pa.array(sizes),
                 *(pa.array((s[edges[1:]] - s[edges[:-1]]).view(np.int64)) for s in sums),
-                pa.ListArray.from_arrays(
-                    np.arange(0, signatures.size + 1, _SIZE, dtype=np.int32), pa.array(signatures.ravel())
-                ),
-                pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(together.view(np.int64))),
+                _lists((ranks & np.uint64(255)).astype(np.uint8).view(np.int8), _SIZE),
+                _lists(buckets.view(np.int64), BANDS),
             ],
-            ["doc_id", "n_shingles", "set_a", "set_b", "signature", "shingles"],
+            ["doc_id", "n_shingles", "set_a", "set_b", "signature", "buckets"],
         )
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def _sets_of(documents: DataFrame, needed: DataFrame, width: int) -> DataFrame:
+    """Full shingle sets of the documents named in ``needed``, and of some others."""
+    held = slot_filter(needed)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = (b.filter(pa.array(passing(held, b.column("doc_id").to_numpy()))) for b in batches)
+        for rows, sets, sizes in _shingle_sets(chosen, width):
+            edges = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            shingles = pa.ListArray.from_arrays(edges, pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes), shingles], ["doc_id", "n", "shingles"])
+
+    found = documents.where("doc_id is not null").mapInArrow(build, "doc_id bigint, n bigint, shingles array<bigint>")
+    return stored(found, "compared-sets")
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Of candidate pairs (a, b), those whose full shingle sets are similar enough."""
     agree = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    side = lambda x: classes.select(
-        F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("signature").alias(f"signature_{x}")
-    )
+    named = lambda table, x, *columns: table.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
+    sketch = lambda x: named(classes, x, "n_shingles", "signature")
     close = (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        pairs.join(sketch("a"), "a")
+        .join(sketch("b"), "b")
+        .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
         .where(agree >= (percent / 100 - SLACK) * _SIZE)
         .select("a", "b")
     )
     close = stored(close, "close-pairs")
-    needed = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = sketches.join(needed, "doc_id", "left_semi").select("doc_id", F.col("n_shingles").alias("n"), "shingles")
-    sets = stored(sets, "compared-sets")
-    named = lambda x: sets.select(*(F.col(c).alias(f"{c}_{x}") for c in ("n", "shingles")), F.col("doc_id").alias(x))
+    sets = _sets_of(documents, close.select(F.explode(F.array("a", "b")).alias("doc_id")), width)
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
-        close.join(named("a"), "a")
-        .join(named("b"), "b")
+        close.join(named(sets, "a", "n", "shingles"), "a")
+        .join(named(sets, "b", "n", "shingles"), "b")
         .where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both))
         .select("a", "b")
         .distinct()
@@ -140,40 +162,28 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     too, with null as component_id, and is kept. Rows that share a doc_id are one document
     and always share its group. Columns besides doc_id and text are ignored.
     """
-    schema = (
-        "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature array<int>, shingles array<bigint>"
-    )
-    sketches = stored(
-        documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda b: _sketch(b, width), schema),
-        "sketches",
-    )
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature array<tinyint>, buckets array<bigint>"
+    sketches = stored(documents.mapInArrow(lambda batches: _sketch(batches, width), schema), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
-    usable = sketches.where("n_shingles > 0 and doc_id is not null").drop("shingles")
+    usable = sketches.where("n_shingles > 0 and doc_id is not null")
     first = usable.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     members = stored(usable.select("doc_id", *same).join(first, same).select("doc_id", "first_id").distinct(), "classes")
-    # one sketch a class; of rows that repeat the doc_id, those with this very set
-    classes = usable.join(first.withColumnRenamed("first_id", "doc_id"), [*same, "doc_id"]).dropDuplicates(
-        [*same, "doc_id"]
-    )
-    classes = stored(classes, "class-sketches")
-
-    bands = classes.select(
-        "doc_id",
-        F.explode(
-            F.array(
-                *(
-                    F.xxhash64(F.lit(k), F.slice("signature", k * ROWS_PER_BAND + 1, ROWS_PER_BAND))
-                    for k in range(BANDS)
-                )
-            )
-        ).alias("bucket"),
+    classes = usable.join(members.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
+
+    # in each bucket two members are drawn: xor with the bucket's own number shuffles the order
+    bands = classes.select("doc_id", F.explode("buckets").alias("bucket"))
+    order = F.col("doc_id").bitwiseXOR(F.col("bucket"))
+    hubs = bands.groupBy("bucket").agg(F.count("*").alias("n"), F.min(order).alias("low"), F.max(order).alias("high"))
+    drawn = hubs.where("n > 1").select(
+        "bucket",
+        F.col("low").bitwiseXOR(F.col("bucket")).alias("hub"),
+        F.col("high").bitwiseXOR(F.col("bucket")).alias("other"),
     )
-    draw = lambda seed: F.min(F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("h"), "doc_id"))["doc_id"]
-    hubs = bands.groupBy("bucket").agg(F.count("*").alias("n"), draw(1).alias("hub"), draw(2).alias("other"))
-    shared = stored(bands.join(hubs.where("n > 1").drop("n"), "bucket"), "buckets")
+    shared = stored(bands.join(drawn, "bucket"), "buckets")
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     drawn = shared.select(*pair("doc_id", "hub")).unionByName(shared.select(*pair("doc_id", "other")))
-    links = stored(_confirmed(drawn.where("a != b").distinct(), classes, sketches, percent), "links")
+    links = stored(_confirmed(drawn.where("a != b").distinct(), classes, documents, width, percent), "links")
 
     groups = components(links)
     named = lambda column, name: groups.select(F.col("node").alias(column), F.col("component").alias(name))
@@ -189,7 +199,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         .select(*pair("a", "b"))
         .distinct()
     )
-    found = stored(_confirmed(rest, classes, sketches, percent), "links")
+    found = stored(_confirmed(rest, classes, documents, width, percent), "links")
     own = members.where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     groups = components(links.unionByName(found).unionByName(own))
     return (

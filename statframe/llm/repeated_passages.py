@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from statframe.llm.slot_filter import passing, slot_filter
 from statframe.llm.suffix_array import suffix_array
 from statframe.llm.text_buffers import mix, prefix_sums, span_hashes, text_slices
 from statframe.session import stored
@@ -19,8 +20,6 @@ PASSAGE = 100
 """Bytes in a row that make a repeated passage."""
 
 _GRAM = 28
-_SLOTS = 1 << 26
-_BITMAP = 1 << 15
 _BLOCK = 200
 """Contexts of one anchor that are compared through a suffix array; larger groups are dealt
 out string by string."""
@@ -61,7 +60,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, passage: int) -> tuple[np.nda
 
 
 def _repeated_anchors(documents: DataFrame, passage: int) -> np.ndarray:
-    """A bitmap of fixed size in which the anchors that occur more than once are marked."""
+    """A filter for the anchors that occur more than once."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches, "text"):
@@ -69,17 +68,7 @@ def _repeated_anchors(documents: DataFrame, passage: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["anchor", "n"])
 
     counts = documents.select("text").mapInArrow(scan, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
-    slot = F.col("anchor").bitwiseAND(F.lit(_SLOTS - 1))
-    rows = (
-        counts.where("n > 1")
-        .groupBy(F.shiftright(slot, 15).alias("part"))
-        .agg(F.bitmap_construct_agg(F.pmod(slot, F.lit(_BITMAP))).alias("bits"))
-        .toArrow()
-    )
-    held = np.zeros((_SLOTS // _BITMAP, _BITMAP // 8), np.uint8)
-    for part, bits in zip(rows.column("part").to_pylist(), rows.column("bits").to_pylist()):
-        held[part] = np.frombuffer(bits, np.uint8)
-    return held.ravel()
+    return slot_filter(counts.where("n > 1").select("anchor"))
 
 
 def _occurrences(documents: DataFrame, repeated: np.ndarray, passage: int) -> DataFrame:
@@ -88,8 +77,7 @@ def _occurrences(documents: DataFrame, repeated: np.ndarray, passage: int) -> Da
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
             hashes, at, first, final, context = anchors(data, offsets, passage)
-            slot = hashes & np.uint64(_SLOTS - 1)
-            kept = np.flatnonzero(repeated[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+            kept = np.flatnonzero(passing(repeated, hashes))
             first, final = first[kept], final[kept]
             text = np.searchsorted(offsets, first, "right") - 1
             raw = data.tobytes()
@@ -247,9 +235,10 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
     """
     span = StructType([StructField("start", LongType()), StructField("end", LongType())])
     fields = [*documents.schema.fields, StructField("kept", BinaryType()), StructField("spans", ArrayType(span))]
+    width = len(documents.columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns, _, kept, removed in _cuts(batches, len(documents.columns)):
+        for columns, _, kept, removed in _cuts(batches, width):
             added = [pa.array(kept, pa.binary()), pa.array(removed, _SPANS)]
             yield pa.RecordBatch.from_arrays([*columns, *added], [f.name for f in fields])
 
