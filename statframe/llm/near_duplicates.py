@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statframe.llm.components import components
@@ -21,6 +21,9 @@ SLACK = 0.25
 """Pairs whose signatures agree this much less than asked are dropped unseen: over five
 standard deviations of the estimate."""
 
+_WORTH = 50
+"""Drawing goes on while one in so many drawn pairs is a link."""
+
 _SIZE = BANDS * ROWS_PER_BAND
 _STEP = np.uint64(56)
 
@@ -145,6 +148,20 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width
     )
 
 
+def _pair(a: str, b: str) -> tuple[Column, Column]:
+    return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
+
+
+def _drawn_pairs(placed: DataFrame, seed: int) -> DataFrame:
+    """Pair the members of every bucket with two of them drawn by hash, where their groups differ."""
+    order = F.xxhash64("bucket", "doc_id", F.lit(seed))
+    member = F.struct(order.alias("order"), "doc_id", "g")
+    drawn = placed.groupBy("bucket").agg(F.min(member).alias("x"), F.max(member).alias("y"), F.min("g").alias("low"), F.max("g").alias("high"))
+    mixed = placed.join(drawn.where("low != high"), "bucket")
+    sides = [mixed.where(f"g != {hub}.g").select(*_pair("doc_id", f"{hub}.doc_id")) for hub in ("x", "y")]
+    return sides[0].unionByName(sides[1]).distinct()
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are ``percent`` % alike.
 
@@ -154,9 +171,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     (the smallest doc_id of the group) and ``kept`` (whether it is the row's own).
 
     Documents with equal sets become one class before any comparison. In each bucket of
-    the banding, members are compared with two members drawn by hash, which joins a group
-    of copies after as many comparisons as it has members; only members that are still
-    apart from their bucket's first are then compared with all of it.
+    the banding, members are compared with two members drawn by hash, which joins most of a
+    group of copies after as many comparisons as it has members. That is repeated while
+    enough of the pairs turn out to be links; who is then still outside a bucket's largest group is compared
+    with all of the bucket, so that no link is lost.
 
     A null or empty text has no shingles and stays alone. A row without doc_id stays alone
     too, with null as component_id, and is kept. Rows that share a doc_id are one document
@@ -171,37 +189,34 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     members = stored(usable.select("doc_id", *same).join(first, same).select("doc_id", "first_id").distinct(), "classes")
     classes = usable.join(members.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
 
-    # in each bucket two members are drawn: xor with the bucket's own number shuffles the order
     bands = classes.select("doc_id", F.explode("buckets").alias("bucket"))
-    order = F.col("doc_id").bitwiseXOR(F.col("bucket"))
-    hubs = bands.groupBy("bucket").agg(F.count("*").alias("n"), F.min(order).alias("low"), F.max(order).alias("high"))
-    drawn = hubs.where("n > 1").select(
-        "bucket",
-        F.col("low").bitwiseXOR(F.col("bucket")).alias("hub"),
-        F.col("high").bitwiseXOR(F.col("bucket")).alias("other"),
-    )
-    shared = stored(bands.join(drawn, "bucket"), "buckets")
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    drawn = shared.select(*pair("doc_id", "hub")).unionByName(shared.select(*pair("doc_id", "other")))
-    links = stored(_confirmed(drawn.where("a != b").distinct(), classes, documents, width, percent), "links")
-
-    groups = components(links)
-    named = lambda column, name: groups.select(F.col("node").alias(column), F.col("component").alias(name))
-    placed = (
-        shared.join(named("doc_id", "g"), "doc_id", "left")
-        .join(named("hub", "h"), "hub", "left")
-        .select("bucket", "doc_id", F.coalesce("g", "doc_id").alias("g"), F.coalesce("h", "hub").alias("h"))
-    )
-    apart = placed.where("g != h").select("bucket", F.col("doc_id").alias("a"), F.col("g").alias("g_a"))
-    rest = (
-        apart.join(placed.select("bucket", F.col("doc_id").alias("b"), "g"), "bucket")
-        .where("g_a != g")
-        .select(*pair("a", "b"))
-        .distinct()
-    )
-    found = stored(_confirmed(rest, classes, documents, width, percent), "links")
+    full = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = stored(bands.join(full, "bucket"), "buckets")
+    links = documents.sparkSession.createDataFrame([], "a bigint, b bigint")
+    placed, seed = shared.withColumn("g", F.col("doc_id")), 0
+    while True:
+        drawn = stored(_drawn_pairs(placed, seed), "drawn-pairs")
+        count = drawn.count()
+        if not count:
+            break
+        found = stored(_confirmed(drawn, classes, documents, width, percent), "links")
+        links, seed = links.unionByName(found), seed + 1
+        groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("g"))
+        placed = stored(
+            shared.join(groups, "doc_id", "left").select("bucket", "doc_id", F.coalesce("g", "doc_id").alias("g")), "placed"
+        )
+        if found.count() * _WORTH < count:
+            break
+    if count:
+        # who is still outside the largest group of a bucket is compared with all of the bucket
+        sizes = placed.groupBy("bucket", "g").agg(F.count("*").alias("n"))
+        largest = sizes.groupBy("bucket").agg(F.max_by("g", F.struct("n", "g")).alias("main"))
+        outside = placed.join(largest, "bucket").where("g != main")
+        outside = outside.select("bucket", F.col("doc_id").alias("a"), F.col("g").alias("g_a"))
+        rest = placed.join(outside, "bucket").where("g != g_a").select(*_pair("a", "doc_id")).distinct()
+        links = links.unionByName(stored(_confirmed(rest, classes, documents, width, percent), "links"))
     own = members.where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    groups = components(links.unionByName(found).unionByName(own))
+    groups = components(links.unionByName(own))
     return (
         sketches.select("doc_id", "n_shingles")
         .join(groups, sketches.doc_id == groups.node, "left")
