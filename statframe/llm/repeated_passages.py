@@ -71,34 +71,32 @@ def _repeated_anchors(documents: DataFrame, passage: int) -> np.ndarray:
     return slot_filter(counts.where("n > 1").select("anchor"))
 
 
-def _occurrences(documents: DataFrame, repeated: np.ndarray, passage: int) -> DataFrame:
-    """Each place with an anchor that may repeat, with the bytes its strings cover."""
+def _occurrences(documents: DataFrame, held: np.ndarray, passage: int, with_bytes: bool) -> DataFrame:
+    """Places whose anchor passes the filter; or, with their bytes, those whose context does."""
+    names = ["key", "anchor", "context", "first", "final", *(["lead", "bytes"] if with_bytes else [])]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
             hashes, at, first, final, context = anchors(data, offsets, passage)
-            kept = np.flatnonzero(passing(repeated, hashes))
+            kept = np.flatnonzero(passing(held, context if with_bytes else hashes))
             first, final = first[kept], final[kept]
             text = np.searchsorted(offsets, first, "right") - 1
-            raw = data.tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("doc_id").take(pa.array(text)),
-                    rows.column("key").take(pa.array(text)),
-                    pa.array(hashes[kept].view(np.int64)),
-                    pa.array(context[kept].view(np.int64)),
-                    pa.array(first - offsets[text]),
-                    pa.array(final - offsets[text]),
-                    pa.array(at[kept] - first),
-                    pa.array([raw[a : b + passage] for a, b in zip(first.tolist(), final.tolist())], pa.binary()),
-                ],
-                ["doc_id", "key", "anchor", "context", "first", "final", "lead", "bytes"],
-            )
-
-    return documents.mapInArrow(
-        scan,
-        "doc_id bigint, key bigint, anchor bigint, context bigint, first bigint, final bigint, lead bigint, bytes binary",
-    )
+            columns = [
+                rows.column("doc_id").take(pa.array(text)),
+                rows.column("key").take(pa.array(text)),
+                pa.array(hashes[kept].view(np.int64)),
+                pa.array(context[kept].view(np.int64)),
+                pa.array(first - offsets[text]),
+                pa.array(final - offsets[text]),
+            ]
+            if with_bytes:
+                raw = data.tobytes()
+                columns.append(pa.array(at[kept] - first))
+                columns.append(pa.array([raw[a : b + passage] for a, b in zip(first.tolist(), final.tolist())], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", *names])
+
+    kinds = "".join(f", {n} {'binary' if n == 'bytes' else 'bigint'}" for n in names)
+    return documents.mapInArrow(scan, f"doc_id bigint{kinds}")
 
 
 def _common(parts: list[bytes]) -> list[int]:
@@ -179,12 +177,11 @@ def repeated_spans(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
     ``text``. A byte is in a span when some ``passage`` bytes around it also start earlier.
     Spans of one document may overlap.
     """
-    found = stored(_occurrences(documents, _repeated_anchors(documents, passage), passage), "occurrences")
-    place = F.struct("doc_id", "key", "first")
+    found = stored(_occurrences(documents, _repeated_anchors(documents, passage), passage, False), "occurrences")
     contexts = found.groupBy("anchor", "context").agg(
-        F.count("*").alias("n"), F.min(place).alias("p"), F.any_value("bytes").alias("bytes"), F.any_value("lead").alias("lead")
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "first")).alias("p")
     )
-    contexts = stored(contexts.select("anchor", "context", "n", "p.*", "bytes", "lead"), "contexts")
+    contexts = stored(contexts.select("anchor", "context", "n", "p.key", "p.first"), "contexts")
     # a context met before is covered as a whole
     many = contexts.where("n > 1").select("context", F.col("key").alias("p_key"), F.col("first").alias("p_first"))
     whole = (
@@ -195,7 +192,11 @@ def repeated_spans(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
     )
     # different contexts of one anchor can still share strings
     groups = contexts.groupBy("anchor").agg(F.count("*").alias("contexts")).where("contexts > 1")
-    mixed = contexts.drop("n", "context").join(groups, "anchor")
+    mixed = contexts.join(groups, "anchor").select("context", "key", "first", "contexts")
+    mixed = stored(mixed, "mixed-contexts")
+    texts = _occurrences(documents, slot_filter(mixed.select("context")), passage, True)
+    # rows that share id and text give the same places again
+    mixed = stored(texts.join(mixed, ["context", "key", "first"]).dropDuplicates(["context"]), "context-texts")
     columns = ["anchor", "doc_id", "key", "first", "lead", "bytes"]
     part = (
         mixed.where(F.col("contexts") <= _BLOCK)
