@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Characters and marks stripped before a money value is parsed: dollar sign, comma,
 # space and the double dash used for "no value".
 _MONEY_NOISE = r"\$|,| |--"
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def clean_currency(col: Column | str) -> Column:

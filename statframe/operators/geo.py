@@ -27,17 +27,23 @@ def region_lookup(df: DataFrame, code_col: str, regions: DataFrame, name_col: st
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per address with the first hit's coordinates and the number of hits.
 
-    Bodies that are not JSON, are cut short or are ``[]`` give null coordinates and
-    0 hits. When one address has several bodies, a body with coordinates wins.
+    Bodies that are not one JSON array, are cut short or are ``[]`` give null coordinates
+    and 0 hits. When one address has several bodies, a body with coordinates wins.
     """
-    hits = F.from_json(F.col("body"), HITS_SCHEMA)
+    whole = F.col("body").rlike(r"(?s)\A\s*\[.*\]\s*\z")
+    hits = F.when(whole, F.from_json(F.col("body"), HITS_SCHEMA))
+
+    def number(field: str) -> Column:
+        text = F.try_element_at(F.col("_hits"), F.lit(1))[field]
+        return F.when(text.rlike(r"\A\s*[-+]?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?\s*\z"), text.try_cast("double"))
+
     parsed = responses.select(
         "address",
         hits.alias("_hits"),
     ).select(
         "address",
-        F.try_element_at(F.col("_hits"), F.lit(1))["lon"].try_cast("double").alias("lon"),
-        F.try_element_at(F.col("_hits"), F.lit(1))["lat"].try_cast("double").alias("lat"),
+        number("lon").alias("lon"),
+        number("lat").alias("lat"),
         F.coalesce(F.size(F.col("_hits")), F.lit(0)).cast("int").alias("hits"),
     ).withColumn("hits", F.greatest(F.col("hits"), F.lit(0)))
     usable = (F.col("lon").isNotNull() & F.col("lat").isNotNull()).cast("int")

@@ -12,6 +12,7 @@ in one job.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
@@ -303,7 +304,8 @@ def backward_selection(n: int, mean: np.ndarray, cov: np.ndarray, names: Sequenc
     def score(cols):
         fit = solve_from_moments(n, mean, cov, cols)
         rss = fit["rss"]
-        return n * math.log(rss / n) + 2 * fit["p"], fit
+        # an exact fit leaves nothing to take the logarithm of
+        return n * math.log(max(rss / n, sys.float_info.min)) + 2 * fit["p"], fit
 
     current = list(range(len(names)))
     base, fit = score(current)

@@ -121,7 +121,8 @@ def box_stats(
     )
 
 
-_PAIR_FIELDS = "i int, j int, n long, mx double, my double, sxx double, syy double, sxy double"
+_PAIR_COLUMNS = ["i", "j", "n", "mx", "my", "sxx", "syy", "sxy", "x_low", "x_high", "y_low", "y_high"]
+_PAIR_FIELDS = "i int, j int, n long, " + ", ".join(f"{c} double" for c in _PAIR_COLUMNS[3:])
 
 
 def _merge_pair(a, b):
@@ -153,6 +154,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def partial(batches):
         acc: dict = {}
+        ranges: dict = {}
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -166,16 +168,17 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                         continue
                     a, b = x[m, i], x[m, j]
                     da, db = a - a.mean(), b - b.mean()
+                    seen = ranges.get((i, j), (np.inf, -np.inf, np.inf, -np.inf))
+                    ranges[(i, j)] = (min(seen[0], a.min()), max(seen[1], a.max()), min(seen[2], b.min()), max(seen[3], b.max()))
                     acc[(i, j)] = _merge_pair(acc.get((i, j)), (n, a.mean(), b.mean(), da @ da, db @ db, da @ db))
-        rows = [(i, j, *v) for (i, j), v in acc.items()]
-        yield pd.DataFrame(rows, columns=["i", "j", "n", "mx", "my", "sxx", "syy", "sxy"])
+        yield pd.DataFrame([(*ij, *v, *ranges[ij]) for ij, v in acc.items()], columns=_PAIR_COLUMNS)
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         total = None
         for row in pdf.itertuples(index=False):
             total = _merge_pair(total, (int(row.n), row.mx, row.my, row.sxx, row.syy, row.sxy))
-        return pd.DataFrame([(int(pdf["i"].iloc[0]), int(pdf["j"].iloc[0]), *total)],
-                            columns=["i", "j", "n", "mx", "my", "sxx", "syy", "sxy"])
+        spread = (pdf["x_low"].min(), pdf["x_high"].max(), pdf["y_low"].min(), pdf["y_high"].max())
+        return pd.DataFrame([(int(pdf["i"].iloc[0]), int(pdf["j"].iloc[0]), *total, *spread)], columns=_PAIR_COLUMNS)
 
     sums = data.mapInPandas(partial, _PAIR_FIELDS).groupBy("i", "j").applyInPandas(merge, _PAIR_FIELDS)
     pairs = data.sparkSession.createDataFrame(
@@ -184,7 +187,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     names = F.array(*[F.lit(c) for c in columns])
     r = F.when(
-        (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+        (F.col("n") >= 2) & (F.col("x_low") < F.col("x_high")) & (F.col("y_low") < F.col("y_high")),
         F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
     )
     # One row per ordered pair of the given columns: a bounded table.

@@ -13,11 +13,12 @@ from statframe.session import work_path
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files ``<folder>/<name>.parquet`` (and any later ones matching it)."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the table ``<folder>/<name>.parquet``, a single file or a folder of part files."""
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # as a pattern, the path may also name a single file
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def source_key(folder: str) -> str:
@@ -38,10 +39,17 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{table}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
-def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
-    """All batches written by ``write_batch``, one attempt each (empty when none exist)."""
+def read_batches(spark: SparkSession, table: str, schema, every_attempt: bool = False) -> DataFrame:
+    """All batches written by ``write_batch`` (empty when none exist).
+
+    One attempt of each batch is read, as a replay repeats its rows. Where batches can be
+    cut anew and readers ignore repeats, ``every_attempt`` reads them all, so that no row
+    is lost.
+    """
     try:
         rows = spark.read.parquet(table)
+        if every_attempt:
+            return rows.drop("batch", "attempt")
         chosen = rows.select("batch", "attempt").distinct().groupBy("batch").agg(F.max("attempt").alias("attempt"))
         return rows.join(chosen, ["batch", "attempt"]).drop("batch", "attempt")
     except Exception as err:  # no batch written yet

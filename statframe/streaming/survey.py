@@ -55,12 +55,10 @@ def latest_order() -> list[Column]:
 class ResponseTable:
     """The survey table kept current by merging batches of responses by ``row_id``.
 
-    Each batch is reduced to its latest version per id and written as its own folder
-    (replaced if the batch is applied again); the table is the latest version per id
-    over all batches. Applying a batch twice, in any order or after a restart, gives
-    the same table, and an older version never replaces a newer one.
-    ``compact`` folds the batches into one snapshot so reads stay proportional to the
-    number of distinct responses.
+    Each batch is reduced to its latest version per id and written as its own folder; the
+    table is the latest version per id over all that was ever written. Applying a batch
+    twice, cut differently, in any order or after a restart, gives the same table, and an
+    older version never replaces a newer one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -72,7 +70,7 @@ class ResponseTable:
         write_batch(latest.select(*FLIGHT_SURVEY.names), f"{self.path}/batches", batch_id)
 
     def table(self) -> DataFrame:
-        rows = read_batches(self.spark, f"{self.path}/batches", FLIGHT_SURVEY)
+        rows = read_batches(self.spark, f"{self.path}/batches", FLIGHT_SURVEY, every_attempt=True)
         return latest_version(rows.select(*FLIGHT_SURVEY.names), "row_id", latest_order()).select(*FLIGHT_SURVEY.names)
 
 

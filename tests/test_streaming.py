@@ -30,7 +30,18 @@ def test_upsert_equals_ingest_and_is_idempotent(spark, sf01, tmp_path):
     table = survey_stream.ResponseTable(spark, str(tmp_path / "u"))
     raw = survey.read_table(spark, sf01, "flight_survey")
     table.apply(raw.where(F.col("row_id") % 2 == 0), 1)  # re-applying old rows changes nothing
-    assert table.table().select(*key).exceptAll(clean.select(*key)).count() == 0
+    for batches in (None, 3):  # nor does a rerun with other cut points
+        if batches:
+            survey_stream.survey_upsert(spark, sf01, out_dir=str(tmp_path / "u"), batches=batches)
+        assert table.table().count() == clean.count()
+        assert clean.select(*key).exceptAll(table.table().select(*key)).count() == 0
+
+
+def test_late_rows_of_a_table_of_part_files(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/flight_survey.parquet").repartition(3).write.parquet(str(tmp_path / "flight_survey.parquet"))
+    single = survey_stream.survey_late_rows(spark, sf001, out_dir=str(tmp_path / "a"))
+    parts = survey_stream.survey_late_rows(spark, str(tmp_path), out_dir=str(tmp_path / "b"))
+    assert parts.count() == single.count() > 0
 
 
 def test_stream_scorecard_counts_latest_on_time(spark, sf01, tmp_path):
