@@ -73,14 +73,14 @@ def _repeated_anchors(documents: DataFrame, passage: int) -> np.ndarray:
 
 def _occurrences(documents: DataFrame, held: np.ndarray, passage: int, with_bytes: bool) -> DataFrame:
     """Places whose anchor passes the filter; or, with their bytes, those that pass themselves."""
-    names = ["key", "anchor", "context", "place", "first", "final", *(["lead", "bytes"] if with_bytes else [])]
+    names = ["key", "anchor", "context", "first", "final", *(["lead", "bytes"] if with_bytes else [])]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
             hashes, at, first, final, context = anchors(data, offsets, passage)
             text = np.searchsorted(offsets, first, "right") - 1
             keys = rows.column("key").to_numpy()[text].view(np.uint64)
-            place = mix(context + mix(keys + (first - offsets[text]).astype(np.uint64)))
+            place = context ^ keys ^ (first - offsets[text]).astype(np.uint64)
             kept = np.flatnonzero(passing(held, place if with_bytes else hashes))
             first, final, text = first[kept], final[kept], text[kept]
             columns = [
@@ -88,7 +88,6 @@ def _occurrences(documents: DataFrame, held: np.ndarray, passage: int, with_byte
                 pa.array(keys[kept].view(np.int64)),
                 pa.array(hashes[kept].view(np.int64)),
                 pa.array(context[kept].view(np.int64)),
-                pa.array(place[kept].view(np.int64)),
                 pa.array(first - offsets[text]),
                 pa.array(final - offsets[text]),
             ]
@@ -182,9 +181,9 @@ def repeated_spans(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
     """
     found = stored(_occurrences(documents, _repeated_anchors(documents, passage), passage, False), "occurrences")
     contexts = found.groupBy("anchor", "context").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "first", "place")).alias("p")
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "first")).alias("p")
     )
-    contexts = stored(contexts.select("anchor", "context", "n", "p.key", "p.first", "p.place"), "contexts")
+    contexts = stored(contexts.select("anchor", "context", "n", "p.key", "p.first"), "contexts")
     # a context met before is covered as a whole
     many = contexts.where("n > 1").select("context", F.col("key").alias("p_key"), F.col("first").alias("p_first"))
     whole = (
@@ -195,9 +194,10 @@ def repeated_spans(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
     )
     # different contexts of one anchor can still share strings
     groups = contexts.groupBy("anchor").agg(F.count("*").alias("contexts")).where("contexts > 1")
-    mixed = contexts.join(groups, "anchor").select("place", "contexts")
+    place = F.col("context").bitwiseXOR(F.col("key")).bitwiseXOR(F.col("first"))
+    mixed = contexts.join(groups, "anchor").select(place.alias("place"), "contexts")
     mixed = stored(mixed, "mixed-contexts")
-    texts = _occurrences(documents, slot_filter(mixed.select("place")), passage, True)
+    texts = _occurrences(documents, slot_filter(mixed.select("place")), passage, True).withColumn("place", place)
     # rows that share id and text give the same places again
     mixed = stored(texts.join(mixed, "place").dropDuplicates(["place"]), "context-texts")
     columns = ["anchor", "doc_id", "key", "first", "lead", "bytes"]
