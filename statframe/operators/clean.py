@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 
+BROADCAST_LEVELS = 100_000
+"""Level codes up to this number are sent to every task."""
+
+
 def fill_missing(df: DataFrame, keep: Sequence[str] = (), text_fill: str = "0") -> DataFrame:
     """Every missing numeric cell (null or NaN) becomes 0, every missing text cell ``text_fill``.
 
@@ -74,7 +78,9 @@ def ordinal_encode(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add a 1-based alphabetical level code for each ``{column: code_name}``; null stays null.
 
     The distinct levels of all the columns come from one scan (a (column, level) table
-    with one row per distinct value), and each column is then joined to its own codes.
+    with one row per distinct value), and each column is then joined to its own codes. Up
+    to ``BROADCAST_LEVELS`` levels are broadcast, so that the rows are not shuffled on a
+    handful of values; more are joined by a shuffle.
     """
     from pyspark.sql import Window
 
@@ -85,8 +91,12 @@ def ordinal_encode(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         .distinct()
         .withColumn("_code", F.row_number().over(Window.partitionBy("_col").orderBy("_lvl")).cast("int"))
     )
+    found = levels.limit(BROADCAST_LEVELS + 1).collect()
+    small = len(found) <= BROADCAST_LEVELS
+    if small:
+        levels = df.sparkSession.createDataFrame(found, levels.schema)
     out = df
     for column, code_name in columns.items():
         codes = levels.where(F.col("_col") == column).select(F.col("_lvl").alias(column), F.col("_code").alias(code_name))
-        out = out.join(codes, on=column, how="left")
+        out = out.join(F.broadcast(codes) if small else codes, on=column, how="left")
     return out

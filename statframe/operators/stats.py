@@ -210,9 +210,9 @@ def group_density(
 
     Bandwidth ``h = s·n^(-1/5)`` with ``s`` the sample deviation; the grid runs from
     ``min − 3h`` to ``max + 3h``. Groups with fewer than two rows or no spread are left
-    out. With ``binned`` the values are first rounded to that many equal-width bins per
-    group and each bin is weighted by its count, so the work per grid point no longer
-    grows with the number of rows.
+    out. With ``binned`` values are first put into that many bins per bandwidth, and each
+    bin counts as its mean, weighted by its rows. The work per grid point then grows with
+    the spread of the values, not with the number of rows.
     """
     v = F.col(value).cast("double")
     rows = df.select(F.col(group).alias("g"), v.alias("v")).where(F.col("v").isNotNull())
@@ -229,13 +229,11 @@ def group_density(
     # One row per group; adaptive execution broadcasts it once its real size is known.
     joined = rows.join(moments, on=rows.g.eqNullSafe(moments.g)).drop(moments.g)
     if binned:
-        width = (F.col("hi") - F.col("lo")) / F.lit(binned)
-        idx = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(binned - 1))
+        idx = F.floor((F.col("v") - F.col("lo")) / F.col("h") * F.lit(binned))
         joined = (
             joined.withColumn("b", idx)
             .groupBy("g", "n", "h", "x0", "step", "lo", "hi", "b")
-            .agg(F.count(F.lit(1)).alias("w"))
-            .withColumn("v", F.col("lo") + (F.col("b") + 0.5) * (F.col("hi") - F.col("lo")) / F.lit(binned))
+            .agg(F.count(F.lit(1)).alias("w"), F.avg("v").alias("v"))
         )
     else:
         joined = joined.withColumn("w", F.lit(1))

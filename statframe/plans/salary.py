@@ -9,6 +9,7 @@ from statframe.functions.money import clean_currency, format_currency
 from statframe.operators import aggregate, regression, stats
 from statframe.operators.distributions import t_quantile
 from statframe.operators.split import threshold_split
+from statframe.schemas import COACH_PAY
 from statframe.sources.tables import read_table
 
 PAY = "coach_pay"
@@ -65,6 +66,19 @@ def salary_ingest(spark: SparkSession, folder: str, out_dir: str | None = None)
     return spark.read.parquet(publish(clean_salaries(raw), f"{out}/salaries"))
 
 
+def pay_csv_ingest(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Read a folder of CSV pay exports and write them as one table.
+
+    Records that don't fit the declared columns go to ``<out_dir>/rejected`` as they stand.
+    """
+    from statframe.session import publish
+    from statframe.sources.tables import read_csv
+
+    rows, rejected = read_csv(spark, path, COACH_PAY)
+    publish(rejected, f"{out_dir}/rejected")
+    return spark.read.parquet(publish(rows, f"{out_dir}/pay"))
+
+
 def salary_threshold_split(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """Train when the seeded hash of the school is ≥ 0.33, else test (about two thirds train)."""
     return threshold_split(salaries(spark, folder), "school", seed).select("school", "coach", "u", "side")
@@ -187,8 +201,8 @@ def pay_density(spark: SparkSession, folder: str, points: int = 100) -> DataFram
     return stats.group_density(salaries(spark, folder), "total_pay", "conference", points)
 
 
-def pay_density_binned(spark: SparkSession, folder: str, points: int = 100, bins: int = 1000) -> DataFrame:
-    """The pay density from 1000 equal-width bins per conference, for very large tables."""
+def pay_density_binned(spark: SparkSession, folder: str, points: int = 100, bins: int = 10) -> DataFrame:
+    """The pay density from ``bins`` bins per bandwidth, for very large tables."""
     return stats.group_density(salaries(spark, folder), "total_pay", "conference", points, binned=bins)
 
 
@@ -389,16 +403,14 @@ def _coefficients(coef: DataFrame) -> dict[str, float | None]:
 
 
 def pay_predictor(coefs: dict[str, float | None], model: str, levels: list[str]):
-    """Column expression of a fitted pay model; unseen or aliased levels give null."""
+    """Column expression of a fitted pay model; unseen levels give null, aliased ones have no effect."""
     numeric = {c: coefs[c] for c in MODELS[model] if coefs.get(c) is not None}
     if len(numeric) < len(MODELS[model]):
         # An aliased numeric term contributes nothing, as in the fitted model.
         numeric = {c: (coefs.get(c) or 0.0) for c in MODELS[model]}
     effects = {levels[0]: 0.0} if levels else {}
     for lvl in levels[1:]:
-        e = coefs.get(CONFERENCE_TERM.format(lvl))
-        if e is not None:
-            effects[lvl] = e
+        effects[lvl] = coefs.get(CONFERENCE_TERM.format(lvl)) or 0.0
     return regression.linear_prediction(coefs["Intercept"], numeric, {"conference": effects})
 
 
@@ -446,7 +458,7 @@ def conference_what_if(spark: SparkSession, folder: str, seed: int = SEED) -> Da
     coef_full, _, levels_full = fit_pay_model(clean, "model1")
     pred = pay_predictor(_coefficients(coef_train), "model1", levels_train)
     full = _coefficients(coef_full)
-    effects = [(lvl, 0.0 if i == 0 else full.get(CONFERENCE_TERM.format(lvl))) for i, lvl in enumerate(levels_full)]
+    effects = [(lvl, full.get(CONFERENCE_TERM.format(lvl)) or 0.0) for lvl in levels_full]
     # One row per conference level of the fitted model: a bounded, model-sized table.
     effect_df = spark.createDataFrame(effects, "level string, effect double")
     current = effect_df.select(F.col("level").alias("conference"), F.col("effect").alias("_own"))

@@ -32,10 +32,9 @@ def model_table(survey: DataFrame) -> DataFrame:
 
 
 def _rows(spark: SparkSession, folder: str, carrier: str | None) -> DataFrame:
-    survey = read_table(spark, folder, SURVEY)
-    if carrier is not None:
-        survey = survey.where(F.col("airline_name") == F.lit(carrier))
-    return model_table(survey)
+    # encoded first: a level has the same code whichever carrier is picked
+    rows = model_table(read_table(spark, folder, SURVEY))
+    return rows if carrier is None else rows.where(F.col("airline_name") == F.lit(carrier))
 
 
 def _terms():

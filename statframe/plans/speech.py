@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statframe.functions.stopwords import ENGLISH_STOP_WORDS
@@ -168,6 +168,35 @@ def bernoulli_nb(spark: SparkSession, folder: str, seed: int = SEED) -> DataFram
     return test.select("id", "actual").join(pred, "id").select("id", F.col("actual").cast("int"), F.col("prediction").cast("int"))
 
 
+def speech_nb_top_terms(spark: SparkSession, folder: str, k: int = 20, seed: int = SEED) -> DataFrame:
+    """The ``k`` terms that speak most for each class of the first label, by naive Bayes log ratio.
+
+    The ratio is that of the term's smoothed probability in the class and in the other one,
+    as the multinomial model learns them. Equal ratios are ordered by term.
+    """
+    docs, _, counts, _ = _first_label_sets(spark, folder, seed=seed)
+    used = lambda value: F.sum(F.when(F.col("actual") == value, F.col("count")).otherwise(0))
+    terms = stored(counts.join(docs, "id").groupBy("term").agg(used(0).alias("n0"), used(1).alias("n1")), "class-terms")
+    sums = terms.agg(F.count("*").alias("v"), F.sum("n0").alias("all0"), F.sum("n1").alias("all1"))
+    parts = []
+    for value, other in ((0, 1), (1, 0)):
+        # the quotient alone decides the order, and equal quotients are exactly equal
+        quotient = (F.col(f"n{value}") + 1) / (F.col(f"n{other}") + 1)
+        top = terms.withColumn("quotient", quotient).orderBy(F.desc("quotient"), "term").limit(k)
+        scale = F.log((F.col(f"all{other}") + F.col("v")) / (F.col(f"all{value}") + F.col("v")))
+        parts.append(
+            top.crossJoin(F.broadcast(sums)).select(
+                F.lit(value).alias("class"),
+                F.row_number().over(Window.orderBy(F.desc("quotient"), "term")).alias("rank"),
+                "term",
+                (F.log("quotient") + scale).alias("log_ratio"),
+                F.col(f"n{value}").alias("n_class"),
+                F.col(f"n{other}").alias("n_other"),
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
 def speech_naive_bayes_report(spark: SparkSession, folder: str, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """Both naive Bayes models for the first label, with confusion matrices and class reports.
 
@@ -291,8 +320,6 @@ def speech_classifier_grid(
     Each fit takes at most ``max_iter`` L-BFGS steps: the grid trades a little
     convergence for 210 fits that finish in reasonable time.
     """
-    from pyspark.sql import Window
-
     from statframe.operators.svm import training_partitions
     from statframe.session import publish, work_path
 
@@ -391,3 +418,14 @@ lc AS (SELECT label, term, count(*)::BIGINT AS doc_freq FROM long JOIN counts US
 SELECT label, term, (row_number() OVER (PARTITION BY label ORDER BY term) - 1)::BIGINT AS term_id, doc_freq, n_docs
 FROM lc JOIN nd USING (label)
 """
+SPEECH_NB_TOP_TERMS_SQL = CLEAN_SPEECHES_SQL + """
+, k AS (SELECT id, party_num AS c, count(*) OVER () AS m, row_number() OVER (
+          ORDER BY ('0x' || substr(md5('1234:' || id::VARCHAR), 1, 8))::UBIGINT, id) AS rn FROM clean WHERE party_num IS NOT NULL),
+n AS (SELECT term, coalesce(sum(count) FILTER (c = 0), 0) AS n0, coalesce(sum(count) FILTER (c = 1), 0) AS n1
+      FROM k JOIN counts USING (id) WHERE rn <= m - ((3 * m + 9) // 10) GROUP BY term),
+s AS (SELECT 0 AS class, term, n0 AS a, n1 AS b FROM n UNION ALL SELECT 1, term, n1, n0 FROM n),
+r AS (SELECT *, row_number() OVER (PARTITION BY class ORDER BY (a + 1) / (b + 1) DESC, term) AS rank,
+             ln((a + 1) / (sum(a) OVER w + count(*) OVER w)) - ln((b + 1) / (sum(b) OVER w + count(*) OVER w)) AS log_ratio
+      FROM s WINDOW w AS (PARTITION BY class))
+SELECT class::INT AS class, rank::INT AS rank, term, log_ratio, a::BIGINT AS n_class, b::BIGINT AS n_other FROM r WHERE rank <= 20
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statframe.operators import aggregate
@@ -45,6 +45,47 @@ FROM g, t WHERE airline_name IS NOT NULL
 """
 
 
+def carrier_scorecard_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The carrier scorecard of every month of flights, with the change in completion rate.
+
+    Shares and ranks are taken within the month. ``completion_change`` compares with the
+    carrier's latest earlier month that has rows.
+    """
+    in_month = Window.partitionBy("month")
+    counts = read_table(spark, folder, SURVEY).groupBy("airline_name", F.trunc("flight_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("satisfaction").alias("mean_satisfaction"),
+        F.count_if(F.col("flight_cancelled") == "No").alias("completed"),
+    )
+    rated = (
+        counts.withColumn("share", F.col("n") / F.sum("n").over(in_month))
+        .where(F.col("airline_name").isNotNull())
+        .withColumn("completion_rate", F.col("completed") / F.col("n"))
+    )
+    rank = lambda c: F.rank().over(in_month.orderBy(F.desc(c))).cast("int")
+    before = F.lag("completion_rate").over(Window.partitionBy("airline_name").orderBy("month"))
+    return rated.select(
+        "airline_name", "month", "n", "share", "mean_satisfaction", "completed", "completion_rate",
+        rank("share").alias("rank_share"), rank("completion_rate").alias("rank_completion"),
+        (F.col("completion_rate") - before).alias("completion_change"),
+    )
+
+
+CARRIER_SCORECARD_BY_MONTH_SQL = """
+WITH g AS (
+  SELECT airline_name, date_trunc('month', flight_date)::DATE AS month, count(*) AS n, avg(satisfaction) AS mean_satisfaction,
+         count(*) FILTER (WHERE flight_cancelled = 'No') AS completed
+  FROM flight_survey GROUP BY ALL),
+t AS (SELECT month, sum(n) AS total FROM g GROUP BY month)
+SELECT airline_name, month, n::BIGINT AS n, n / total AS share, mean_satisfaction, completed::BIGINT AS completed,
+       completed / n AS completion_rate,
+       (rank() OVER (PARTITION BY month ORDER BY n / total DESC))::INT AS rank_share,
+       (rank() OVER (PARTITION BY month ORDER BY completed / n DESC))::INT AS rank_completion,
+       completed / n - lag(completed / n) OVER (PARTITION BY airline_name ORDER BY month) AS completion_change
+FROM g JOIN t USING (month) WHERE airline_name IS NOT NULL
+"""
+
+
 # --- inspection -----------------------------------------------------------------------
 
 def survey_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -197,6 +238,61 @@ SATISFACTION_PROFILE_SQL = _profile_sql()
 CARRIER_DIMENSION_PROFILE_SQL = _profile_sql("airline_name, ")
 
 
+def carrier_gap_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why a carrier scores differently from all others: its passengers, or their scores.
+
+    For every dimension of the profile, ``mix_effect`` is the part of the gap in mean
+    satisfaction that comes from having other passengers, and ``score_effect`` the part that
+    comes from equal passengers scoring differently. They add up to ``gap``. A level that
+    one side lacks takes the other side's mean. With one carrier only, all three are null.
+    """
+    scored = read_table(spark, folder, SURVEY).where("airline_name is not null and satisfaction is not null")
+    total = lambda c, *keys: F.sum(c).over(Window.partitionBy(*keys))
+    level, carrier = ("dimension", "level"), ("airline_name", "dimension")
+    levels = (
+        aggregate.dimension_profile(scored, PROFILE_DIMENSIONS, "satisfaction", keys=["airline_name"])
+        .withColumn("s", F.col("n") * F.col("mean_satisfaction"))
+        .select(
+            *carrier, "n", "s",
+            (total("n", *level) - F.col("n")).alias("n_rest"), (total("s", *level) - F.col("s")).alias("s_rest"),
+            total("n", *carrier).alias("n_own"), total("s", *carrier).alias("s_own"),
+            total("n", "dimension").alias("n_all"), total("s", "dimension").alias("s_all"),
+        )
+        .withColumn("n_others", F.nullif(F.col("n_all") - F.col("n_own"), F.lit(0)))
+    )
+    own_mean = F.col("s") / F.col("n")
+    rest_mean = F.coalesce(F.col("s_rest") / F.nullif("n_rest", F.lit(0)), own_mean)
+    own_share, rest_share = F.col("n") / F.col("n_own"), F.col("n_rest") / F.col("n_others")
+    # levels that the carrier lacks have no row here: all they hold is what the others' total has besides
+    unmatched = (F.first("s_all") - F.sum(F.col("s") + F.col("s_rest"))) / F.first("n_others")
+    return levels.groupBy(*carrier).agg(
+        F.sum("n").alias("n"),
+        (F.first("s_own") / F.first("n_own") - (F.first("s_all") - F.first("s_own")) / F.first("n_others")).alias("gap"),
+        (F.sum((own_share - rest_share) * (own_mean + rest_mean) / 2) - unmatched).alias("mix_effect"),
+        F.sum((own_mean - rest_mean) * (own_share + rest_share) / 2).alias("score_effect"),
+    )
+
+
+CARRIER_GAP_DRIVERS_SQL = (
+    "WITH p AS (SELECT *, n * mean_satisfaction AS s FROM ("
+    + CARRIER_DIMENSION_PROFILE_SQL.replace("IS NOT NULL", "IS NOT NULL AND satisfaction IS NOT NULL")
+    + """)),
+l AS (SELECT dimension, level, sum(n) AS n, sum(s) AS s FROM p GROUP BY ALL),
+t AS (SELECT dimension, sum(n) AS n, sum(s) AS s FROM p GROUP BY ALL),
+c AS (SELECT airline_name, dimension, sum(n) AS n, sum(s) AS s FROM p GROUP BY ALL),
+g AS (SELECT c.airline_name, c.dimension, c.n AS n_own, nullif(t.n - c.n, 0) AS n_others, c.s AS s_own, t.s - c.s AS s_others,
+             coalesce(p.n, 0) AS a, coalesce(p.s, 0) AS sa, l.n - coalesce(p.n, 0) AS b, l.s - coalesce(p.s, 0) AS sb
+      FROM c JOIN t USING (dimension) JOIN l USING (dimension)
+      LEFT JOIN p ON p.airline_name = c.airline_name AND p.dimension = c.dimension AND p.level IS NOT DISTINCT FROM l.level),
+m AS (SELECT *, CASE WHEN a > 0 THEN sa / a ELSE sb / b END AS ma, CASE WHEN b > 0 THEN sb / b ELSE sa / a END AS mb FROM g)
+SELECT airline_name, dimension, max(n_own)::BIGINT AS n, max(s_own / n_own - s_others / n_others) AS gap,
+       sum((a / n_own - b / n_others) * (ma + mb) / 2) AS mix_effect,
+       sum((ma - mb) * (a / n_own + b / n_others) / 2) AS score_effect
+FROM m GROUP BY ALL
+"""
+)
+
+
 # --- geography ----------------------------------------------------------------------------
 
 def city_flows(survey: DataFrame) -> DataFrame:

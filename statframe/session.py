@@ -63,9 +63,17 @@ def publish(df: DataFrame, path: str) -> str:
     return target
 
 
+def published_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders that ``publish`` has completely written under ``path``, the newest last."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    markers = hadoop.Path(f"{path.rstrip('/')}/version=*/_SUCCESS")
+    found = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(markers)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version written by ``publish`` under ``path``."""
-    from pyspark.sql import functions as F
+    """The newest version written by ``publish`` under ``path``, empty or not.
 
-    versions = spark.read.parquet(path).select("version").distinct().agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{path.rstrip('/')}/version={versions}")
+    A version whose write was cut off is passed over.
+    """
+    return spark.read.parquet(published_versions(spark, path)[-1])

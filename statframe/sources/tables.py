@@ -1,10 +1,13 @@
-"""Parquet tables stored one per name in a folder."""
+"""Parquet tables stored one per name in a folder, and folders of CSV exports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from statframe.schemas import TABLES
+from statframe.session import stored
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,3 +24,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files with a header line as ``schema`` declares them: rows, and rejected records.
+
+    Cells may be quoted and hold commas, doubled quotes and line breaks. Empty cells are
+    null. A record with too few or too many cells, or with text where a number belongs, is
+    rejected; its text is returned in ``record``.
+    """
+    reader = spark.read.schema(StructType([*schema.fields]).add("record", StringType())).options(
+        header=True, multiLine=True, escape='"', mode="PERMISSIVE", columnNameOfCorruptRecord="record", columnPruning=False
+    )
+    parsed = stored(reader.csv(path), "csv-records")
+    cells = [
+        F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in schema
+    ]
+    return parsed.where("record is null").select(*cells), parsed.where("record is not null").select("record")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.operators.clean import latest_version
 from statframe.schemas import FLIGHT_SURVEY
-from statframe.session import publish, read_published
+from statframe.session import publish, published_versions, read_published
 from statframe.streaming.common import (
     default_dir,
     read_batches,
@@ -59,19 +62,44 @@ class ResponseTable:
     table is the latest version per id over all that was ever written. Applying a batch
     twice, cut differently, in any order or after a restart, gives the same table, and an
     older version never replaces a newer one.
+
+    ``compact`` writes the merged table out, after which reads start from it and touch no
+    earlier batch. Later batches go to a folder of their own. A compaction that stops
+    midway changes nothing. Batches and compactions are applied one after the other.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def _batches(self) -> tuple[str | None, str]:
+        """The newest compacted table, if any, and the folder of the batches since."""
+        compacted = published_versions(self.spark, f"{self.path}/compacted")
+        if not compacted:
+            return None, f"{self.path}/batches"
+        return compacted[-1], f"{self.path}/batches-since/{compacted[-1].rsplit('=')[-1]}"
+
+    def compact(self) -> None:
+        publish(self.table(), f"{self.path}/compacted")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         latest = latest_version(batch.select(*FLIGHT_SURVEY.names), "row_id", latest_order())
-        write_batch(latest.select(*FLIGHT_SURVEY.names), f"{self.path}/batches", batch_id)
+        write_batch(latest.select(*FLIGHT_SURVEY.names), self._batches()[1], batch_id)
 
     def table(self) -> DataFrame:
-        rows = read_batches(self.spark, f"{self.path}/batches", FLIGHT_SURVEY, every_attempt=True)
-        return latest_version(rows.select(*FLIGHT_SURVEY.names), "row_id", latest_order()).select(*FLIGHT_SURVEY.names)
+        compacted, since = self._batches()
+        rows = read_batches(self.spark, since, FLIGHT_SURVEY, every_attempt=True).select(*FLIGHT_SURVEY.names)
+        if compacted:
+            rows = rows.unionByName(self.spark.read.schema(FLIGHT_SURVEY).parquet(compacted))
+        return latest_version(rows, "row_id", latest_order()).select(*FLIGHT_SURVEY.names)
+
+
+def arrivals(survey: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """Cut responses into ``batches`` slices at quantiles of their arrival time, the earliest first."""
+    micros = F.unix_micros("received_at").cast("double")
+    cuts = survey.select(micros.alias("t")).approxQuantile("t", [i / batches for i in range(1, batches)], 0.001)
+    for lo, hi in pairwise([float("-inf"), *cuts, float("inf")]):
+        yield survey.where((micros > F.lit(lo)) & (micros <= F.lit(hi)))
 
 
 def survey_upsert(spark: SparkSession, folder: str, out_dir: str | None = None, batches: int = 4) -> DataFrame:
@@ -85,21 +113,28 @@ def survey_upsert(spark: SparkSession, folder: str, out_dir: str | None = None,
 
     out = out_dir or default_dir(spark, "survey_upsert", folder)
     survey = read_table(spark, folder, "flight_survey")
-    micros = F.unix_micros("received_at").cast("double")
-    cuts = survey.select(micros.alias("t")).approxQuantile("t", [i / batches for i in range(1, batches)], 0.001)
     target = ResponseTable(spark, out)
-    bounds = [None, *cuts, None]
-    for i in range(batches):
-        lo, hi = bounds[i], bounds[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (micros > F.lit(lo))
-        if hi is not None:
-            cond = cond & (micros <= F.lit(hi))
-        target.apply(survey.where(cond), i)
+    for i, batch in enumerate(arrivals(survey, batches)):
+        target.apply(batch, i)
     return target.table()
 
 
+def survey_compaction(spark: SparkSession, folder: str, out_dir: str | None = None, batches: int = 4) -> DataFrame:
+    """Merge the survey batch by batch, compacting after every second one and at the end.
+
+    Returns the compacted table: one row per response id, its newest version.
+    """
+    from statframe.sources.tables import read_table
+
+    out = out_dir or default_dir(spark, "survey_compaction", folder)
+    target = ResponseTable(spark, out)
+    for i, batch in enumerate(arrivals(read_table(spark, folder, "flight_survey"), batches), 1):
+        target.apply(batch, i)
+        if i % 2 == 0 or i == batches:
+            target.compact()
+    return read_published(spark, f"{out}/compacted")
+
+
 def scorecard(responses: DataFrame) -> DataFrame:
     """n, mean satisfaction, completed flights and completion rate per carrier."""
     card = responses.where(F.col("airline_name").isNotNull()).groupBy("airline_name").agg(
