@@ -1,19 +1,25 @@
 """Language-model scores of documents by context-tree weighting over bytes.
 
-A text is a row of words, each spelled byte by byte and closed by an end mark, and the
-white space between them. Every byte is eight binary decisions. Each decision has a tree of
-contexts: none, the last byte, the last two, up to ``DEPTH`` bytes, not looking past the
-word's start. Each node counts zeros and ones over the corpus and gives a
-Krichevsky-Trofimov estimate; context-tree weighting mixes the estimates of all depths.
+A text is a row of bytes closed by an end mark, and every byte is eight binary decisions.
+Each decision has a tree of contexts: none, the last byte, the last two, up to ``DEPTH``
+bytes of the running text, white space included. Each node counts zeros and ones over the
+corpus and gives a Krichevsky-Trofimov estimate; context-tree weighting mixes the estimates
+of all depths.
+
+The corpus is cut into slices. A slice sends each of its distinct grams (a byte with its
+context) once, sorted and compressed; contexts that share their last two bytes are worked
+on together, and the slice gets one score per gram back, in the same order.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +27,14 @@ from statframe.llm.text_buffers import SPACED_WORDS, lower, prefix_sums, span_ha
 from statframe.session import stored
 
 DEPTH = 7
-FREQUENT = 1 << 15
-"""Words that make more than one in this many are at most as many; tasks carry their scores."""
 
-_START, _END = 1, 32
-_SPACES = np.array([9, 10, 11, 12, 13, 32])
-_SLICE = 1 << 22
+_END = 255
+"""A byte that UTF-8 never uses: closes a text and stands before its start."""
+_SLICE = 1 << 25
+_CHUNK = 1 << 22
+_LEADS = np.arange(256, dtype=np.uint64) << np.uint64(56)
+_WORDS = 1 << 16
+"""Groups of words are numbered from here on, after those of the grams' last two bytes."""
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -42,162 +50,283 @@ def _log_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
 
-def grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each decision about a byte, end marks included, packed with its context into 64 bits.
+def grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte of the texts, end marks included, packed with its context into 64 bits.
 
     The last byte comes first, so contexts that end alike sort together; the byte to be
-    told is the lowest. Also returns the word of each.
+    told is the lowest. Contexts never cross texts.
     """
-    sizes = ends - starts + 1
-    word = np.repeat(np.arange(len(starts)), sizes)
-    inside = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = starts[word] + inside
-    padded = np.append(data, 0)
-    packed = np.where(inside == sizes[word] - 1, _END, padded[np.minimum(at, len(data))]).astype(np.uint64)
-    for back in range(1, DEPTH + 1):
-        byte = np.where(inside >= back, padded[np.maximum(at - back, 0)], np.where(inside == back - 1, _START, 0))
-        packed |= byte.astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - back))
-    return packed, word
-
-
-class _Level:
-    """Nodes of one depth: sorted keys of context and bit prefix, with their counts."""
-
-    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None):
-        order = np.argsort(keys, kind="stable")
-        self.keys, first = np.unique(keys[order], return_index=True)
-        self.zeros, self.ones = np.add.reduceat(zeros[order], first), np.add.reduceat(ones[order], first)
-        own = _log_block(self.zeros, self.ones)
-        if below is None:
-            self.ahead, self.weighted = np.full(len(own), np.inf), own
-        else:
-            children = np.add.reduceat(below[order], first)
-            self.ahead = own - children
-            self.weighted = np.logaddexp(own, children) - math.log(2)
-
-    def predict(self, keys: np.ndarray, bit: np.ndarray, deeper: np.ndarray) -> np.ndarray:
-        """Chance of each bit, mixed with what deeper contexts say (nan where they are new)."""
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        known = self.keys[at] == keys
-        count = np.where(bit == 1, self.ones[at], self.zeros[at])
-        own = (count + 0.5) / (self.zeros[at] + self.ones[at] + 1)
-        share = 1 / (1 + np.exp(-np.clip(self.ahead[at], -700, 700)))
-        mixed = np.where(np.isnan(deeper), own, share * own + (1 - share) * deeper)
-        return np.where(known, mixed, np.nan)
-
-
-def _decisions(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The eight decisions of every gram: context, prefix of bits already told, and the bit."""
-    byte = (packed & np.uint64(255)).astype(np.int64)
-    shift = np.arange(7, -1, -1)
-    prefix = (1 << (7 - shift)) | (byte[:, None] >> (shift + 1))
-    return np.repeat(packed >> np.uint64(8), 8), prefix.ravel().astype(np.uint64), (byte[:, None] >> shift & 1).ravel()
-
-
-def _key(context: np.ndarray, prefix: np.ndarray, depth: int) -> np.ndarray:
-    return (context >> np.uint64(8 * (DEPTH - depth))) << np.uint64(8) | prefix
-
-
-def _levels(packed: np.ndarray, counts: np.ndarray, top: int) -> list[_Level]:
-    """Levels ``top`` to ``DEPTH`` of the trees of grams that share their first ``top`` context bytes."""
-    context, prefix, bit = _decisions(packed)
-    counts = np.repeat(counts.astype(float), 8)
-    keys, zeros, ones, below = _key(context, prefix, DEPTH), counts * (bit == 0), counts * (bit == 1), None
-    levels = []
-    for depth in range(DEPTH, top - 1, -1):
-        level = _Level(keys, zeros, ones, below)
-        levels.append(level)
-        prefix_part = level.keys & np.uint64(255)
-        keys = (level.keys >> np.uint64(16)) << np.uint64(8) | prefix_part
-        zeros, ones, below = level.zeros, level.ones, level.weighted
-    return levels[::-1]
-
-
-def _top_levels(counted: DataFrame) -> list[_Level]:
-    """The two uppermost levels, from sums per last byte and bit prefix: at most 65,536 rows."""
-
-    def summarise(table: pa.Table) -> pa.Table:
-        level = _levels(table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy(), 2)[0]
-        node = (level.keys >> np.uint64(16)) << np.uint64(8) | level.keys & np.uint64(255)
-        return pa.table({"node": node.astype(np.int64), "zeros": level.zeros, "ones": level.ones, "below": level.weighted})
-
-    rows = (
-        counted.groupBy(F.shiftrightunsigned("gram", 48).alias("tree"))
-        .applyInArrow(summarise, "node bigint, zeros double, ones double, below double")
-        .groupBy("node")
-        .agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below")))
-        .orderBy("node")
-        .toArrow()
+    gap = DEPTH + 1
+    sizes = np.diff(offsets)
+    spread = np.full(len(data) + gap * (len(sizes) + 1), _END, np.uint8)
+    told = np.ones(len(spread), bool)
+    told[:gap] = False
+    ends = offsets[1:] + gap * np.arange(1, len(offsets))
+    told[(ends[:, None] + np.arange(1, gap)).ravel()] = False
+    text = told.copy()
+    text[ends] = False
+    spread[text] = data
+    before = np.ndarray(len(spread) - gap, "<u8", spread, strides=(1,))
+    return ((before & np.uint64(2**64 - 256)) | spread[gap:])[told[gap:]]
+
+
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return np.flatnonzero(new)
+
+
+def _merged(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, their summed counts, and where each given key went."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = _firsts(keys)
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.repeat(np.arange(len(first)), np.diff(first, append=len(keys)))
+    return keys[first], np.add.reduceat(n[order], first) if len(n) else n, place
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, equal places of all numbers side by side."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed[8:], size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+def _steps(rising: np.ndarray) -> np.ndarray:
+    return np.diff(rising, prepend=rising.dtype.type(0))
+
+
+class _Tree:
+    """Context trees of sorted distinct grams that share their last two context bytes."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray):
+        self.levels, up = [], None
+        for _ in range(DEPTH, 1, -1):
+            shorter = keys >> np.uint64(16) << np.uint64(8) | keys & np.uint64(255)
+            above, total, up = _merged(shorter, n)
+            self.levels.append((keys, n, up))
+            keys, n = above, total
+        self.last = int(keys[0] >> np.uint64(8))
+
+    def weigh(self, k: int) -> tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Nodes of bit ``k`` at every depth; then prefix, zeros, ones and weighted log of the uppermost."""
+        found, weighted, below = [], None, None
+        for keys, n, _ in self.levels:
+            node = keys >> np.uint64(8 - k)
+            first = _firsts(node)
+            at = np.repeat(np.arange(len(first)), np.diff(first, append=len(node)))
+            bit = (keys >> np.uint64(7 - k) & np.uint64(1)).astype(bool)
+            total, ones = np.add.reduceat(n, first), np.add.reduceat(n * bit, first)
+            own = _log_block(total - ones, ones)
+            if below is None:
+                ahead, weighted = np.full(len(own), np.inf), own
+            else:
+                children = np.bincount(at[below], weights=weighted, minlength=len(own))
+                ahead, weighted = own - children, np.logaddexp(own, children) - math.log(2)
+            found.append((at, bit, total, ones, ahead))
+            below = self.levels[len(found) - 1][2][first]
+        prefix = (1 << k) | (keys[first].astype(np.int64) & 255) >> (8 - k)
+        return found, prefix, total - ones, ones, weighted
+
+    def scores(self, top: np.ndarray) -> np.ndarray:
+        """Log10 probability of every gram's byte; ``top`` holds what the upper two depths say."""
+        out = np.zeros(len(self.levels[0][0]))
+        for k in range(8):
+            found, *_ = self.weigh(k)
+            for depth in range(len(found) - 1, -1, -1):
+                at, bit, total, ones, ahead = found[depth]
+                if depth == len(found) - 1:
+                    byte = self.levels[depth][0].astype(np.int64) & 255
+                    state = top[:, bit.astype(int), self.last, (1 << k) | byte >> (8 - k)]
+                else:
+                    state = state[:, self.levels[depth][2]]
+                state = _mix(state, np.where(bit, ones[at], (total - ones)[at]), total[at], ahead[at])
+            out += np.log10(state[2])
+        return out
+
+
+def _mix(state: np.ndarray, count: np.ndarray, total: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """One context deeper: the chance settled so far, the share left open, and the chance if none is deeper.
+
+    A context that training has not seen leaves the last chance as it is.
+    """
+    settled, left, chance = state
+    own = (count + 0.5) / (total + 1)
+    share = 1 / (1 + np.exp(-np.clip(ahead, -700, 700)))
+    seen = total > 0
+    return np.stack(
+        [
+            np.where(seen, settled + left * share * own, chance),
+            np.where(seen, left * (1 - share), 0),
+            np.where(seen, settled + left * own, chance),
+        ]
     )
-    node, zeros, ones, below = (rows[c].to_numpy() for c in ("node", "zeros", "ones", "below"))
-    one = _Level(node.astype(np.uint64), zeros, ones, below)
-    return [_Level(one.keys & np.uint64(255), one.zeros, one.ones, one.weighted), one]
 
 
-def gram_scores(counts: DataFrame) -> DataFrame:
-    """Log10 probability of each ``gram``'s byte after its context, learnt from the counts ``n``.
+def _top(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """What no context and the last byte say of each bit, from sums by last byte and bit prefix."""
+    own = _log_block(zeros, ones)
+    weighted = np.logaddexp(own, below) - math.log(2)
+    root = _log_block(zeros.sum(0), ones.sum(0)) - weighted.sum(0)
+    sides = []
+    for count in (zeros, ones):
+        start = np.stack([np.zeros(256), np.ones(256), np.full(256, 0.5)])
+        state = _mix(start, count.sum(0), (zeros + ones).sum(0), root)
+        state = np.repeat(state[:, None], 256, axis=1)
+        sides.append(_mix(state, count, zeros + ones, own - below))
+    return np.stack(sides, axis=1)
+
 
-    Grams with a count of 0 are scored without being learnt from. All contexts that share
-    their last two bytes are worked on together.
+def _slices(documents: DataFrame) -> DataFrame:
+    """Documents packed into slices of about ``_SLICE`` bytes of lower-cased text, one row each."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, size, learnt, chunks = TaskContext.get().partitionId() << 32, 0, 0, []
+
+        def row() -> pa.RecordBatch:
+            values = [pa.array([number]), pa.array([learnt]), pa.array([chunks], pa.list_(pa.binary()))]
+            return pa.RecordBatch.from_arrays(values, ["slice", "learnt", "chunks"])
+
+        for rows, data, offsets in text_slices(batches, "text", _CHUNK):
+            texts = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(rows), [None, pa.py_buffer(offsets.copy()), pa.py_buffer(lower(data))]
+            )
+            chunk = pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("learn"), texts], ["doc_id", "learn", "text"])
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(chunk)
+            chunks.append(sink.getvalue().to_pybytes())
+            learnt += rows.column("learn").true_count
+            size += len(data)
+            if size >= _SLICE:
+                yield row()
+                number, size, learnt, chunks = number + 1, 0, 0, []
+        if chunks:
+            yield row()
+
+    return documents.mapInArrow(pack, "slice bigint, learnt bigint, chunks array<binary>")
+
+
+def _opened(chunk: bytes) -> tuple[pa.RecordBatch, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """A chunk's rows and text offsets; then its grams and its words' hashes, each with their number per text."""
+    rows = pa.ipc.open_stream(chunk).read_next_batch()
+    _, offsets, data = rows.column("text").buffers()
+    offsets = np.frombuffer(offsets, np.int64)[: len(rows) + 1]
+    data = np.frombuffer(data, np.uint8)[: offsets[-1]] if data is not None else np.zeros(0, np.uint8)
+    starts, ends, first = words(data, offsets, SPACED_WORDS)
+    hashes = span_hashes(prefix_sums(data), starts, ends)
+    return rows, offsets, [(grams(data, offsets), np.diff(offsets) + 1), (hashes, np.diff(first))]
+
+
+def _groups(keys: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number and start of each group in sorted keys: by two context bytes, or by ten bits of a word's hash."""
+    group = keys >> np.uint64(54 if kind else 48)
+    first = _firsts(group)
+    return group[first].astype(np.int64) + kind * _WORDS, first
+
+
+def _pieces(slices: DataFrame) -> DataFrame:
+    """Distinct grams and words of every slice by group, with how often training texts hold them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, chunks in ((r["slice"], r["chunks"]) for b in batches for i in range(len(b)) for r in b.slice(i, 1).to_pylist()):
+            found = [[], []]
+            for chunk in chunks:
+                rows, _, kinds = _opened(chunk)
+                learn = rows.column("learn").to_numpy(zero_copy_only=False)
+                for kind, (keys, sizes) in enumerate(kinds):
+                    picked = np.repeat(learn, sizes)
+                    for part, weight in ((keys[picked], 1), (keys[~picked], 0)):
+                        part.sort()
+                        first = _firsts(part) if len(part) else np.zeros(0, np.int64)
+                        n = (np.diff(first, append=len(part)) * weight).astype(np.int32)
+                        edges = np.searchsorted(part[first], _LEADS).tolist()
+                        found[kind].append((part[first], n, [*edges, len(n)]))
+            # merged by first byte, so that little is copied at a time
+            for kind, lead in itertools.product((0, 1), range(256)):
+                parts = [(keys[e[lead] : e[lead + 1]], n[e[lead] : e[lead + 1]]) for keys, n, e in found[kind]]
+                keys, n, _ = _merged(*(np.concatenate(x) for x in zip(*parts)))
+                if not len(keys):
+                    continue
+                n = n.astype(np.int64)
+                group, first = _groups(keys, kind)
+                edges = [*first.tolist(), len(keys)]
+                parts = [(_packed(_steps(keys[a:b])), _packed(n[a:b])) for a, b in zip(edges, edges[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(group), pa.array([number] * len(group)), *(pa.array(x, pa.binary()) for x in zip(*parts))],
+                    ["group", "slice", "keys", "n"],
+                )
+
+    return slices.mapInArrow(count, "group bigint, slice bigint, keys binary, n binary")
+
+
+def _gathered(pieces: DataFrame) -> DataFrame:
+    """One row per group: keys and counts of the whole corpus, and which of them each slice holds.
+
+    ``nodes`` has the sums that the upper two depths of the context trees need.
     """
-    top = _top_levels(counts.where("n > 0"))
-
-    def score(table: pa.Table) -> pa.Table:
-        packed, n = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
-        context, prefix, bit = _decisions(packed)
-        chance = np.full(len(bit), np.nan)
-        own = _levels(packed[n > 0], n[n > 0], 2) if (n > 0).any() else []
-        for depth, level in reversed([*enumerate(top), *enumerate(own, 2)]):
-            if len(level.keys):
-                chance = level.predict(_key(context, prefix, depth), bit, chance)
-        chance = np.where(np.isnan(chance), 0.5, chance)
-        return pa.table({"gram": table["gram"], "score": np.log10(chance).reshape(-1, 8).sum(axis=1)})
-
-    return counts.groupBy(F.shiftrightunsigned("gram", 48).alias("tree")).applyInArrow(score, "gram bigint, score double")
-
-
-def _vocabulary(documents: DataFrame) -> DataFrame:
-    """All words with how often the training documents use them; word 0 is the empty one."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_slices(batches, "text", _SLICE):
-            data = lower(data)
-            starts, ends, first = words(data, offsets, SPACED_WORDS)
-            learnt = np.repeat(rows.column("learn").to_numpy(zero_copy_only=False), np.diff(first))
-            hashes = span_hashes(prefix_sums(data), starts, ends)
-            found, at, which = np.unique(hashes, return_index=True, return_inverse=True)
-            counts = np.bincount(which, weights=learnt, minlength=len(found)).astype(np.int64)
-            raw = data.tobytes()
-            texts = [raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+
+    def gather(table: pa.Table) -> pa.Table:
+        parts = [np.cumsum(_unpacked(x.as_py(), np.uint64), dtype=np.uint64) for x in table["keys"]]
+        keys, n, place = _merged(np.concatenate(parts), np.concatenate([_unpacked(x.as_py(), np.int64) for x in table["n"]]))
+        edges = np.cumsum([0, *map(len, parts)])
+        group = table["group"][0].as_py()
+        nodes = []
+        if group < _WORDS:
+            tree = _Tree(keys, n)
+            for k in range(8):
+                _, prefix, zeros, ones, weighted = tree.weigh(k)
+                nodes += zip(((group >> 8 << 8) | prefix).tolist(), zeros.tolist(), ones.tolist(), weighted.tolist())
+        row = {
+            "group": group,
+            "keys": _packed(_steps(keys)),
+            "n": _packed(n),
+            "total": int(n.sum()),
+            "known": int((n > 0).sum()),
+            "slices": table["slice"].to_pylist(),
+            "places": [_packed(_steps(place[a:b])) for a, b in zip(edges, edges[1:])],
+            "nodes": [dict(zip(("node", "zeros", "ones", "below"), x)) for x in nodes],
+        }
+        return pa.Table.from_pylist([row], schema)
+
+    node = pa.struct([("node", pa.int64()), ("zeros", pa.int64()), ("ones", pa.int64()), ("below", pa.float64())])
+    schema = pa.schema(
+        [("group", pa.int64()), ("keys", pa.binary()), ("n", pa.binary()), ("total", pa.int64()), ("known", pa.int64())]
+        + [("slices", pa.list_(pa.int64())), ("places", pa.list_(pa.binary())), ("nodes", pa.list_(node))]
+    )
+    return pieces.groupBy("group").applyInArrow(
+        gather,
+        "group bigint, keys binary, n binary, total bigint, known bigint, slices array<bigint>, places array<binary>, "
+        "nodes array<struct<node: bigint, zeros: bigint, ones: bigint, below: double>>",
+    )
+
+
+def _answers(gathered: DataFrame) -> DataFrame:
+    """For every slice and group, the scores of its grams or the counts of its words, in the order of their keys."""
+    sums = gathered.select(F.inline("nodes")).groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toArrow()
+    nodes = np.zeros((3, 1 << 16))
+    nodes[:, sums["node"].to_numpy()] = [sums[c].to_numpy() for c in ("zeros", "ones", "below")]
+    top = _top(*nodes.reshape(3, 256, 256))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (b.slice(i, 1).to_pylist()[0] for b in batches for i in range(len(b))):
+            values = _unpacked(row["n"], np.int64)
+            if row["group"] < _WORDS:
+                keys = np.cumsum(_unpacked(row["keys"], np.uint64), dtype=np.uint64)
+                values = _Tree(keys, values).scores(top).astype(np.float32)
+            sent = [_packed(values[np.cumsum(_unpacked(p, np.int64))]) for p in row["places"]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(texts, pa.binary()), pa.array(counts)], ["word", "bytes", "n"]
+                [pa.array(row["slices"]), pa.array([row["group"]] * len(sent)), pa.array(sent, pa.binary())], ["slice", "group", "values"]
             )
 
-    found = documents.select("text", "learn").mapInArrow(scan, "word bigint, bytes binary, n bigint")
-    return found.groupBy("word").agg(F.any_value("bytes").alias("bytes"), F.sum("n").alias("n"))
-
-
-def _word_grams(vocabulary: DataFrame, total: bool) -> DataFrame:
-    """Grams of all words: summed counts per gram, or one row per word and gram."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 50_000):
-                batch = whole.slice(at, 50_000)
-                texts = batch.column("bytes").to_pylist()
-                ends = np.cumsum([len(t) for t in texts])
-                starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-                packed, word = grams(np.frombuffer(b"".join(texts), np.uint8), starts, ends)
-                if total:
-                    packed, which = np.unique(packed, return_inverse=True)
-                    n = np.bincount(which, weights=batch.column("n").to_numpy()[word])
-                    yield pa.RecordBatch.from_arrays([pa.array(packed.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
-                else:
-                    owner = batch.column("word").to_numpy()[word]
-                    yield pa.RecordBatch.from_arrays([pa.array(packed.view(np.int64)), pa.array(owner)], ["gram", "word"])
-
-    found = vocabulary.mapInArrow(split, "gram bigint, n bigint" if total else "gram bigint, word bigint")
-    return found.groupBy("gram").agg(F.sum("n").alias("n")) if total else found
+    return gathered.select("group", "keys", "n", "slices", "places").mapInArrow(answer, "slice bigint, group bigint, values binary")
 
 
 def score_documents(documents: DataFrame, learn: Column) -> DataFrame:
@@ -213,95 +342,59 @@ def score_documents(documents: DataFrame, learn: Column) -> DataFrame:
     are ignored.
     """
     docs = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    vocabulary = stored(_vocabulary(docs), "vocabulary")
-    spark = documents.sparkSession
-    empty = spark.createDataFrame([(0, bytearray(), 0)], "word bigint, bytes binary, n bigint")
-
-    kinds = [
-        F.sum(F.when(F.col("learn"), F.length("text") - F.length(F.replace("text", F.lit(chr(c)), F.lit(""))))) for c in _SPACES
-    ]
-    totals = docs.agg(F.count_if("learn"), *kinds).first()
-    separators = np.array([totals[0], *(n or 0 for n in totals[1:])], float)
-    known = vocabulary.where("n > 0").agg(F.sum("n"), F.count("*")).first()
-    ends = int(separators[0])
-    tokens, distinct = (known[0] or 0) + ends, known[1] + (ends > 0)
-    # empty words stand between white space: there is one more word than there are separators
-    blank = int(separators.sum()) - (known[0] or 0)
-    all_words = vocabulary.unionByName(empty.withColumn("n", F.lit(max(blank, 0)).cast("long")))
-
-    counts = stored(_word_grams(all_words, total=True), "grams")
-    scores = _word_grams(all_words, total=False).join(gram_scores(counts), "gram").groupBy("word").agg(F.sum("score").alias("score"))
-    scored = stored(all_words.select("word", "n").join(scores, "word"), "word-scores")
-    often = scored.where((F.col("n") * FREQUENT > max(tokens, 1)) | (F.col("word") == 0)).orderBy("word").toArrow()
-    often = tuple(often[c].to_numpy() for c in ("word", "n", "score"))
-    separator_scores = np.log10((separators + 0.5) / (separators.sum() + 0.5 * len(separators)))
+    slices = stored(_slices(docs), "corpus-slices")
+    gathered = stored(_gathered(_pieces(slices)), "corpus-grams")
+    ends = slices.agg(F.sum("learnt")).first()[0] or 0
+    known = gathered.where(F.col("group") >= _WORDS).agg(F.sum("total"), F.sum("known")).first()
+    tokens, distinct = (known[0] or 0) + ends, (known[1] or 0) + (ends > 0)
     floor = math.log10(tokens + distinct + 1)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, uses, logs = often
-        for rows, data, offsets in text_slices(batches, "text"):
-            data = lower(data)
-            starts, ends_at, first = words(data, offsets, SPACED_WORDS)
-            hashes = span_hashes(prefix_sums(data), starts, ends_at).view(np.int64)
-            text = np.repeat(np.arange(len(rows)), np.diff(first))
-            at = np.minimum(np.searchsorted(names, hashes), len(names) - 1)
-            found = names[at] == hashes
-            add = lambda values: np.bincount(text[found], weights=values[at[found]], minlength=len(rows))
-            total = add(logs) + separator_scores[0]
-            gaps = np.zeros(len(rows))
-            for k, byte in enumerate(_SPACES, 1):
-                sums = np.concatenate([[0], np.cumsum(data == byte)])
-                n = np.diff(sums[offsets])
-                gaps += n
-                total += n * separator_scores[k]
-            total += (gaps + 1 - np.diff(first)) * logs[np.searchsorted(names, 0)]
-            rest = np.flatnonzero(~found)
-            edges = np.searchsorted(rest, first).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("doc_id"),
-                    rows.column("learn"),
-                    pa.array(np.diff(first) + 1),
-                    pa.array(np.diff(offsets)),
-                    pa.array(add((uses > 0).astype(float)).astype(np.int64) + int(ends > 0)),
-                    pa.array(add(np.log10(uses + 1.0)) + math.log10(ends + 1)),
-                    pa.array(total),
-                    pa.ListArray.from_arrays(edges, pa.array(hashes[rest])),
-                ],
-                ["doc_id", "learn", "n_tokens", "n_bytes", "known", "base", "total", "rest"],
-            )
-
-    parts = stored(
-        docs.mapInArrow(
-            scan,
-            "doc_id bigint, learn boolean, n_tokens bigint, n_bytes bigint, known bigint, base double, total double, "
-            "rest array<bigint>",
-        ).withColumn("row", F.monotonically_increasing_id()),
-        "document-parts",
-    )
-    rare = (
-        parts.select("row", F.explode("rest").alias("word"))
-        .join(scored, "word")
-        .groupBy("row")
-        .agg(
-            F.count_if(F.col("n") > 0).alias("more_known"),
-            F.sum(F.log10(F.col("n") + 1)).alias("more_base"),
-            F.sum("score").alias("more"),
-        )
-    )
-    total = F.col("total") + F.coalesce("more", F.lit(0.0))
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("group")
+        kinds = [], []
+        for group, values in zip(answers["group"].to_pylist(), answers["values"]):
+            kinds[group >= _WORDS].append(_unpacked(values.as_py(), np.int64 if group >= _WORDS else np.float32))
+        values = [np.concatenate(x) if x else np.zeros(0) for x in kinds]
+        opened, found = [], ([], [])
+        for chunk in texts["chunks"][0]:
+            rows, offsets, keyed = _opened(chunk.as_py())
+            opened.append((rows.select(["doc_id", "learn"]), np.diff(offsets), keyed[1][1] + 1))
+            for kind, (keys, sizes) in enumerate(keyed):
+                order = np.argsort(keys)
+                keys = keys[order]
+                first = _firsts(keys) if len(keys) else np.zeros(0, np.int64)
+                text = np.repeat(np.arange(len(rows), dtype=np.min_scalar_type(len(rows))), sizes)[order]
+                found[kind].append((keys[first], np.diff(first, append=len(keys)).astype(np.int32), text))
+        distinct = []
+        for kind in (0, 1):
+            keys = np.concatenate([x[0] for x in found[kind]])
+            keys.sort()
+            distinct.append(keys[_firsts(keys)] if len(keys) else keys)
+            del keys
+        out = []
+        for i, (rows, n_bytes, n_tokens) in enumerate(opened):
+
+            def summed(kind: int, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+                keys, repeats, text = found[kind][i]
+                each = of(values[kind][np.searchsorted(distinct[kind], keys)])
+                return np.bincount(text, weights=np.repeat(each, repeats), minlength=len(rows))
+
+            total = summed(0, lambda score: score)
+            n_known = summed(1, lambda n: n > 0).astype(np.int64) + int(ends > 0)
+            base = summed(1, lambda n: np.log10(n + 1.0)) + math.log10(ends + 1) - n_tokens * floor
+            bits = -total * math.log2(10) / np.maximum(n_bytes, 1)
+            columns = [n_tokens, n_known, np.full(len(rows), tokens), n_bytes, base, total, bits]
+            out.append(pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, columns)], names))
+        return pa.Table.from_batches(out)
+
+    names = ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "n_bytes", "base_score", "score", "bits_per_byte"]
     return (
-        parts.drop("rest")
-        .join(rare, "row", "left")
-        .select(
-            "doc_id",
-            "learn",
-            "n_tokens",
-            (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-            F.lit(tokens).cast("long").alias("train_tokens"),
-            "n_bytes",
-            (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * floor).alias("base_score"),
-            total.alias("score"),
-            (-total * math.log2(10) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
+        slices.select("slice", "chunks")
+        .groupBy("slice")
+        .cogroup(_answers(gathered).groupBy("slice"))
+        .applyInArrow(
+            score,
+            "doc_id bigint, learn boolean, n_tokens bigint, n_known bigint, train_tokens bigint, n_bytes bigint, "
+            "base_score double, score double, bits_per_byte double",
         )
     )

@@ -3,7 +3,7 @@
 import itertools
 import re
 from collections import Counter
-from math import log10
+from math import lgamma, log, log10, pi
 
 import numpy as np
 import pytest
@@ -146,6 +146,48 @@ def test_context_tree_scores(docs, none):
     assert context_tree.score_documents(none, learn).count() == 0
 
 
+def _tree_score(text, training):
+    """Log10 probability of a text by context-tree weighting, node by node."""
+    depth, end = context_tree.DEPTH, 255
+    counts = Counter()
+
+    def decisions(text):
+        data = bytes([end] * depth) + re.sub("[A-Z]", lambda m: m[0].lower(), text or "").encode() + bytes([end])
+        for at in range(depth, len(data)):
+            bits = f"{data[at]:08b}"
+            yield from ((data[at - depth : at], bits[:k], bits[k]) for k in range(8))
+
+    for context, prefix, bit in itertools.chain.from_iterable(map(decisions, training)):
+        counts.update((context[depth - d :], prefix, bit) for d in range(depth + 1))
+    nodes = {(c, p) for c, p, _ in counts}
+    own = {n: lgamma(counts[*n, "0"] + 0.5) + lgamma(counts[*n, "1"] + 0.5) - lgamma(counts[*n, "0"] + counts[*n, "1"] + 1) - log(pi) for n in nodes}
+    weighted, below = {}, Counter()
+    for context, prefix in sorted(nodes, key=lambda n: -len(n[0])):
+        node = context, prefix
+        weighted[node] = own[node] if len(context) == depth else np.logaddexp(own[node], below[node]) - log(2)
+        below[context[1:], prefix] += weighted[node] if context else 0
+    total = 0
+    for context, prefix, bit in decisions(text):
+        chance = None
+        for d in range(depth, -1, -1):
+            node = context[depth - d :], prefix
+            if node in nodes:
+                here = (counts[*node, bit] + 0.5) / (counts[*node, "0"] + counts[*node, "1"] + 1)
+                share = 1 / (1 + np.exp(np.clip(below[node] - own[node], -700, 700)))
+                chance = here if chance is None else share * here + (1 - share) * chance
+        total += log10(0.5 if chance is None else chance)
+    return total
+
+
+def test_context_tree_matches_brute_force(spark):
+    # Made-up texts; the last two hold the same words in another order.
+    texts = [TEXT[:400], "Été\n à  la mer", None, "the iron bridge over the stone", "stone the over bridge iron the"]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r.score for r in context_tree.score_documents(rows, F.col("doc_id") < 3).collect()}
+    assert found == {i: pytest.approx(_tree_score(t, texts[:3]), rel=1e-5) for i, t in enumerate(texts)}
+    assert found[3] > found[4] + 1
+
+
 def test_quality_on_held_out_documents(spark, sf01, none):
     documents = spark.read.parquet(f"{sf01}/documents.parquet")
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
