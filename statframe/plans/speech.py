@@ -309,7 +309,7 @@ def speech_classifier_grid(
     parallel_fits: int = 8,
     out_dir: str | None = None,
     stop_words=None,
-    max_iter: int = 20,
+    max_iter: int = 10_000,
 ) -> DataFrame:
     """Fifteen SVM settings for every label, scored on each label's hold-out third.
 
@@ -317,13 +317,14 @@ def speech_classifier_grid(
     fits run a few at a time on the shared cluster. Identical settings (the TF-IDF
     family lists C = 1 twice) are fitted once and reported twice. Writes the score table
     and the overall top 20 below ``out_dir`` and returns the scores with per-label rank.
-    Each fit takes at most ``max_iter`` L-BFGS steps: the grid trades a little
-    convergence for 210 fits that finish in reasonable time.
+    The optimiser's tolerance ends each fit; the steps it took, and whether it ended
+    before ``max_iter``, are written to ``fits`` below ``out_dir``.
     """
-    from statframe.operators.svm import training_partitions
+    from statframe.operators.svm import fit_linear_svm, training_partitions
     from statframe.session import publish, work_path
 
     out = out_dir or work_path(spark, "speech_classifier_grid")
+    steps = []
     stop = ENGLISH_STOP_WORDS if stop_words is None else stop_words
     toks = tokenized(spark, folder, stop).persist()
     split = label_split(toks.select("id", *SPEECH_LABELS), seed, labels).persist()
@@ -343,10 +344,12 @@ def speech_classifier_grid(
         def run(task):
             family, c = task
             tr, te = vecs[family]
-            pred = _fit_and_predict(tr, te, c, feats.n_train, max_iter)
-            acc = pred.agg(
+            model = fit_linear_svm(tr, "y", c, feats.n_train, max_iter=max_iter)
+            taken = model.summary().totalIterations
+            steps.append((label, family, float(c), taken, taken < max_iter))
+            acc = model.transform(te).agg(
                 F.count(F.lit(1)).alias("n"),
-                F.avg((F.col("actual") == F.col("prediction")).cast("double")).alias("a"),
+                F.avg((F.col("y") == F.col("prediction")).cast("double")).alias("a"),
             ).first()
             return int(acc["n"]), (float(acc["a"]) if acc["a"] is not None else None)
 
@@ -366,6 +369,7 @@ def speech_classifier_grid(
         results = [row for rows in pool.map(run_label, labels) for row in rows]
     toks.unpersist()
     split.unpersist()
+    publish(spark.createDataFrame(steps, "label string, family string, c double, steps int, converged boolean"), f"{out}/fits")
     scores = spark.createDataFrame(results, "label string, model string, c double, n_test bigint, accuracy double")
     ranked = scores.withColumn(
         "rank", F.row_number().over(Window.partitionBy("label").orderBy(F.desc("accuracy"), "model")).cast("int")

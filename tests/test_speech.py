@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statframe.plans import speech
+from statframe.session import read_published
 from tests.oracle import assert_same, duck
 
 ORACLE_CASES = [
@@ -151,3 +152,11 @@ def test_classifier_grid_one_label(spark, sf001, tmp_path):
         tf = {r["model"]: r["accuracy"] for r in mine}
         assert tf["tf2"] == tf["tf3"]
         assert all(0 <= r["accuracy"] <= 1 for r in mine)
+
+
+def test_grid_fits_end_by_tolerance(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(speech, "GRID", {"reg": [100.0], "tf": [1.0]})
+    speech.speech_classifier_grid(spark, sf001, labels=["party_num"], out_dir=str(tmp_path))
+    fits = read_published(spark, f"{tmp_path}/fits").collect()
+    assert len(fits) == 2 and all(f.converged for f in fits)
+    assert max(f.steps for f in fits) > 20
