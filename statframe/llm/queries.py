@@ -14,6 +14,7 @@ from statframe.llm import (
     nearest_vectors,
     piece_codec,
     repeated_passages,
+    repeated_windows,
 )
 
 
@@ -92,3 +93,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     model = piece_codec.load_pieces()
     tokens = piece_codec.encode(_table(spark, folder, "documents"), model)
     return piece_codec.decode(tokens, model).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "text")
+
+
+def documents_without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document alone says: 35-word windows found in more than one place are cut."""
+    found = repeated_windows.drop_repeated_windows(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
