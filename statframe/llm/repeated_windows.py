@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.llm.slot_filter import passing, slot_filter
-from statframe.llm.text_buffers import SPACED_WORDS, mix, prefix_sums, span_hashes, text_slices, words
+from statframe.llm.text_buffers import SPACED_WORDS, mix, prefix_sums, running_hash, span_hashes, text_slices, words
 from statframe.session import stored
 
 WINDOW = 35
@@ -23,23 +23,6 @@ _PLACE = np.uint64((1 << 28) - 1)
 _OTHER_BYTES = np.random.default_rng(77).permutation(256).astype(np.uint8)
 
 
-def _sequence_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
-    """Hash of every run of ``width`` words, joined from runs of 1, 2, 4, ... words."""
-    count = len(word_hashes) - width + 1
-    if count <= 0:
-        return word_hashes[:0]
-    power, size, done, out = word_hashes, 1, 0, None
-    while done < width:
-        if width & size:
-            part = power[done : done + count]
-            out = part if out is None else mix(out * np.uint64(0x9E3779B97F4A7C15) + part)
-            done += size
-        if done < width:
-            power = mix(power[:-size] * np.uint64(0xD6E8FEB86659FD93) + power[size:])
-            size *= 2
-    return out
-
-
 def _anchors(grams: np.ndarray, reach: int) -> np.ndarray:
     """Per window, the place of the gram with the least hash among its first ``reach`` ones.
 
@@ -54,20 +37,43 @@ def _anchors(grams: np.ndarray, reach: int) -> np.ndarray:
     return ((np.minimum(least[: len(least) - rest], least[rest:]) if rest else least) & _PLACE).astype(np.int64)
 
 
-def _windows(
-    batches: Iterator[pa.RecordBatch], width: int
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per slice of rows: bytes and words, then places of all windows, their anchors and the grams there."""
-    gram = (width + 1) // 2
-    for rows, data, offsets in text_slices(batches, "text"):
-        starts, ends, first = words(data, offsets, SPACED_WORDS)
-        if len(starts) < width:
-            continue
-        hashes = span_hashes(prefix_sums(data), starts, ends)
-        left = np.repeat(first[1:], np.diff(first)) - np.arange(len(starts))
+class _Slice:
+    """Words of some rows and their windows, in pieces: neighbouring windows with one anchor."""
+
+    def __init__(self, rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, width: int):
+        self.rows, self.data, self.width = rows, data, width
+        self.starts, self.ends, self.first = words(data, offsets, SPACED_WORDS)
+        self.sums = running_hash(span_hashes(prefix_sums(data), self.starts, self.ends))
+        gram = (width + 1) // 2
+        at = np.arange(max(0, len(self.starts) - gram + 1))
+        left = np.repeat(self.first[1:], np.diff(self.first)) - np.arange(len(self.starts))
         places = np.flatnonzero(left >= width)
-        grams = _sequence_hashes(hashes, gram)
-        yield rows, data, (starts, ends, first, hashes), places, _anchors(grams, width - gram + 1)[places], grams
+        anchors = _anchors(span_hashes(self.sums, at, at + gram), width - gram + 1)[places] if len(places) else places
+        new = np.ones(len(places), bool)
+        new[1:] = (anchors[1:] != anchors[:-1]) | (places[1:] != places[:-1] + 1)
+        self.begin = places[new]
+        self.size = np.diff(np.append(np.flatnonzero(new), len(places)))
+        self.gram = span_hashes(self.sums, anchors[new], anchors[new] + gram)
+
+    def keep(self, chosen: np.ndarray) -> None:
+        self.begin, self.size, self.gram = self.begin[chosen], self.size[chosen], self.gram[chosen]
+
+    def hashes(self, begin: np.ndarray, size: np.ndarray | int) -> list[np.ndarray]:
+        """Two independent hashes of the words that ``size`` windows from ``begin`` on cover."""
+        if not hasattr(self, "others"):
+            self.others = running_hash(span_hashes(prefix_sums(_OTHER_BYTES[self.data]), self.starts, self.ends))
+        return [span_hashes(sums, begin, begin + size + self.width - 1).view(np.int64) for sums in (self.sums, self.others)]
+
+    def spots(self, begin: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Document of each window, and its text's checksum with the window's number in the text."""
+        row = np.searchsorted(self.first, begin, "right") - 1
+        spot = (self.rows.column("sum").to_numpy()[row] << 32) | (begin - self.first[row])
+        return self.rows.column("doc_id").take(pa.array(row)), spot
+
+
+def _ids(documents: pa.Array, spots: np.ndarray) -> np.ndarray:
+    owner = documents.fill_null(np.iinfo(np.int64).min).to_numpy().view(np.uint64)
+    return mix(mix(owner) + spots.view(np.uint64)).view(np.int64)
 
 
 def _cells(grams: np.ndarray) -> np.ndarray:
@@ -77,36 +83,46 @@ def _cells(grams: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for *_, anchors, grams in _windows(batches, width):
-        cells, counts = np.unique(_cells(grams[np.unique(anchors)]), return_counts=True)
+    for rows in text_slices(batches, "text"):
+        cells, counts = np.unique(_cells(_Slice(*rows, width).gram), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], ["cell", "n"])
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], width: int, held: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for rows, data, (starts, ends, first, hashes), places, anchors, grams in _windows(batches, width):
-        chosen = np.unique(anchors)
-        often = np.zeros(len(grams), bool)
-        often[chosen] = np.all([passing(held, cells) for cells in _cells(grams[chosen])], axis=0)
-        places = places[often[anchors]]
-        if not len(places):
-            continue
-        others = span_hashes(prefix_sums(_OTHER_BYTES[data]), starts, ends)
-        row = np.searchsorted(first, places, "right") - 1
-        spot = (rows.column("sum").to_numpy()[row] << 32) | (places - first[row])
-        keys = [_sequence_hashes(h, width)[places].view(np.int64) for h in (hashes, others)]
-        yield pa.RecordBatch.from_arrays(
-            [*map(pa.array, keys), rows.column("doc_id").take(pa.array(row)), pa.array(spot)], ["a", "b", "doc_id", "spot"]
-        )
+def _frequent(batches: Iterator[pa.RecordBatch], width: int, held: np.ndarray) -> Iterator[_Slice]:
+    for rows in text_slices(batches, "text"):
+        part = _Slice(*rows, width)
+        part.keep(np.all([passing(held, cells) for cells in _cells(part.gram)], axis=0))
+        if len(part.begin):
+            yield part
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], width: int, held: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for part in _frequent(batches, width, held):
+        documents, spots = part.spots(part.begin)
+        columns = [part.gram.view(np.int64), *part.hashes(part.begin, part.size), _ids(documents, spots), documents, spots, part.size]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "a", "b", "id", "doc_id", "spot", "size"])
+
+
+def _single_windows(
+    batches: Iterator[pa.RecordBatch], width: int, held: np.ndarray, chosen: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for part in _frequent(batches, width, held):
+        part.keep(passing(chosen, _ids(*part.spots(part.begin))))
+        piece = np.repeat(np.arange(len(part.begin)), part.size)
+        begin = part.begin[piece] + np.arange(len(piece)) - (np.cumsum(part.size) - part.size)[piece]
+        columns = [*part.hashes(begin, 1), part.hashes(part.begin, part.size)[0][piece], *part.spots(begin)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "piece", "doc_id", "spot"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in text_slices(batches, "text"):
         starts, ends, first = words(data, offsets, SPACED_WORDS)
-        lists = rows.column("starts")
-        hits = lists.flatten().to_numpy() + np.repeat(first[:-1], lists.value_lengths().fill_null(0).to_numpy())
+        lists = rows.column("found")
+        found = lists.flatten().to_numpy()
+        begin = (found >> 32) + np.repeat(first[:-1], lists.value_lengths().fill_null(0).to_numpy())
         edges = np.zeros(len(starts) + 1, np.int64)
-        np.add.at(edges, hits, 1)
-        np.add.at(edges, np.minimum(hits + width, len(starts)), -1)
+        np.add.at(edges, begin, 1)
+        np.add.at(edges, begin + (found & 0xFFFFFFFF) + width - 1, -1)
         kept = np.cumsum(edges[:-1]) == 0
         raw, texts = data.tobytes(), []
         for at, to in zip(first[:-1], first[1:]):
@@ -129,9 +145,13 @@ def drop_repeated_windows(documents: DataFrame, width: int = WINDOW) -> DataFram
     First a count-min sketch: every window stands in it by one gram of half its length, chosen by
     least hash, so equal windows always count for the same cells. Tasks add up their counts per
     cell, and Spark merges them. A cell can hold other grams too, so counts are never too low, and
-    a window below two has no equal. All others are then grouped by a 128-bit hash of their words,
-    which is exact. The sketch takes 8 MB whatever the input; a full one lets more windows through
-    to the exact step and changes no result.
+    a window below two has no equal. The sketch takes 8 MB whatever the input; a full one lets more
+    windows through to the exact step and changes no result.
+
+    The exact step groups what is left by 128-bit hashes of the words. Neighbouring windows with
+    one gram form a piece. Equal pieces are equal windows throughout, so long copies need one row
+    per piece. Only where pieces differ around the same gram are their windows grouped one by one,
+    taking one piece of each kind.
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words left, joined by a space.
     Null, empty and short texts have no window and lose nothing. Rows that repeat both doc_id and
@@ -141,18 +161,21 @@ def drop_repeated_windows(documents: DataFrame, width: int = WINDOW) -> DataFram
     documents = documents.select(F.col("doc_id").cast("long"), "text", F.crc32(F.coalesce("text", F.lit(""))).alias("sum"))
     counts = documents.select("text").mapInArrow(lambda batches: _sketch(batches, width), "cell bigint, n bigint")
     held = slot_filter(counts.groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1").select("cell"))
-    found = stored(
-        documents.mapInArrow(lambda batches: _candidates(batches, width, held), "a bigint, b bigint, doc_id bigint, spot bigint"),
-        "frequent-windows",
-    )
-    place = {"doc": F.coalesce("doc_id", F.lit(-1)), "spot": F.col("spot")}
-    ends = [f(c).alias(f"{f.__name__}_{name}") for name, c in place.items() for f in (F.min, F.max)]
-    repeated = found.groupBy("a", "b").agg(*ends).where("min_doc != max_doc or min_spot != max_spot")
-    starts = (
-        found.join(repeated.select("a", "b"), ["a", "b"], "left_semi")
+    schema = "gram bigint, a bigint, b bigint, id bigint, doc_id bigint, spot bigint, size bigint"
+    pieces = stored(documents.mapInArrow(lambda batches: _pieces(batches, width, held), schema), "pieces")
+    kinds = stored(pieces.groupBy("gram", "a", "b").agg(F.min("id").alias("id"), F.max("id").alias("last")), "kinds-of-pieces")
+    several = kinds.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    chosen = slot_filter(kinds.join(several, "gram", "left_semi").select("id"))
+    schema = "a bigint, b bigint, piece bigint, doc_id bigint, spot bigint"
+    windows = stored(documents.mapInArrow(lambda batches: _single_windows(batches, width, held, chosen), schema), "single-windows")
+    shared = windows.groupBy("a", "b").agg(F.min("piece").alias("low"), F.max("piece").alias("high")).where("low != high")
+    whole = pieces.join(kinds.where("id != last").select("a", "b"), ["a", "b"], "left_semi").select("doc_id", "spot", "size")
+    single = windows.join(shared.select("a", "b"), ["a", "b"], "left_semi").select("doc_id", "spot", F.lit(1).cast("long").alias("size"))
+    found = (
+        whole.unionByName(single)
         .groupBy("doc_id", F.shiftrightunsigned("spot", 32).alias("sum"))
-        .agg(F.collect_set(F.col("spot").bitwiseAND(F.lit(0xFFFFFFFF))).alias("starts"))
+        .agg(F.collect_set(F.shiftleft("spot", 32).bitwiseOR(F.col("size"))).alias("found"))
     )
-    same = documents["doc_id"].eqNullSafe(starts["doc_id"]) & (documents["sum"] == starts["sum"])
-    marked = documents.join(starts, same, "left").select(documents["doc_id"], "text", "starts")
+    same = documents["doc_id"].eqNullSafe(found["doc_id"]) & (documents["sum"] == found["sum"])
+    marked = documents.join(found, same, "left").select(documents["doc_id"], "text", "found")
     return marked.mapInArrow(lambda batches: _cut(batches, width), "doc_id bigint, n_words bigint, n_removed bigint, kept string")

@@ -70,6 +70,13 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def running_hash(values: np.ndarray) -> np.ndarray:
+    """As ``prefix_sums``, over any 64-bit values, such as the hashes of words."""
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power("up", len(values)), out=out[1:])
+    return out
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Equal for spans of equal bytes, wherever they start."""
     raw = (sums[ends] - sums[starts]) * _power("down", len(sums))[starts]
