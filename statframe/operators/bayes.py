@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statframe.operators.text import join_on_terms
+
 
 def _classes(train_docs: DataFrame, label: str) -> DataFrame:
     """One row per class with its training documents and log prior."""
@@ -39,7 +41,7 @@ def multinomial_nb_scores(
     classes = _classes(train_docs, label)
     labelled = train_counts.join(train_docs.select(doc, F.col(label).alias("class")), doc)
     n_ct = labelled.groupBy("term", "class").agg(F.sum("count").alias("n_ct"))
-    vocab = train_counts.select("term").distinct()
+    vocab = train_counts.groupBy("term").agg(F.count("*").alias("rows"))
     v_size = vocab.agg(F.count(F.lit(1)).alias("v"))
     n_c = n_ct.groupBy("class").agg(F.sum("n_ct").alias("n_c"))
     class_tab = classes.join(n_c, "class", "left").crossJoin(F.broadcast(v_size)).withColumn(
@@ -48,9 +50,9 @@ def multinomial_nb_scores(
     logp = (
         vocab.crossJoin(F.broadcast(class_tab.select("class", "_den")))
         .join(n_ct, ["term", "class"], "left")
-        .select("term", "class", (F.log(F.coalesce(F.col("n_ct"), F.lit(0)) + F.lit(alpha)) - F.col("_den")).alias("logp"))
+        .select("term", "class", "rows", (F.log(F.coalesce(F.col("n_ct"), F.lit(0)) + F.lit(alpha)) - F.col("_den")).alias("logp"))
     )
-    sparse = test_counts.join(logp, "term").groupBy(doc, "class").agg(F.sum(F.col("count") * F.col("logp")).alias("s"))
+    sparse = join_on_terms(test_counts, logp, "rows").groupBy(doc, "class").agg(F.sum(F.col("count") * F.col("logp")).alias("s"))
     return _score_table(test_docs, doc, class_tab, sparse)
 
 
@@ -66,16 +68,16 @@ def bernoulli_nb_scores(
     classes = _classes(train_docs, label)
     labelled = train_presence.join(train_docs.select(doc, F.col(label).alias("class")), doc)
     df_ct = labelled.groupBy("term", "class").agg(F.count(F.lit(1)).alias("df_ct"))
-    vocab = train_presence.select("term").distinct()
+    vocab = train_presence.groupBy("term").agg(F.count("*").alias("rows"))
     p = (
         vocab.crossJoin(F.broadcast(classes.select("class", "n_docs")))
         .join(df_ct, ["term", "class"], "left")
         .withColumn("p", (F.coalesce(F.col("df_ct"), F.lit(0)) + F.lit(alpha)) / (F.col("n_docs") + 2 * F.lit(alpha)))
-        .select("term", "class", F.log1p(-F.col("p")).alias("l0"), (F.log("p") - F.log1p(-F.col("p"))).alias("gain"))
+        .select("term", "class", "rows", F.log1p(-F.col("p")).alias("l0"), (F.log("p") - F.log1p(-F.col("p"))).alias("gain"))
     )
     const = p.groupBy("class").agg(F.sum("l0").alias("const"))
     class_tab = classes.join(const, "class", "left").fillna(0.0, subset=["const"])
-    sparse = test_presence.join(p, "term").groupBy(doc, "class").agg(F.sum("gain").alias("s"))
+    sparse = join_on_terms(test_presence, p, "rows").groupBy(doc, "class").agg(F.sum("gain").alias("s"))
     return _score_table(test_docs, doc, class_tab, sparse)
 
 

@@ -42,6 +42,20 @@ def document_frequency(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def join_on_terms(entries: DataFrame, table: DataFrame, weight: str, keys: Sequence[str] = ("term",), share: int = 1000) -> DataFrame:
+    """Inner join on ``keys`` that no frequent term can hold up.
+
+    ``weight`` says how often each row of ``table`` is looked up. Rows with more than one in
+    ``share`` of all look-ups are broadcast: there are fewer than ``share`` of them. Only the
+    others are dealt out by term, so no term brings a task more than that share.
+    """
+    total = table.agg(F.sum(weight).alias("_all"))
+    marked = table.crossJoin(F.broadcast(total))
+    hot = F.col(weight) * share > F.col("_all")
+    rare = entries.join(marked.where(~hot).drop("_all"), list(keys))
+    return rare.unionByName(entries.join(F.broadcast(marked.where(hot).drop("_all")), list(keys)))
+
+
 def tfidf(counts: DataFrame, doc: str, n_docs, by: Sequence[str] = ()) -> DataFrame:
     """Smoothed TF-IDF, unit length per document.
 
@@ -49,7 +63,7 @@ def tfidf(counts: DataFrame, doc: str, n_docs, by: Sequence[str] = ()) -> DataFr
     terms. ``n_docs`` is a number or a DataFrame of ``(by..., n_docs)``.
     """
     df = document_frequency(counts, by).select(*by, "term", "doc_freq")
-    joined = counts.join(df, [*by, "term"])
+    joined = join_on_terms(counts, df, "doc_freq", [*by, "term"])
     if isinstance(n_docs, DataFrame):
         joined = joined.join(n_docs, list(by)) if by else joined.crossJoin(F.broadcast(n_docs))
         n = F.col("n_docs")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statframe.functions.hashing import hash_uniform
 from statframe.functions.stopwords import ENGLISH_STOP_WORDS
 from statframe.functions.text import clean_text, concat_text
-from statframe.operators import bayes, text
+from statframe.operators import bayes, landmarks, svm, text
 from statframe.operators.split import exact_split, test_share
 from statframe.schemas import COMPLETE_SPEECH_LABELS, SPEECH_LABELS, SPEECH_TEXT_PIECES
 from statframe.session import stored
@@ -218,62 +217,36 @@ def speech_naive_bayes_report(spark: SparkSession, folder: str, seed: int = SEED
 
 # --- support-vector classifiers ------------------------------------------------------------
 
-class LabelFeatures:
-    """Train/test token tables of one label and the vocabulary fitted on its train rows."""
-
-    def __init__(self, spark: SparkSession, toks: DataFrame, split: DataFrame, label: str):
-        from statframe.operators import svm
-
-        self.label = label
-        docs = split.where(F.col("label") == label).select("id", F.col("value").cast("double").alias("y"), "side")
-        self.docs = toks.select("id", "tokens").join(docs, "id")
-        self.train = self.docs.where("side = 'train'")
-        self.test = self.docs.where("side = 'test'")
-        counts = text.term_counts(self.train, "id")
-        freq = text.document_frequency(counts).orderBy("term")
-        stats = freq.agg(F.count(F.lit(1)).alias("v"), F.sum("doc_freq").alias("nnz")).first()
-        # The vocabulary is the model's parameter space; MLlib keeps it on the driver too.
-        rows = freq.select("term", "doc_freq").collect()
-        self.vocab = [r[0] for r in rows]
-        self.n_train = self.train.count()
-        self.idf1 = [text.idf_weights(self.n_train, r[1]) for r in rows]
-        self.gamma = svm.presence_gamma(self.n_train, stats["v"] or 0, stats["nnz"] or 0)
-        self._spark = spark
-
-    def vectors(self, family: str):
-        from statframe.operators import svm
-
-        if family == "reg":
-            f = lambda d: svm.count_vectors(d, self.vocab)
-        elif family == "bool":
-            f = lambda d: svm.count_vectors(d, self.vocab, binary=True)
-        elif family == "tf":
-            f = lambda d: svm.tfidf_vectors(d, self.vocab, self.idf1)
-        else:
-            kind = "sigmoid" if family == "sig" else "poly"
-            presence = text.term_presence(text.term_counts(self.docs, "id"), "id")
-            landmarks = svm.choose_landmarks(self.train, "id")
-            feats = svm.nystrom_features(presence, self.docs.select("id", "y", "side"), "id", landmarks, kind, self.gamma)
-            return feats.where("side = 'train'"), feats.where("side = 'test'")
-        return f(self.train), f(self.test)
-
-
-def _fit_and_predict(train: DataFrame, test: DataFrame, c: float, n_train: int, max_iter: int = 50) -> DataFrame:
-    from statframe.operators import svm
-
-    model = svm.fit_linear_svm(train, "y", c, n_train, max_iter=max_iter)
-    return model.transform(test).select("id", F.col("y").cast("int").alias("actual"), F.col("prediction").cast("int"))
-
-
-def _svm_job(spark, folder, family, c, seed=SEED, stop_words=None):
-    stop = ENGLISH_STOP_WORDS if stop_words is None else stop_words
-    toks = stored(tokenized(spark, folder, stop), "speech-tokens")
-    split = stored(label_split(toks.select("id", *SPEECH_LABELS), seed, [FIRST_LABEL]), "speech-split")
-    feats = LabelFeatures(spark, toks, split, FIRST_LABEL)
-    from statframe.operators.svm import training_partitions
+# Grid of (family, cost) in report order; model names are family plus position 1-3.
+GRID = {
+    "reg": [0.01, 1.0, 100.0],
+    "bool": [100.0, 1.0, 0.01],
+    "tf": [0.001, 1.0, 1.0],
+    "sig": [10.0, 1000.0, 0.001],
+    "poly": [1000.0, 10.0, 0.001],
+}
+
+
+def _classifier_features(spark, folder, families, labels, seed, stop_words) -> tuple[DataFrame, list[tuple[int, str]]]:
+    """Stored features of all labelled speeches for every label and family; see ``landmarks``."""
+    toks = stored(tokenized(spark, folder, stop_words), "speech-tokens")
+    split = stored(label_split(toks.select("id", *SPEECH_LABELS), seed, labels), "speech-sides")
+    own = lambda label, what, missing: F.coalesce(F.max(F.when(F.col("label") == label, what)), F.lit(missing))
+    sides = split.groupBy("id").agg(
+        F.array(*[own(label, F.col("value"), -1) for label in labels]).alias("value"),
+        F.array(*[own(label, F.col("side") == "train", False) for label in labels]).alias("train"),
+    )
+    documents = stored(toks.select("id", "tokens").join(sides, "id"), "speech-documents")
+    counts = stored(text.term_counts(documents, "id"), "speech-terms")
+    features, spaces = landmarks.document_features(documents, counts, families, lambda: [hash_uniform("id", seed), "id"])
+    return stored(svm.by_space(features, documents.count()), "speech-features"), spaces
 
-    train, test = feats.vectors(family)
-    return _fit_and_predict(training_partitions(train, feats.n_train).persist(), test, c, feats.n_train)
+
+def _svm_job(spark, folder, family, cost, seed=SEED, stop_words=None) -> DataFrame:
+    features, _ = _classifier_features(spark, folder, [family], [FIRST_LABEL], seed, stop_words)
+    models = [svm.Model(0, cost)]
+    svm.fit(features.where("train"), models)
+    return svm.predict(features.where("not train"), models).select("id", "actual", "prediction")
 
 
 def linear_svm(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
@@ -282,99 +255,49 @@ def linear_svm(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
 
 
 def sigmoid_svm(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
-    """Sigmoid-kernel SVM (C = 10, Nyström features) on term presence: test predictions."""
+    """Sigmoid-kernel SVM (C = 10) on term presence for the first label: test predictions."""
     return _svm_job(spark, folder, "sig", 10.0, seed)
 
 
 def polynomial_svm(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
-    """Degree-two polynomial-kernel SVM (C = 10, Nyström features) on presence: predictions."""
+    """Degree-two polynomial-kernel SVM (C = 10) on term presence for the first label: test predictions."""
     return _svm_job(spark, folder, "poly", 10.0, seed)
 
 
-# Grid of (family, cost) in report order; model names are family plus position 1-3.
-GRID = {
-    "reg": [0.01, 1.0, 100.0],
-    "bool": [100.0, 1.0, 0.01],
-    "tf": [0.001, 1.0, 1.0],
-    "sig": [10.0, 1000.0, 0.001],
-    "poly": [1000.0, 10.0, 0.001],
-}
-
-
 def speech_classifier_grid(
-    spark: SparkSession,
-    folder: str,
-    seed: int = SEED,
-    labels=SPEECH_LABELS,
-    parallel_fits: int = 8,
-    out_dir: str | None = None,
-    stop_words=None,
-    max_iter: int = 10_000,
+    spark: SparkSession, folder: str, seed: int = SEED, labels=SPEECH_LABELS, out_dir: str | None = None, stop_words=None
 ) -> DataFrame:
     """Fifteen SVM settings for every label, scored on each label's hold-out third.
 
-    Features of every label are built once and kept in memory for that label's fits;
-    fits run a few at a time on the shared cluster. Identical settings (the TF-IDF
-    family lists C = 1 twice) are fitted once and reported twice. Writes the score table
-    and the overall top 20 below ``out_dir`` and returns the scores with per-label rank.
-    The optimiser's tolerance ends each fit; the steps it took, and whether it ended
-    before ``max_iter``, are written to ``fits`` below ``out_dir``.
+    All settings of all labels are fitted together: every pass over the features moves each
+    fit one step on. Writes the features, the score table and the overall top 20 below
+    ``out_dir``, and returns the scores with their rank per label. ``fits`` tells for each
+    setting how many passes it took, whether it converged, and which share of the kernel its
+    features miss. A label without test speeches has a null accuracy.
     """
-    from statframe.operators.svm import fit_linear_svm, training_partitions
     from statframe.session import publish, work_path
 
     out = out_dir or work_path(spark, "speech_classifier_grid")
-    steps = []
-    stop = ENGLISH_STOP_WORDS if stop_words is None else stop_words
-    toks = tokenized(spark, folder, stop).persist()
-    split = label_split(toks.select("id", *SPEECH_LABELS), seed, labels).persist()
-
-    def run_label(label: str) -> list[tuple]:
-        feats = LabelFeatures(spark, toks, split, label)
-        vecs = {}
-        for family in GRID:
-            tr, te = feats.vectors(family)
-            tr = training_partitions(tr, feats.n_train)
-            vecs[family] = (tr.persist(), te.persist())
-            if family in ("reg", "bool", "tf"):
-                publish(tr.select("id", "y", F.lit(family).alias("family")), f"{out}/features/{label}/{family}")
-        # Identical settings (same family and cost) are fitted once.
-        unique = sorted({(family, c) for family, costs in GRID.items() for c in costs}, key=str)
-
-        def run(task):
-            family, c = task
-            tr, te = vecs[family]
-            model = fit_linear_svm(tr, "y", c, feats.n_train, max_iter=max_iter)
-            taken = model.summary().totalIterations
-            steps.append((label, family, float(c), taken, taken < max_iter))
-            acc = model.transform(te).agg(
-                F.count(F.lit(1)).alias("n"),
-                F.avg((F.col("y") == F.col("prediction")).cast("double")).alias("a"),
-            ).first()
-            return int(acc["n"]), (float(acc["a"]) if acc["a"] is not None else None)
-
-        with ThreadPoolExecutor(max_workers=max(1, parallel_fits // 2)) as pool:
-            fitted = dict(zip(unique, pool.map(run, unique)))
-        for tr, te in vecs.values():
-            tr.unpersist()
-            te.unpersist()
-        return [
-            (label, f"{family}{pos}", float(c), *fitted[(family, c)])
-            for family, costs in GRID.items()
-            for pos, c in enumerate(costs, start=1)
-        ]
-
-    # Labels are fitted side by side; each label runs a few fits at a time.
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        results = [row for rows in pool.map(run_label, labels) for row in rows]
-    toks.unpersist()
-    split.unpersist()
-    publish(spark.createDataFrame(steps, "label string, family string, c double, steps int, converged boolean"), f"{out}/fits")
-    scores = spark.createDataFrame(results, "label string, model string, c double, n_test bigint, accuracy double")
-    ranked = scores.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("label").orderBy(F.desc("accuracy"), "model")).cast("int")
+    features, spaces = _classifier_features(spark, folder, list(GRID), labels, seed, stop_words)
+    publish(features, f"{out}/features")
+    settings = [(space, cost, f"{family}{place}") for space, (_, family) in enumerate(spaces) for place, cost in enumerate(GRID[family], 1)]
+    models = [svm.Model(space, cost) for space, cost, _ in settings]
+    svm.fit(features.where("train"), models)
+    given = [
+        (number, labels[spaces[space][0]], name, cost, space, model.passes, model.converged)
+        for number, ((space, cost, name), model) in enumerate(zip(settings, models))
+    ]
+    given = spark.createDataFrame(given, "model int, label string, name string, c double, space int, passes int, converged boolean")
+    missed = features.where("train").groupBy("space").agg((F.sum("missed") / F.sum("kernel")).alias("missed"))
+    publish(given.join(missed, "space", "left").select("label", F.col("name").alias("model"), "c", "passes", "converged", "missed"), f"{out}/fits")
+    right = svm.predict(features.where("not train"), models).groupBy("model").agg(
+        F.count("*").alias("n_test"), F.avg((F.col("actual") == F.col("prediction")).cast("double")).alias("accuracy")
+    )
+    scores = given.join(right, "model", "left").select(
+        "label", F.col("name").alias("model"), "c", F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"), "accuracy"
     )
-    ranked = spark.read.parquet(publish(ranked, f"{out}/scores"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("accuracy"), "model"))
+    ranked = spark.read.parquet(publish(scores.withColumn("rank", place.cast("int")), f"{out}/scores"))
     publish(ranked.orderBy(F.desc("accuracy"), "label", "model").limit(20), f"{out}/top20")
     return ranked
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from statframe.operators import svm
 from statframe.plans import speech
 from statframe.session import read_published
 from tests.oracle import assert_same, duck
@@ -149,14 +150,78 @@ def test_classifier_grid_one_label(spark, sf001, tmp_path):
         mine = [r for r in rows if r["label"] == label]
         assert sorted(r["rank"] for r in mine) == list(range(1, 16))
         assert {r["model"] for r in mine} == {f"{f}{i}" for f in speech.GRID for i in (1, 2, 3)}
+        assert len({r["n_test"] for r in mine}) == 1
         tf = {r["model"]: r["accuracy"] for r in mine}
         assert tf["tf2"] == tf["tf3"]
         assert all(0 <= r["accuracy"] <= 1 for r in mine)
 
 
-def test_grid_fits_end_by_tolerance(spark, sf001, tmp_path, monkeypatch):
-    monkeypatch.setattr(speech, "GRID", {"reg": [100.0], "tf": [1.0]})
-    speech.speech_classifier_grid(spark, sf001, labels=["party_num"], out_dir=str(tmp_path))
-    fits = read_published(spark, f"{tmp_path}/fits").collect()
-    assert len(fits) == 2 and all(f.converged for f in fits)
-    assert max(f.steps for f in fits) > 20
+def test_grid_reports_fits_and_labels_without_speeches(spark, sf001, tmp_path):
+    # Made-up gap: no speech has the second label.
+    speeches = spark.read.parquet(f"{sf001}/speeches.parquet").withColumn("cpi", F.lit(None).cast("int"))
+    speeches.write.parquet(f"{tmp_path}/speeches.parquet")
+    rows = speech.speech_classifier_grid(spark, str(tmp_path), labels=["party_num", "cpi"], out_dir=f"{tmp_path}/out").collect()
+    assert Counter(r.label for r in rows) == {"party_num": 15, "cpi": 15}
+    assert all(r.n_test == 0 and r.accuracy is None for r in rows if r.label == "cpi")
+    fits = [f for f in read_published(spark, f"{tmp_path}/out/fits").collect() if f.label == "party_num"]
+    assert len(fits) == 15 and all(f.converged for f in fits)
+    # every training speech is a landmark here, so the features of true kernels miss nothing
+    assert max(f.missed for f in fits if not f.model.startswith("sig")) < 1e-5
+
+
+def _speeches(spark, folder, texts, label):
+    """A table of made-up speeches for a test, with one label."""
+    full = spark.read.parquet(folder).schema
+    rows = spark.createDataFrame(
+        [(i, t, label(t)) for i, t in enumerate(texts)], "id bigint, text_01 string, party_num int"
+    )
+    return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in full])
+
+
+def _accuracy(rows):
+    rows = rows.collect()
+    return sum(r.actual == r.prediction for r in rows) / len(rows)
+
+
+def test_one_term_separates(spark, sf001, tmp_path):
+    draw = np.random.default_rng(4)
+    texts = [" ".join([*draw.choice(["tax", "road", "farm", "sea", "vote"], 20), *["peace"] * (i % 2)]) for i in range(700)]
+    table = _speeches(spark, f"{sf001}/speeches.parquet", texts, lambda t: int("peace" in t))
+    table.write.parquet(f"{tmp_path}/speeches.parquet")
+    assert _accuracy(speech.linear_svm(spark, str(tmp_path))) == 1.0
+
+
+def test_polynomial_kernel_separates_products(spark, sf001, tmp_path):
+    draw = np.random.default_rng(5)
+    texts = [f"{'north' if a else 'south'} {'river' if b else 'mountain'} {c}" for a, b, c in
+             zip(draw.integers(0, 2, 300), draw.integers(0, 2, 300), draw.choice(["tax", "road", "farm"], 300))]
+    table = _speeches(spark, f"{sf001}/speeches.parquet", texts, lambda t: int(("north" in t) == ("river" in t)))
+    table.write.parquet(f"{tmp_path}/speeches.parquet")
+    assert _accuracy(speech.polynomial_svm(spark, str(tmp_path))) == 1.0
+    assert _accuracy(speech.linear_svm(spark, str(tmp_path))) < 0.8
+
+
+def test_fits_match_plain_minimum(spark):
+    """Two costs fitted together over several tasks, against plain gradient steps on one array."""
+    draw = np.random.default_rng(6)
+    x = draw.normal(size=(500, 3))
+    y = (x[:, 0] - x[:, 1] + draw.normal(size=500) > 0).astype(int)
+    rows = spark.createDataFrame([(0, i, int(v), [float(a) for a in f]) for i, (v, f) in enumerate(zip(y, x))],
+                                 "space int, id long, value int, features array<float>").repartition(5)
+    models = [svm.Model(0, 0.01), svm.Model(0, 10.0)]
+    svm.fit(rows, models)
+    signed = np.column_stack([x, np.ones(500)]) * (2 * y[:, None] - 1)
+    for model in models:
+        w = np.zeros(4)
+        for _ in range(20_000):
+            w -= (w - 2 * model.cost * signed.T @ np.maximum(1 - signed @ w, 0)) / (1 + 4 * model.cost * 700)
+        assert model.converged and np.allclose(w, model.weights, atol=1e-3)
+
+
+def test_frequent_terms_join(spark):
+    from statframe.operators import text
+
+    entries = spark.createDataFrame([(i, t) for i in range(50) for t in ("the", f"w{i}")], "id int, term string")
+    table = entries.groupBy("term").agg(F.count("*").alias("n"))
+    got = text.join_on_terms(entries, table, "n", share=10)
+    assert sorted(got.collect()) == sorted(entries.join(table, "term").collect())
