@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
+from statframe.operators.text import join_on_terms
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -20,105 +22,92 @@ def _type_name(dtype) -> str:
     return dtype.simpleString()
 
 
-def _quantiles(c: Column, approx: bool, accuracy: int) -> Column:
-    probs = F.array(*[F.lit(p) for p in QUARTILES])
+def quantiles(rows: DataFrame, probs: Sequence[float], approx: bool = False, accuracy: int = 10000) -> DataFrame:
+    """Quantiles of ``v`` per ``key``, neither of them null, with the count, range and mean.
+
+    Exact ones interpolate linearly at position p·(n−1). A Greenwald–Khanna sketch first brackets
+    each quantile between two values, then a second pass counts what lies below the bracket and
+    ranks the values within it: some thousandth of a key's values, or all of ``accuracy`` at most.
+    With ``approx`` the sketch's own values are returned, at most n/accuracy ranks away.
+
+    Returns ``key``, ``n``, ``lo``, ``hi``, ``mean`` and ``q``, one value per probability.
+    """
+    reach = [] if approx else [4 / accuracy, -4 / accuracy]
+    asked = [min(1.0, max(0.0, p + by)) for by in reach or [0.0] for p in probs]
+    found = rows.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"), F.avg("v").alias("mean"),
+        F.percentile_approx("v", asked, accuracy).alias("q"),
+    )
     if approx:
-        return F.percentile_approx(c, probs, accuracy)
-    return F.percentile(c, probs)
+        return found
+    few = F.col("n") <= accuracy
+    brackets = found.select("key", "n", *[
+        F.struct(F.when(few, F.col("lo")).otherwise(F.col("q")[k + len(probs)]).alias("low"), F.when(few, F.col("hi")).otherwise(F.col("q")[k]).alias("high")).alias(f"b{k}")
+        for k in range(len(probs))
+    ])
+    # a null stands for all values below the bracket
+    near = [F.struct(F.lit(k).alias("k"), F.when(F.col("v") >= F.col(f"b{k}.low"), F.col("v")).alias("v"), (F.col("v") <= F.col(f"b{k}.high")).alias("in")) for k in range(len(probs))]
+    counts = (
+        join_on_terms(rows, brackets, "n", ["key"])
+        .select("key", "n", F.inline(F.array(*near)))
+        .where("in")
+        .groupBy("key", "n", "k", "v")
+        .agg(F.count("*").alias("c"))
+    )
+    upto = F.sum("c").over(Window.partitionBy("key", "k").orderBy(F.asc_nulls_first("v")))
+    place = F.get(F.array(*[F.lit(float(p)) for p in probs]), F.col("k")) * (F.col("n") - 1)
+    ranked = counts.select("key", "k", "v", upto.alias("upto"), place.alias("place"))
+    least = lambda above: F.min(F.when(F.col("upto") > F.floor("place") + above, F.col("v")))
+    values = ranked.groupBy("key", "k", "place").agg(least(0).alias("a"), least(1).alias("b"))
+    part = F.col("place") - F.floor("place")
+    exact = F.when(part > 0, F.col("a") + part * (F.col("b") - F.col("a"))).otherwise(F.col("a"))
+    exact = values.groupBy("key").agg(F.array(*[F.max(F.when(F.col("k") == k, exact)) for k in range(len(probs))]).alias("q"))
+    return found.drop("q").join(exact, "key")
 
 
-def table_summary(
-    df: DataFrame,
-    columns: Sequence[str],
-    approx: bool = False,
-    accuracy: int = 10000,
-) -> DataFrame:
-    """Per column: type, non-null count, min, quartiles, mean and max, in one aggregate.
+def _by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Non-null values ``v`` of several columns, with the column's place as ``key``."""
+    cells = [F.struct(F.lit(i).alias("key"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)]
+    return df.select(F.inline(F.array(*cells))).where(F.col("v").isNotNull())
 
-    Exact quartiles interpolate linearly at position p·(n−1); they keep a count per
-    distinct value of the column while aggregating. ``approx=True`` uses the
-    Greenwald–Khanna sketch instead (rank error at most n/accuracy, values that occur in
-    the column), whose memory does not grow with the data.
-    """
-    aggs = []
-    for i, name in enumerate(columns):
-        v = F.col(name).cast("double")
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-            F.avg(v).alias(f"mu{i}"),
-            _quantiles(v, approx, accuracy).alias(f"q{i}"),
-        ]
-    row = df.agg(*aggs)
-    entries = []
-    for i, name in enumerate(columns):
-        entries.append(
-            F.struct(
-                F.lit(name).alias("column"),
-                F.lit(_type_name(df.schema[name].dataType)).alias("data_type"),
-                F.col(f"n{i}").alias("n"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"q{i}")[0].alias("q1"),
-                F.col(f"q{i}")[1].alias("median"),
-                F.col(f"mu{i}").alias("mean"),
-                F.col(f"q{i}")[2].alias("q3"),
-                F.col(f"hi{i}").alias("max"),
-            )
-        )
-    return row.select(F.inline(F.array(*entries)))
+
+def table_summary(df: DataFrame, columns: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
+    """Per column: type, non-null count, min, quartiles, mean and max; see ``quantiles``."""
+    names = [(i, c, _type_name(df.schema[c].dataType)) for i, c in enumerate(columns)]
+    names = df.sparkSession.createDataFrame(names, "key int, column string, data_type string")
+    found = quantiles(_by_column(df, columns), QUARTILES, approx, accuracy)
+    return names.join(found, "key", "left").select(
+        "column", "data_type", F.coalesce("n", F.lit(0)).alias("n"), F.col("lo").alias("min"), F.col("q")[0].alias("q1"),
+        F.col("q")[1].alias("median"), "mean", F.col("q")[2].alias("q3"), F.col("hi").alias("max"),
+    )
 
 
 def box_stats(
-    df: DataFrame,
-    value: str,
-    group: str,
-    total_label: str = "*",
-    approx: bool = False,
-    accuracy: int = 10000,
+    df: DataFrame, value: str, group: str, total_label: str = "*", approx: bool = False, accuracy: int = 10000
 ) -> DataFrame:
     """Box-plot figures per group and over all rows.
 
-    Quartiles come from one grouped aggregate (plus one global aggregate for the
-    ``total_label`` row). The fences are joined back to the rows by group and a second
-    aggregate finds the whiskers (the most extreme values inside the fences) and counts
-    the outliers. Both passes are hash aggregates with map-side combining.
+    After the quartiles, one more pass finds the most extreme values inside the fences and
+    counts the outliers. The row over all groups is computed from the rows themselves, and
+    large groups are met by a broadcast, so no group's rows have to come together.
     """
-    v = F.col(value).cast("double")
-    rows = df.select(F.col(group).cast("string").alias("grp"), v.alias("v")).where(
-        F.col("v").isNotNull()
-    )
-    both = rows.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("grp"), F.lit(False).alias("is_total"), F.col("v")),
-                F.struct(F.lit(None).cast("string").alias("grp"), F.lit(True).alias("is_total"), F.col("v")),
-            )
-        )
-    )
-    quart = both.groupBy("grp", "is_total").agg(
-        F.count(F.lit(1)).alias("n"), _quantiles(F.col("v"), approx, accuracy).alias("q")
-    ).select(
-        F.col("grp").alias("_g"), F.col("is_total").alias("_t"), "n",
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
-    ).withColumn("_iqr", F.col("q3") - F.col("q1")).withColumn(
-        "_lo", F.col("q1") - 1.5 * F.col("_iqr")
-    ).withColumn("_hi", F.col("q3") + 1.5 * F.col("_iqr"))
-    inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
-    on = F.col("grp").eqNullSafe(F.col("_g")) & (F.col("is_total") == F.col("_t"))
-    whiskers = (
-        both.join(quart, on=on)
-        .groupBy(F.col("_g").alias("grp"), F.col("_t").alias("is_total"), "n", "q1", "median", "q3")
-        .agg(
+    rows = df.select(F.col(group).cast("string").alias("grp"), F.col(value).cast("double").alias("v")).where("v IS NOT NULL")
+    named = F.coalesce(F.concat(F.lit("="), "grp"), F.lit(""))
+    whiskers = []
+    for key, total in ((named, False), (F.lit("*"), True)):
+        keyed = rows.select(key.alias("key"), "v")
+        found = quantiles(keyed, QUARTILES, approx, accuracy)
+        figures = found.select("key", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+        fence = 1.5 * (F.col("q3") - F.col("q1"))
+        inside = F.col("v").between(F.col("q1") - fence, F.col("q3") + fence)
+        seen = join_on_terms(keyed, figures, "n", ["key"]).groupBy("key", "n", "q1", "median", "q3").agg(
             F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
             F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
             F.count_if(~inside).alias("outliers"),
         )
-    )
-    return whiskers.select(
-        F.when(F.col("is_total"), F.lit(total_label)).otherwise(F.col("grp")).alias("grp"),
-        "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers",
-    )
+        label = F.lit(total_label) if total else F.when(F.col("key") != "", F.substr("key", F.lit(2)))
+        whiskers.append(seen.select(label.alias("grp"), *seen.columns[1:]))
+    return whiskers[0].unionByName(whiskers[1])
 
 
 _PAIR_COLUMNS = ["i", "j", "n", "mx", "my", "sxx", "syy", "sxy", "x_low", "x_high", "y_low", "y_high"]
@@ -259,22 +248,10 @@ def freedman_diaconis_histogram(df: DataFrame, columns: Sequence[str], axis_name
     Bin b covers ``[min + b·width, min + (b+1)·width)`` and the maximum goes in the last
     bin. Empty bins are listed with count 0, so the counts of an axis sum to its n.
     """
-    long = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias(axis_name), F.col(c).cast("double").alias("v"))
-                    for c in columns
-                ]
-            )
-        )
-    ).where(F.col("v").isNotNull())
-    spec = long.groupBy(axis_name).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
-    )
+    named = F.get(F.array(*[F.lit(c) for c in columns]), F.col("key")).alias(axis_name)
+    values = _by_column(df, columns)
+    long = values.select(named, "v")
+    spec = quantiles(values, [0.25, 0.75]).select(named, "n", "lo", "hi", "q")
     width = 2 * (F.col("q")[1] - F.col("q")[0]) * F.pow(F.col("n").cast("double"), -1.0 / 3)
     spec = spec.withColumn("width", width).withColumn(
         "bins",

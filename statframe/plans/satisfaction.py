@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.operators import regression
+from statframe.operators import regression, regression_tree
 from statframe.operators.evaluate import rmse
+from statframe.operators.regression_tree import RegressionTree
 from statframe.operators.split import exact_split
 from statframe.plans.survey import SURVEY, carrier_scorecard, encode_survey
+from statframe.session import publish, stored, work_path
 from statframe.sources.tables import read_table
 
 PREDICTORS = [
@@ -20,6 +22,9 @@ PREDICTORS = [
 TARGET = "satisfaction"
 SEED = 1234
 
+PENALTY = 0.01
+"""A branch of the tree must lower the squared error by this share of the root's per leaf."""
+
 
 def model_table(survey: DataFrame) -> DataFrame:
     """Encoded survey with every missing predictor or satisfaction set to 0."""
@@ -78,33 +83,62 @@ def split_rows(rows: DataFrame, seed: int = SEED) -> DataFrame:
     return exact_split(rows, "row_id", seed).drop("u")
 
 
-def fit_tree(train: DataFrame, min_rows: int = 7, max_depth: int = 8, max_bins: int = 64):
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import DecisionTreeRegressor
-
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < parallelism:
-        train = train.repartition(parallelism)
-    assembler = VectorAssembler(inputCols=PREDICTORS, outputCol="_features")
-    tree = DecisionTreeRegressor(
-        featuresCol="_features", labelCol=TARGET, predictionCol="prediction",
-        minInstancesPerNode=min_rows, maxDepth=max_depth, maxBins=max_bins, seed=SEED,
-    )
-    return Pipeline(stages=[assembler, tree]).fit(train)
+def fit_tree(train: DataFrame, min_rows: int = 7, penalty: float = PENALTY) -> RegressionTree:
+    """Tree with leaves of at least ``min_rows`` rows, pruned as far as ``penalty`` allows."""
+    steps = regression_tree.grow(train, PREDICTORS, TARGET, min_rows).pruned()
+    return [tree for rise, tree in steps if rise <= penalty][-1]
 
 
 def _with_error(pred: DataFrame) -> DataFrame:
     return pred.select("row_id", TARGET, "prediction", F.abs(F.col(TARGET) - F.col("prediction")).alias("abs_error"))
 
 
+def _stored_split(spark, folder, carrier, seed) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows, written once because every level of a tree reads them."""
+    split = stored(split_rows(_rows(spark, folder, carrier), seed), "satisfaction-rows")
+    return split.where("side = 'train'"), split.where("side = 'test'")
+
+
 def satisfaction_tree(spark: SparkSession, folder: str, carrier: str | None = None, seed: int = SEED) -> DataFrame:
     """Regression tree (leaves of ≥ 7 rows) fitted on the training two thirds; test predictions."""
-    split = split_rows(_rows(spark, folder, carrier), seed)
-    train = split.where("side = 'train'").persist()
-    model = fit_tree(train)
-    out = _with_error(model.transform(split.where("side = 'test'")))
-    return out
+    train, test = _stored_split(spark, folder, carrier, seed)
+    return _with_error(test.withColumn("prediction", fit_tree(train).prediction()))
+
+
+def satisfaction_tree_importance(spark: SparkSession, folder: str, carrier: str | None = None, seed: int = SEED) -> DataFrame:
+    """Which survey answers drive the satisfaction tree: squared error removed by each predictor's cuts."""
+    train, _ = _stored_split(spark, folder, carrier, seed)
+    found = fit_tree(train).importance()
+    total = sum(gain for _, _, gain in found)
+    rows = [(p, n, gain, gain / total if total else 0.0, 1 + sum(g > gain for _, _, g in found)) for p, n, gain in found]
+    return spark.createDataFrame(rows, "predictor string, n_splits bigint, gain double, importance double, rank int")
+
+
+def satisfaction_tree_pruning(
+    spark: SparkSession, folder: str, carrier: str | None = None, seed: int = SEED, out_dir: str | None = None
+) -> DataFrame:
+    """Training and test error of the satisfaction tree at every size that pruning leads to.
+
+    Both are shares of the root's error. Test rows are summed up once per leaf of the full tree;
+    that gives the error of every subtree. Writes the chosen subtree's test predictions
+    below ``out_dir``.
+    """
+    out = out_dir or work_path(spark, "satisfaction_tree_pruning")
+    train, test = _stored_split(spark, folder, carrier, seed)
+    full = regression_tree.grow(train, PREDICTORS, TARGET)
+    steps = full.pruned()
+    y = F.col(TARGET) - F.lit(full.centre)
+    sums = test.groupBy(full.leaf().alias("leaf")).agg(F.count("*").alias("n"), F.sum(y).alias("s"), F.sum(y * y).alias("q")).collect()
+    rows = []
+    for step, (penalty, tree) in enumerate(steps):
+        means = full.means_in(tree)
+        test_error = sum(r.q - 2 * means[r.leaf] * r.s + r.n * means[r.leaf] ** 2 for r in sums)
+        rows.append((step, len(tree.leaves()), penalty, 1 - sum(n.gain for n in tree.nodes) / full.error if full.error else None, test_error))
+    root = rows[-1][-1]
+    chosen = max(r[0] for r in rows if r[2] <= PENALTY)
+    publish(_with_error(test.withColumn("prediction", steps[chosen][1].prediction())), f"{out}/predictions")
+    rows = [(*r[:4], r[4] / root if root else None, r[0] == chosen) for r in rows]
+    return spark.createDataFrame(rows, "step int, n_leaves bigint, penalty double, train_error double, test_error double, chosen boolean")
 
 
 def satisfaction_kernel_regression(spark: SparkSession, folder: str, carrier: str | None = None,
@@ -126,7 +160,6 @@ def satisfaction_model_comparison(spark: SparkSession, folder: str, carrier: str
     completion rate among the three busiest.
     """
     from statframe.operators.kernel_regression import KernelSVR
-    from statframe.session import publish, work_path
 
     out = out_dir or work_path(spark, "satisfaction_model_comparison")
     carrier = carrier if carrier is not None else default_carrier(spark, folder)
@@ -142,7 +175,7 @@ def satisfaction_model_comparison(spark: SparkSession, folder: str, carrier: str
         est["(Intercept)"], {p: (est.get(p) or 0.0) for p in PREDICTORS}
     )
     preds = (
-        tree.transform(test).select("row_id", TARGET, F.lit("tree").alias("model"), "prediction")
+        test.select("row_id", TARGET, F.lit("tree").alias("model"), tree.prediction().alias("prediction"))
         .unionByName(test.select("row_id", TARGET, F.lit("kernel").alias("model"), kernel.prediction().alias("prediction")))
         .unionByName(test.select("row_id", TARGET, F.lit("linear").alias("model"), linear.alias("prediction")))
         .withColumn("abs_error", F.abs(F.col(TARGET) - F.col("prediction")))
