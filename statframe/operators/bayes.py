@@ -7,10 +7,11 @@ class. The per-class tables have one row per vocabulary term and class.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statframe.operators.text import join_on_terms
+from statframe.session import stored
 
 
 def _classes(train_docs: DataFrame, label: str) -> DataFrame:
@@ -52,7 +53,7 @@ def multinomial_nb_scores(
         .join(n_ct, ["term", "class"], "left")
         .select("term", "class", "rows", (F.log(F.coalesce(F.col("n_ct"), F.lit(0)) + F.lit(alpha)) - F.col("_den")).alias("logp"))
     )
-    sparse = join_on_terms(test_counts, logp, "rows").groupBy(doc, "class").agg(F.sum(F.col("count") * F.col("logp")).alias("s"))
+    sparse = join_on_terms(test_counts, stored(logp, "term-weights"), "rows").groupBy(doc, "class").agg(F.sum(F.col("count") * F.col("logp")).alias("s"))
     return _score_table(test_docs, doc, class_tab, sparse)
 
 
@@ -75,6 +76,7 @@ def bernoulli_nb_scores(
         .withColumn("p", (F.coalesce(F.col("df_ct"), F.lit(0)) + F.lit(alpha)) / (F.col("n_docs") + 2 * F.lit(alpha)))
         .select("term", "class", "rows", F.log1p(-F.col("p")).alias("l0"), (F.log("p") - F.log1p(-F.col("p"))).alias("gain"))
     )
+    p = stored(p, "term-weights")
     const = p.groupBy("class").agg(F.sum("l0").alias("const"))
     class_tab = classes.join(const, "class", "left").fillna(0.0, subset=["const"])
     sparse = join_on_terms(test_presence, p, "rows").groupBy(doc, "class").agg(F.sum("gain").alias("s"))
@@ -97,3 +99,69 @@ def class_probabilities(scores: DataFrame, doc: str, places: int | None = 2) ->
     if places is not None:
         prob = F.bround(prob, places)
     return shifted.select(doc, "class", prob.alias("probability"))
+
+
+def backtest(docs: DataFrame, counts: DataFrame, outcomes: int, alpha: float = 1.0) -> DataFrame:
+    """Test multinomial models on every period, each learned from all periods before it.
+
+    ``docs`` has ``id``, ``period`` and ``value``, an array with the 0, 1 or null of each of the
+    ``outcomes``; ``counts`` has ``id``, ``term`` and ``count``. One pass adds up each term per period,
+    and running sums over the periods are the models of all of them, for all outcomes at once.
+
+    Returns one row per outcome and period with training and test documents: ``outcome`` (its
+    place), ``period``, ``n_train``, ``n_test``, ``correct`` and ``usual``, how many test documents
+    have the class that is more frequent in training. Scores less than 1e-9 apart, and equal
+    classes, count as class 0. Later periods never change a row.
+    """
+    each = range(outcomes)
+    has = lambda k, c: F.col("value")[k] == c
+    array = lambda parts: F.array(*[F.coalesce(p, F.lit(0)) for p in parts])
+    classes = [(k, c) for k in each for c in (0, 1)]
+    before = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = lambda column, window: array([F.sum(F.col(column)[i]).over(window) for i in range(2 * outcomes)])
+
+    used = (
+        counts.join(docs, "id")
+        .groupBy("term", "period")
+        .agg(F.count("*").alias("rows"), array([F.sum(F.when(has(k, c), F.col("count"))) for k, c in classes]).alias("used"))
+    )
+    # a term has one row per period, and a table of periods has few rows
+    terms = used.select("term", "period", "rows", "used", earlier("used", before.partitionBy("term")).alias("seen"))
+    terms = stored(terms, "terms-by-period")
+    known = lambda k, column="seen": F.col(column)[2 * k] + F.col(column)[2 * k + 1] > 0
+    new = lambda k: F.count_if(known(k, "used") & ~known(k))
+    words = terms.groupBy("period").agg(
+        array([F.sum(F.col("used")[i]) for i in range(2 * outcomes)]).alias("words"), array([new(k) for k in each for _ in (0, 1)]).alias("new")
+    )
+    texts = docs.groupBy("period").agg(array([F.count_if(has(k, c)) for k, c in classes]).alias("texts"))
+    none = F.array(*[F.lit(0).cast("long")] * (2 * outcomes))
+    periods = texts.join(words, "period", "left").select("period", "texts", *[F.coalesce(c, none).alias(c) for c in ("words", "new")])
+    periods = periods.select("period", *[earlier(c, before).alias(c) for c in ("texts", "words", "new")])
+
+    weight = lambda k, c: F.sum(F.when(known(k), F.col("count") * F.log(F.col("seen")[2 * k + c] + alpha)))
+    tokens = lambda k: F.sum(F.when(known(k), F.col("count")))
+    entries = counts.join(docs.select("id", "period"), "id")
+    sums = join_on_terms(entries, terms.select("term", "period", "rows", "seen"), "rows", ["term", "period"]).groupBy("id").agg(
+        array([weight(k, c) for k, c in classes]).alias("weights"), array([tokens(k) for k in each]).alias("tokens")
+    )
+    rows = docs.join(F.broadcast(periods), "period").join(sums, "id", "left")
+
+    def score(k: int, c: int) -> Column:
+        at = 2 * k + c
+        prior = F.log(F.col("texts")[at] / (F.col("texts")[2 * k] + F.col("texts")[2 * k + 1]))
+        size = F.log(F.col("words")[at] + alpha * F.col("new")[at])
+        return prior + F.coalesce(F.col("weights")[at] - F.col("tokens")[k] * size, F.lit(0.0))
+
+    def judged(k: int) -> Column:
+        zeros, ones = F.col("texts")[2 * k], F.col("texts")[2 * k + 1]
+        said = F.when(ones == 0, 0).when(zeros == 0, 1).otherwise((score(k, 1) - score(k, 0) > 1e-9).cast("int"))
+        return F.struct(
+            F.lit(k).alias("outcome"), F.col("value")[k].alias("actual"), said.alias("said"),
+            (ones > zeros).cast("int").alias("usual"), (zeros + ones).alias("n_train"),
+        )
+
+    cases = rows.select("period", F.inline(F.array(*map(judged, each)))).where("actual IS NOT NULL AND n_train > 0")
+    return cases.groupBy("outcome", "period").agg(
+        F.first("n_train").alias("n_train"), F.count("*").alias("n_test"),
+        F.count_if(F.col("actual") == F.col("said")).alias("correct"), F.count_if(F.col("actual") == F.col("usual")).alias("usual"),
+    )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import NumericType, StringType
 
 
 BROADCAST_LEVELS = 100_000
@@ -14,7 +14,7 @@ BROADCAST_LEVELS = 100_000
 
 
 def fill_missing(df: DataFrame, keep: Sequence[str] = (), text_fill: str = "0") -> DataFrame:
-    """Every missing numeric cell (null or NaN) becomes 0, every missing text cell ``text_fill``.
+    """Every null in a numeric column becomes 0, every null in a text column ``text_fill``.
 
     Date and timestamp columns and the columns in ``keep`` are left as they are.
     """
@@ -23,8 +23,6 @@ def fill_missing(df: DataFrame, keep: Sequence[str] = (), text_fill: str = "0")
         c = F.col(f.name)
         if f.name in keep:
             cols.append(c)
-        elif isinstance(f.dataType, (DoubleType, FloatType)):
-            cols.append(F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c).cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, NumericType):
             cols.append(F.coalesce(c, F.lit(0).cast(f.dataType)).alias(f.name))
         elif isinstance(f.dataType, StringType):

@@ -30,8 +30,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     Bodies that are not one JSON array, are cut short or are ``[]`` give null coordinates
     and 0 hits. When one address has several bodies, a body with coordinates wins.
     """
-    whole = F.col("body").rlike(r"(?s)\A\s*\[.*\]\s*\z")
-    hits = F.when(whole, F.from_json(F.col("body"), HITS_SCHEMA))
+    # The parser stops after the first value. Only a single one fits both into a list and an object.
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{HITS_SCHEMA}>")
+    named = F.from_json(F.concat(F.lit('{"hits":'), "body", F.lit("}")), f"hits {HITS_SCHEMA}")
+    hits = F.when(F.get(listed, F.lit(0)).isNotNull(), named["hits"])
 
     def number(field: str) -> Column:
         text = F.try_element_at(F.col("_hits"), F.lit(1))[field]

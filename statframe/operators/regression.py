@@ -36,20 +36,49 @@ from statframe.operators.distributions import t_quantile, t_two_sided_p
 COLLINEAR_TOL = 1e-9
 
 
+MOMENTS = ["n", "mean", "m2", "low", "high"]
+
+
+def _summary(x: np.ndarray) -> tuple:
+    """Count, means, centred cross-products, minima and maxima of rows."""
+    dev = x - x.mean(axis=0)
+    return len(x), x.mean(axis=0), dev.T @ dev, x.min(axis=0), x.max(axis=0)
+
+
+def _merge(a: tuple, b: tuple) -> tuple:
+    """Combine two summaries (Chan, Golub and LeVeque)."""
+    (na, ma, sa, la, ha), (nb, mb, sb, lb, hb) = a, b
+    n, delta = na + nb, mb - ma
+    m2 = sa + sb + np.outer(delta, delta) * (na * nb / n)
+    return n, ma + delta * (nb / n), m2, np.minimum(la, lb), np.maximum(ha, hb)
+
+
+def _combine(pdf: pd.DataFrame) -> tuple:
+    """One summary from those of several tasks."""
+    total = None
+    for n, *arrays in pdf[MOMENTS].itertuples(index=False):
+        mean, m2, low, high = (np.asarray(a, dtype=float) for a in arrays)
+        part = n, mean, m2.reshape(len(mean), -1), low, high
+        total = part if total is None else _merge(total, part)
+    return total
+
+
+def _record(summary: tuple) -> dict:
+    return dict(zip(MOMENTS, [summary[0], *[a.ravel().tolist() for a in summary[1:]]]))
+
+
 def moment_partials(df: DataFrame, columns: Sequence[Column], target: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Per partition and ``by`` group: row count, means and centred cross-product sums.
+    """Per ``by`` group: row counts, means, centred cross-products and ranges, in a few parts.
 
-    Each task reduces its rows with NumPy to ``(n, mean, M2)`` of the design columns and
-    the target (target last), so a group's rows are combined where they are and only
-    one small record per partition and group moves. Rows are used as given: drop rows
-    with missing values first.
+    Each task reduces its rows with NumPy to one summary per group of the design columns and
+    the target (target last). Those are merged by task number into at most 64 per group, so
+    no later step reads one from every task. Rows are used as given: drop rows with missing
+    values first.
     """
     by = list(by)
-    cols = [c.cast("double").alias(f"_x{i}") for i, c in enumerate(columns)]
-    cols.append(target.cast("double").alias(f"_x{len(columns)}"))
+    names = [f"_x{i}" for i in range(len(columns) + 1)]
+    cols = [c.cast("double").alias(n) for c, n in zip([*columns, target], names)]
     data = df.select(*[F.col(b) for b in by], *cols)
-    k = len(columns) + 1
-    names = [f"_x{i}" for i in range(k)]
     key_fields = [f for f in data.schema.fields if f.name in by]
 
     def partial(batches):
@@ -57,57 +86,37 @@ def moment_partials(df: DataFrame, columns: Sequence[Column], target: Column, by
         for pdf in batches:
             if pdf.empty:
                 continue
-            groups = pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]
-            for key, part in groups:
-                key = key if isinstance(key, tuple) else (key,)
-                x = part[names].to_numpy(dtype=float)
-                n = len(x)
-                mean = x.mean(axis=0)
-                dev = x - mean
-                m2 = dev.T @ dev
-                if key in acc:
-                    acc[key] = _merge(acc[key], (n, mean, m2))
-                else:
-                    acc[key] = (n, mean, m2)
-        rows = []
-        for key, (n, mean, m2) in acc.items():
-            rows.append({**dict(zip(by, key)), "n": n, "mean": mean.tolist(), "m2": m2.ravel().tolist()})
-        yield pd.DataFrame(rows, columns=[*by, "n", "mean", "m2"])
-
-    schema = StructType(
-        [*key_fields,
-         StructField("n", LongType()),
-         StructField("mean", ArrayType(DoubleType())),
-         StructField("m2", ArrayType(DoubleType()))]
-    )
-    return data.mapInPandas(partial, schema)
-
-
-def _merge(a, b):
-    """Combine two (n, mean, M2) summaries (Chan, Golub and LeVeque)."""
-    na, ma, sa = a
-    nb, mb, sb = b
-    n = na + nb
-    delta = mb - ma
-    mean = ma + delta * (nb / n)
-    m2 = sa + sb + np.outer(delta, delta) * (na * nb / n)
-    return n, mean, m2
+            for key, part in pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]:
+                # missing keys are unequal to each other in a dictionary, but one group
+                key = tuple(None if pd.isna(k) else k for k in key)
+                found = _summary(part[names].to_numpy(dtype=float))
+                acc[key] = _merge(acc[key], found) if key in acc else found
+        yield pd.DataFrame([{**dict(zip(by, key)), **_record(found)} for key, found in acc.items()], columns=[*by, *MOMENTS])
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([{**{b: pdf[b].iloc[0] for b in by}, **_record(_combine(pdf))}], columns=[*by, *MOMENTS])
+
+    arrays = [StructField(name, ArrayType(DoubleType())) for name in MOMENTS[1:]]
+    schema = StructType([*key_fields, StructField("n", LongType()), *arrays])
+    return data.mapInPandas(partial, schema).groupBy(*by, (F.spark_partition_id() % 64).alias("_some")).applyInPandas(merge, schema)
 
 
 def combine_partials(pdf: pd.DataFrame, k: int):
-    """(n, mean, population covariance) from the partial summaries of one group."""
-    total = None
-    for n, mean, m2 in zip(pdf["n"], pdf["mean"], pdf["m2"]):
-        part = (int(n), np.asarray(mean, dtype=float), np.asarray(m2, dtype=float).reshape(k, k))
-        total = part if total is None else _merge(total, part)
+    """(n, mean, population covariance) from the partial summaries of one group.
+
+    A constant column has a variance of exactly 0, whatever rounding left in its sums.
+    """
+    total = _combine(pdf)
     if total is None:
         return 0, np.zeros(k), np.zeros((k, k))
-    n, mean, m2 = total
-    return n, mean, m2 / n
+    n, mean, m2, low, high = total
+    same = low == high
+    moves = ~same
+    return n, np.where(same, low, mean), m2 * np.outer(moves, moves) / n
 
 
 def collect_moments(df: DataFrame, columns: Sequence[Column], target: Column):
-    """(n, mean, covariance) of the design and target; one small record per partition."""
+    """(n, mean, covariance) of the design and target; at most 64 small records reach the driver."""
     partials = moment_partials(df, columns, target).toPandas()
     return combine_partials(partials, len(columns) + 1)
 

@@ -26,10 +26,9 @@ def assemble_speeches(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """
     carried = [*SPEECH_LABELS, *extra]
     joined = raw.select("id", clean_text(concat_text(SPEECH_TEXT_PIECES)).alias("text"), *carried)
-    packed = F.struct("text", *carried)
-    return joined.groupBy("id").agg(F.max_by(packed, F.length("text")).alias("_r")).select(
-        "id", "_r.text", *[F.col(f"_r.{c}").alias(c) for c in carried]
-    )
+    # equally long versions are told apart by checksum: neither order nor batches decide
+    version = F.struct(F.length("text"), F.md5("text"), "text", *carried)
+    return joined.groupBy("id").agg(F.max(version).alias("_r")).select("id", "_r.text", *[F.col(f"_r.{c}").alias(c) for c in carried])
 
 
 def clean_speeches(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,6 +166,28 @@ def bernoulli_nb(spark: SparkSession, folder: str, seed: int = SEED) -> DataFram
     return test.select("id", "actual").join(pred, "id").select("id", F.col("actual").cast("int"), F.col("prediction").cast("int"))
 
 
+def speech_backtest_by_year(spark: SparkSession, folder: str, labels=SPEECH_LABELS, stop_words=None) -> DataFrame:
+    """Do speeches foretell an election not yet seen? Each year's are judged by what all earlier years teach.
+
+    One multinomial naive Bayes model per label and year. ``baseline`` is the share that always
+    naming the more frequent class of the earlier years gets right.
+    """
+    stop = ENGLISH_STOP_WORDS if stop_words is None else stop_words
+    kept = assemble_speeches(read_table(spark, folder, "speeches"), ("speech_year",))
+    toks = stored(text.add_tokens(kept, "text", stop).drop("text"), "speech-tokens")
+    docs = toks.select("id", F.col("speech_year").alias("period"), F.array(*labels).alias("value"))
+    found = bayes.backtest(docs, stored(text.term_counts(toks, "id"), "speech-terms"), len(labels))
+    return found.select(
+        F.get(F.array(*map(F.lit, labels)), F.col("outcome")).alias("label"),
+        F.col("period").alias("speech_year"),
+        "n_train",
+        "n_test",
+        "correct",
+        (F.col("correct") / F.col("n_test")).alias("accuracy"),
+        (F.col("usual") / F.col("n_test")).alias("baseline"),
+    )
+
+
 def speech_nb_top_terms(spark: SparkSession, folder: str, k: int = 20, seed: int = SEED) -> DataFrame:
     """The ``k`` terms that speak most for each class of the first label, by naive Bayes log ratio.
 

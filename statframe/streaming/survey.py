@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statframe.operators.clean import latest_version
 from statframe.schemas import FLIGHT_SURVEY
-from statframe.session import publish, published_versions, read_published
+from statframe.session import fresh_work_path, publish, published_versions, read_published
 from statframe.streaming.common import (
     default_dir,
     read_batches,
@@ -111,7 +111,7 @@ def survey_upsert(spark: SparkSession, folder: str, out_dir: str | None = None,
     """
     from statframe.sources.tables import read_table
 
-    out = out_dir or default_dir(spark, "survey_upsert", folder)
+    out = out_dir or fresh_work_path(spark, "survey_upsert")
     survey = read_table(spark, folder, "flight_survey")
     target = ResponseTable(spark, out)
     for i, batch in enumerate(arrivals(survey, batches)):
@@ -126,7 +126,7 @@ def survey_compaction(spark: SparkSession, folder: str, out_dir: str | None = No
     """
     from statframe.sources.tables import read_table
 
-    out = out_dir or default_dir(spark, "survey_compaction", folder)
+    out = out_dir or fresh_work_path(spark, "survey_compaction")
     target = ResponseTable(spark, out)
     for i, batch in enumerate(arrivals(read_table(spark, folder, "flight_survey"), batches), 1):
         target.apply(batch, i)

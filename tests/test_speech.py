@@ -225,3 +225,40 @@ def test_frequent_terms_join(spark):
     table = entries.groupBy("term").agg(F.count("*").alias("n"))
     got = text.join_on_terms(entries, table, "n", share=10)
     assert sorted(got.collect()) == sorted(entries.join(table, "term").collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_backtest_equals_separate_fits(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    kept = speech.assemble_speeches(spark.read.parquet(f"{path}/speeches.parquet"), ("speech_year",)).collect()
+    terms = {r.id: Counter(r.tokens) for r in speech.speech_tokens(spark, path).collect()}
+    want = {}
+    for label in speech.SPEECH_LABELS:
+        own = [r for r in kept if r[label] is not None]
+        for year in {r.speech_year for r in own}:
+            train, test = [r for r in own if r.speech_year < year], [r for r in own if r.speech_year == year]
+            if not train:
+                continue
+            docs = Counter(r[label] for r in train)
+            words = {c: sum((terms[r.id] for r in train if r[label] == c), Counter()) for c in (0, 1)}
+            known = set(words[0]) | set(words[1])
+            score = lambda r, c: math.log(docs[c] / len(train)) + sum(
+                n * math.log((words[c][t] + 1) / (words[c].total() + len(known))) for t, n in terms[r.id].items() if t in known
+            )
+            said = [0 if not docs[1] else 1 if not docs[0] else int(score(r, 1) - score(r, 0) > 1e-9) for r in test]
+            usual = int(docs[1] > docs[0])
+            right = sum(s == r[label] for s, r in zip(said, test))
+            want[label, year] = (len(train), len(test), right, right / len(test), sum(r[label] == usual for r in test) / len(test))
+    got = {(r.label, r.speech_year): tuple(r)[2:] for r in speech.speech_backtest_by_year(spark, path).collect()}
+    assert got == want and len(want) > 30
+
+
+def test_equally_long_versions(spark):
+    """Made-up versions of one speech: neither their order nor how they are batched decides."""
+    rows = [(1, "tax road"), (1, "sea vote"), (1, "farm sea"), (1, "short")]
+    names = [*speech.SPEECH_TEXT_PIECES, *speech.SPEECH_LABELS]
+    table = lambda rs: spark.createDataFrame(rs, "id long, t string").select(
+        "id", *[F.col("t").alias(n) if n == "text_01" else F.lit(None).cast("string").alias(n) for n in names]
+    )
+    kept = lambda rs: speech.assemble_speeches(table(rs)).first().text
+    assert kept(rows) == kept(rows[::-1]) == kept([(1, kept(rows[:2])), (1, kept(rows[2:]))])
