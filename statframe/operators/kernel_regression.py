@@ -35,20 +35,37 @@ def standardize(train: DataFrame, columns: Sequence[str]) -> dict[str, tuple[flo
     return out
 
 
+def kernel_width(rows: DataFrame, key: Column, sample: int = 2000) -> float:
+    """γ of a Gaussian kernel that suits the distances between rows.
+
+    Takes the mean of one over the 0.1 and the 0.9 quantile of squared distances, measured
+    between random pairs of the ``sample`` rows with the least hash of ``key``.
+    """
+    drawn = rows.orderBy(F.xxhash64(key, F.lit(11)), *rows.columns).limit(sample).toPandas().to_numpy(dtype=float)
+    half = len(drawn) // 2
+    apart = ((drawn[:half] - drawn[half : 2 * half]) ** 2).sum(axis=1)
+    apart = apart[apart > 0]
+    return float(np.mean(1 / np.quantile(apart, [0.1, 0.9]))) if len(apart) else 1.0 / max(len(rows.columns), 1)
+
+
 class KernelSVR:
     """ε-insensitive regression with a Gaussian kernel approximated by Fourier features."""
 
     def __init__(self, columns: Sequence[str], target: str, c: float = 1.0, epsilon: float = 0.1,
-                 gamma: float | None = None, n_features: int = 100, seed: int = 7, max_rounds: int = 12,
+                 gamma: float | None = None, n_features: int = 100, seed: int = 7, max_rounds: int = 200,
                  tol: float = 1e-4):
+        """``gamma`` is the kernel's width; by default it follows from the training rows' distances."""
         self.columns = list(columns)
         self.target = target
         self.c, self.epsilon = c, epsilon
-        self.gamma = gamma if gamma is not None else 1.0 / max(len(self.columns), 1)
+        self.gamma = gamma
         self.n_features, self.seed, self.max_rounds, self.tol = n_features, seed, max_rounds, tol
-        rng = np.random.default_rng(seed)
-        self.w_in = rng.normal(0.0, math.sqrt(2.0 * self.gamma), size=(n_features, len(self.columns)))
-        self.b_in = rng.uniform(0.0, 2 * math.pi, size=n_features)
+        self.rounds, self.converged = 0, False
+
+    def _draw_features(self) -> None:
+        rng = np.random.default_rng(self.seed)
+        self.w_in = rng.normal(0.0, math.sqrt(2.0 * self.gamma), size=(self.n_features, len(self.columns)))
+        self.b_in = rng.uniform(0.0, 2 * math.pi, size=self.n_features)
 
     def _pass(self, data: DataFrame, theta: np.ndarray):
         d = self.n_features
@@ -100,6 +117,10 @@ class KernelSVR:
         if data.rdd.getNumPartitions() < parallelism:
             data = data.repartition(parallelism)
         data = data.persist()
+        if self.gamma is None:
+            spots = [f"_x{i}" for i in range(len(self.columns))]
+            self.gamma = kernel_width(data.select(*spots), F.struct(*spots))
+        self._draw_features()
         d = self.n_features
         ymean = data.agg(F.avg("_y")).first()[0] or 0.0
         theta = np.zeros(d + 1)
@@ -108,7 +129,7 @@ class KernelSVR:
         reg[d, d] = 0.0
         objective, mat, rhs = self._pass(data, theta)
         step = 1.0
-        for _ in range(self.max_rounds):
+        for self.rounds in range(1, self.max_rounds + 1):
             try:
                 target = np.linalg.solve(reg + mat, rhs)
             except np.linalg.LinAlgError:
@@ -122,11 +143,13 @@ class KernelSVR:
                     break
                 step *= 0.5
             if not accepted:
+                self.converged = True  # no step lowers the objective any more
                 break
             change = (objective - new_obj) / max(abs(objective), 1e-12)
             theta, objective, mat, rhs = cand, new_obj, new_mat, new_rhs
             step = min(1.0, step * 2)
             if change < self.tol:
+                self.converged = True
                 break
         self.theta = theta
         self.objective = objective

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statframe.functions.money import clean_currency, format_currency
 from statframe.operators import aggregate, regression, stats
+from statframe.operators.bootstrap import ROUNDS, redrawn_lines
 from statframe.operators.distributions import t_quantile
 from statframe.operators.split import threshold_split
 from statframe.schemas import COACH_PAY
@@ -296,6 +297,21 @@ def pay_trend_line(spark: SparkSession, folder: str, x: str = "stadium_size", po
     )
 
 
+def pay_trend_bootstrap(spark: SparkSession, folder: str, x: str = "stadium_size", points: int = 50, rounds: int = ROUNDS) -> DataFrame:
+    """The trend line of pay on ``x`` with a 95 % band that assumes nothing about the errors.
+
+    The rows are redrawn ``rounds`` times, and the band holds the middle 95 % of the lines at each point.
+    Pay varies more at large schools; the analytic band of ``pay_trend_line`` does not show that.
+    """
+    line = pay_trend_line(spark, folder, x, points).select("point", "x", "fit")
+    lines = redrawn_lines(salaries(spark, folder), x, "total_pay", ["school", "coach", "total_pay", x], rounds)
+    at = F.percentile(F.col("intercept") + F.col("slope") * F.col("x"), F.array(F.lit(0.025), F.lit(0.975)))
+    # one row per round for one row per grid point, both set by parameters
+    return line.join(F.broadcast(lines)).groupBy("point", "x", "fit").agg(at.alias("q")).select(
+        "point", "x", "fit", F.col("q")[0].alias("lower"), F.col("q")[1].alias("upper")
+    )
+
+
 def pay_marginal_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Freedman–Diaconis histograms of total pay and stadium size (joint plot margins)."""
     return stats.freedman_diaconis_histogram(salaries(spark, folder), ["total_pay", "stadium_size"])

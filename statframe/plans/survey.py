@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statframe.operators import aggregate
+from statframe.operators.bootstrap import ROUNDS, redrawn_counts
 from statframe.sources.tables import read_table
 
 SURVEY = "flight_survey"
@@ -88,6 +89,29 @@ FROM g JOIN t USING (month) WHERE airline_name IS NOT NULL
 
 # --- inspection -----------------------------------------------------------------------
 
+def carrier_rank_certainty(spark: SparkSession, folder: str, rounds: int = ROUNDS) -> DataFrame:
+    """How sure is a carrier's completion rate, and that no other carrier completes fewer flights?
+
+    Responses are redrawn ``rounds`` times, all rows of a response together. ``rate_low`` and
+    ``rate_high`` hold the middle 95 % of a carrier's rates, and ``p_worst`` is the share of rounds in
+    which it comes last or shares the last place.
+    """
+    done = F.coalesce(F.col("flight_cancelled") == "No", F.lit(False)).cast("long")
+    rows = read_table(spark, folder, SURVEY).where("airline_name IS NOT NULL")
+    rows = rows.select("row_id", "airline_name", F.lit(1).alias("n"), done.alias("completed"))
+    rate = (F.col("completed") / F.col("n")).alias("rate")
+    drawn = redrawn_counts(rows, "row_id", "airline_name", ["n", "completed"], rounds).select("round", "airline_name", rate)
+    worst = F.col("rate") == F.min("rate").over(Window.partitionBy("round"))
+    spread = drawn.withColumn("worst", worst.cast("int")).groupBy("airline_name").agg(
+        F.percentile("rate", F.array(F.lit(0.025), F.lit(0.975))).alias("q"), F.avg("worst").alias("p_worst")
+    )
+    card = rows.groupBy("airline_name").agg(F.sum("n").alias("n"), F.sum("completed").alias("completed"))
+    return card.join(spread, "airline_name", "left").select(
+        "airline_name", "n", "completed", rate.alias("completion_rate"),
+        F.col("q")[0].alias("rate_low"), F.col("q")[1].alias("rate_high"), "p_worst",
+    )
+
+
 def survey_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` responses by (row_id, received_at) with their position ``pos``."""
     survey = read_table(spark, folder, SURVEY)
