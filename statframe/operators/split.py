@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statframe.functions.hashing import hash_uniform
+from statframe.operators.clean import BROADCAST_LEVELS
+from statframe.session import stored
 
 # Rows per hash bucket targeted by the exact split: only the bucket that holds the cut
 # is ranked row by row, so this bounds the work of that one task.
@@ -60,11 +62,9 @@ def exact_split(
     """
     by = list(by)
     u = hash_uniform(key, seed)
-    keys = df.select(*by, key).distinct().withColumn("u", u)
+    keys = stored(df.select(*by, key).distinct().withColumn("u", u), "split-keys")
     # Number of buckets grows with the data so the ranked bucket stays bounded.
-    largest = (
-        keys.groupBy(*by).count().agg(F.max("count")).collect()[0][0] if by else keys.count()
-    ) or 0
+    groups, largest = keys.groupBy(*by).count().agg(F.count("*"), F.coalesce(F.max("count"), F.lit(0))).first()
     buckets = max(1, -(-largest // ROWS_PER_BUCKET))
     keys = keys.withColumn("_b", F.least(F.floor(F.col("u") * buckets), F.lit(buckets - 1)))
     counts = keys.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"))
@@ -84,7 +84,8 @@ def exact_split(
     )
     out = df.withColumn("u", u)
     if by:
-        out = out.join(thresholds, by, "left")
+        # one row per group: sent to every task if it fits there, so that large groups need not come together
+        out = out.join(F.broadcast(thresholds) if groups <= BROADCAST_LEVELS else thresholds, by, "left")
     else:
         out = out.crossJoin(F.broadcast(thresholds.agg(F.max("_t").alias("_t"))))
     return out.withColumn(

@@ -89,12 +89,15 @@ def labelled_long(clean: DataFrame, labels=SPEECH_LABELS) -> DataFrame:
 def labeled_corpora(spark: SparkSession, folder: str, stop_words=None) -> DataFrame:
     """Per label: the vocabulary of the speeches carrying that label, with frequencies."""
     toks = tokenized(spark, folder, stop_words)
-    counts = text.term_counts(toks, "id")
-    per_label = labelled_long(toks).select("label", "id")
-    labelled_counts = per_label.join(counts, "id")
-    n_docs = per_label.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
-    vocab = text.vocabulary(labelled_counts, by=["label"])
-    return vocab.join(n_docs, "label").select("label", "term", "term_id", "doc_freq", "n_docs")
+    has = toks.select("id", *[F.col(label).isNotNull().alias(label) for label in SPEECH_LABELS])
+    counted = [F.count_if(label).alias(label) for label in SPEECH_LABELS]
+    # every speech and term is counted for all labels at once, so no row is copied per label
+    used = text.term_counts(toks, "id").join(has, "id").groupBy("term").agg(*counted)
+    by_label = lambda name: F.inline(F.array(*[F.struct(F.lit(l).alias("label"), F.col(l).alias(name)) for l in SPEECH_LABELS]))
+    freq = used.select("term", by_label("doc_freq")).where("doc_freq > 0")
+    sizes = has.agg(*counted).select(by_label("n_docs"))
+    numbered = text.sorted_positions(freq, "term", ["label"])
+    return numbered.join(F.broadcast(sizes), "label").select("label", "term", "term_id", "doc_freq", "n_docs")
 
 
 def label_split(clean: DataFrame, seed: int = SEED, labels=SPEECH_LABELS) -> DataFrame:

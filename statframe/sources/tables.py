@@ -26,15 +26,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> tuple[DataFrame, DataFrame]:
     """Read CSV files with a header line as ``schema`` declares them: rows, and rejected records.
 
     Cells may be quoted and hold commas, doubled quotes and line breaks. Empty cells are
     null. A record with too few or too many cells, or with text where a number belongs, is
-    rejected; its text is returned in ``record``.
+    rejected; its text is returned in ``record``. Files whose header doesn't name the schema's
+    columns in order fail the read.
+
+    A file whose cells may hold line breaks is one task. For very large files without any, set
+    ``line_breaks`` to False: they are then read in pieces.
     """
     reader = spark.read.schema(StructType([*schema.fields]).add("record", StringType())).options(
-        header=True, multiLine=True, escape='"', mode="PERMISSIVE", columnNameOfCorruptRecord="record", columnPruning=False
+        header=True, enforceSchema=False, multiLine=line_breaks, escape='"', mode="PERMISSIVE", columnNameOfCorruptRecord="record", columnPruning=False
     )
     parsed = stored(reader.csv(path), "csv-records")
     cells = [
