@@ -227,9 +227,13 @@ def score(documents: DataFrame, model: LineModel | None) -> DataFrame:
 
 def keep_good(documents: DataFrame, model: LineModel | None) -> DataFrame:
     """The rows, with all their columns, whose ``score`` is 0.5 or more."""
+    names = documents.columns
+    text = f"c{names.index('text')}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_slices(batches, "text"):
-            yield batch.filter(pa.array(_scores(data, offsets, model)[0] >= 0.5))
+        for batch, data, offsets in text_slices(batches, text):
+            good = batch.filter(pa.array(_scores(data, offsets, model)[0] >= 0.5))
+            yield pa.RecordBatch.from_arrays(good.columns, names)
 
-    return documents.mapInArrow(run, documents.schema)
+    # neutral names, as a given one may hold a dot
+    return documents.toDF(*[f"c{i}" for i in range(len(names))]).mapInArrow(run, documents.schema)
