@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statframe.operators import aggregate
 from statframe.operators.bootstrap import ROUNDS, redrawn_counts
+from statframe.session import publish, stored, work_path
 from statframe.sources.tables import read_table
 
 SURVEY = "flight_survey"
@@ -112,6 +113,102 @@ def carrier_rank_certainty(spark: SparkSession, folder: str, rounds: int = ROUND
     )
 
 
+def carrier_route_adjusted_completion(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Is a carrier poor, or are its routes? Its completed flights beside what others achieve there.
+
+    ``expected`` is how many flights the carrier would have completed with all other carriers'
+    share on each route it shares with them; ``n_alone`` are its flights on other routes. Writes the
+    same figures per carrier and route below ``out_dir``.
+    """
+    out = out_dir or work_path(spark, "carrier_route_adjusted_completion")
+    done = F.count_if(F.coalesce(F.col("flight_cancelled") == "No", F.lit(False)))
+    route = ["origin_city", "destination_city"]
+    flown = read_table(spark, folder, SURVEY).dropna(subset=["airline_name", *route]).groupBy("airline_name", *route).agg(
+        F.count("*").alias("n"), done.alias("completed")
+    )
+    # after the aggregate, a route has one row per carrier
+    there = Window.partitionBy(*route)
+    others, others_done = F.sum("n").over(there) - F.col("n"), F.sum("completed").over(there) - F.col("completed")
+    flown = stored(flown.select("*", others.alias("others"), others_done.alias("others_done")), "carrier-routes")
+    shared = flown.where("others > 0").withColumn("expected", F.col("n") * F.col("others_done") / F.col("others"))
+    publish(shared.select("airline_name", *route, "n", "completed", "expected"), f"{out}/routes")
+    alone = flown.groupBy("airline_name").agg(F.sum(F.when(F.col("others") == 0, F.col("n")).otherwise(0)).alias("n_alone"))
+    sums = shared.groupBy("airline_name").agg(*[F.sum(c).alias(c) for c in ("n", "completed", "expected")])
+    card = alone.join(sums, "airline_name", "left").fillna(0, ["n", "completed", "expected"])
+    return card.select(
+        "airline_name", "n", "n_alone", "completed", "expected",
+        F.try_divide("completed", "n").alias("completion_rate"), F.try_divide("expected", "n").alias("expected_rate"),
+    )
+
+
+CARRIER_ROUTE_ADJUSTED_COMPLETION_SQL = """
+WITH f AS (SELECT airline_name, origin_city || '>' || destination_city AS route, count(*) AS n,
+                  count(*) FILTER (flight_cancelled = 'No') AS done
+           FROM flight_survey WHERE airline_name IS NOT NULL AND origin_city IS NOT NULL AND destination_city IS NOT NULL GROUP BY ALL),
+p AS (SELECT a.airline_name, a.route, a.n, a.done, a.n * sum(b.done) / sum(b.n) AS expected
+      FROM f a LEFT JOIN f b ON a.route = b.route AND a.airline_name <> b.airline_name GROUP BY a.airline_name, a.route, a.n, a.done),
+s AS (SELECT airline_name, coalesce(sum(n) FILTER (expected IS NOT NULL), 0)::BIGINT AS n,
+             coalesce(sum(n) FILTER (expected IS NULL), 0)::BIGINT AS n_alone,
+             coalesce(sum(done) FILTER (expected IS NOT NULL), 0)::BIGINT AS completed, coalesce(sum(expected), 0)::DOUBLE AS expected
+      FROM p GROUP BY airline_name)
+SELECT *, completed / nullif(n, 0) AS completion_rate, expected / nullif(n, 0) AS expected_rate FROM s
+"""
+
+
+def carrier_scorecard_restated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month's carrier scorecard as it was known at the end of each later month.
+
+    ``added`` counts responses that were unknown at the month's end before, ``corrected`` those that
+    replaced an earlier version. A version enters its scorecard when it arrives and leaves it when a newer
+    one does; running sums of these changes give all scorecards, so no response is copied per month.
+    """
+    received = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
+    rows = read_table(spark, folder, SURVEY).select(
+        "row_id", "received_at", "satisfaction", "airline_name", F.trunc("flight_date", "month").alias("month"),
+        F.coalesce(F.col("flight_cancelled") == "No", F.lit(False)).cast("long").alias("completed"), F.last_day(received).alias("as_of"),
+    )
+    version = F.struct("received_at", "satisfaction", "airline_name", "month", "completed")
+    # of the versions that came within one month only the newest is ever seen; ties go by the columns in order
+    known = stored(rows.groupBy("row_id", "as_of").agg(F.max(version).alias("v")), "known-versions")
+    own = Window.partitionBy("row_id").orderBy("as_of")
+    known = known.select("as_of", "v.*", F.lead("as_of").over(own).alias("until"), (F.row_number().over(own) > 1).alias("again"))
+
+    def change(at: str, sign: int) -> Column:
+        new = F.lit(sign > 0)
+        return F.struct(
+            F.col(at).alias("as_of"), F.lit(sign).alias("n"), (sign * F.coalesce("satisfaction", F.lit(0.0))).alias("score"),
+            (sign * F.col("satisfaction").isNotNull().cast("int")).alias("scored"), (sign * F.col("completed")).alias("completed"),
+            (new & ~F.col("again")).cast("int").alias("added"), (new & F.col("again")).cast("int").alias("corrected"),
+        )
+
+    card, sums = ["airline_name", "month"], ["n", "score", "scored", "completed", "added", "corrected"]
+    changes = known.where("airline_name IS NOT NULL").select(*card, F.inline(F.array(change("as_of", 1), change("until", -1))))
+    changes = changes.where("as_of IS NOT NULL").groupBy(*card, "as_of").agg(*[F.sum(c).alias(c) for c in sums])
+    # one row per calendar month
+    dates = rows.select("as_of").distinct()
+    frame = changes.select(*card).distinct().crossJoin(F.broadcast(dates))
+    so_far = Window.partitionBy(*card).orderBy("as_of")
+    full = frame.join(changes, [*card, "as_of"], "left").fillna(0, sums)
+    full = full.select(*card, "as_of", *[F.sum(c).over(so_far).alias(c) for c in sums[:4]], "added", "corrected")
+    return full.where("n > 0").select(
+        *card, "as_of", "n", F.try_divide("score", "scored").alias("mean_satisfaction"), "completed",
+        (F.col("completed") / F.col("n")).alias("completion_rate"), "added", "corrected",
+    )
+
+
+CARRIER_SCORECARD_RESTATED_SQL = """
+WITH r AS (SELECT *, last_day((received_at AT TIME ZONE 'UTC')::DATE) AS came FROM flight_survey),
+d AS (SELECT DISTINCT came AS as_of FROM r),
+k AS (SELECT as_of, r.*, row_number() OVER (PARTITION BY as_of, row_id ORDER BY received_at DESC, satisfaction DESC NULLS LAST,
+               airline_name DESC NULLS LAST, date_trunc('month', flight_date) DESC, coalesce(flight_cancelled = 'No', false) DESC) AS place,
+             min(came) OVER (PARTITION BY as_of, row_id) AS first_came FROM d JOIN r ON came <= as_of)
+SELECT airline_name, date_trunc('month', flight_date)::DATE AS month, as_of, count(*)::BIGINT AS n, avg(satisfaction) AS mean_satisfaction,
+       count(*) FILTER (flight_cancelled = 'No')::BIGINT AS completed, count(*) FILTER (flight_cancelled = 'No') / count(*) AS completion_rate,
+       count(*) FILTER (first_came = as_of)::BIGINT AS added, count(*) FILTER (came = as_of AND first_came < as_of)::BIGINT AS corrected
+FROM k WHERE place = 1 AND airline_name IS NOT NULL GROUP BY ALL
+"""
+
+
 def survey_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` responses by (row_id, received_at) with their position ``pos``."""
     survey = read_table(spark, folder, SURVEY)
@@ -422,8 +519,6 @@ def carrier_geography(
         region_map_table,
         state_suffix,
     )
-    from statframe.session import publish, work_path
-
     survey = read_table(spark, folder, SURVEY)
     if carrier is None:
         card = carrier_scorecard(spark, folder)
@@ -531,8 +626,6 @@ def survey_ingest(spark: SparkSession, folder: str, out_dir: str | None = None)
     version that replaces the previous one for readers (``read_published``), so reruns
     leave the same table and never append. Returns the clean table.
     """
-    from statframe.session import publish, work_path
-
     out = out_dir or work_path(spark, "survey_ingest")
     raw = read_table(spark, folder, SURVEY)
     publish(aggregate.null_profile(raw, total_label=None).where("has_nulls"), f"{out}/null_report")

@@ -6,6 +6,8 @@ from tests.oracle import assert_same, duck
 
 ORACLE_CASES = [
     (survey.carrier_scorecard, survey.CARRIER_SCORECARD_SQL),
+    (survey.carrier_route_adjusted_completion, survey.CARRIER_ROUTE_ADJUSTED_COMPLETION_SQL),
+    (survey.carrier_scorecard_restated, survey.CARRIER_SCORECARD_RESTATED_SQL),
     (survey.survey_preview, survey.SURVEY_PREVIEW_SQL),
     (survey.survey_null_profile, survey.SURVEY_NULL_PROFILE_SQL),
     (survey.survey_fill_missing, survey.SURVEY_FILL_MISSING_SQL),
