@@ -288,6 +288,46 @@ def ols(
     return coef, summ
 
 
+def leave_one_out(df: DataFrame, target: str, terms: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Judge every row by the fit of ``target ~ terms`` to all other rows.
+
+    Nothing is fitted again: a row's leverage in the common fit tells what leaving it out changes.
+    Adds ``expected`` (the other rows' prediction), ``t_value`` (the distance to it in standard errors of
+    a forecast), ``p_value`` (two-sided) and ``n_fit`` (rows of the common fit). All but the last are null where
+    the other rows don't determine the prediction or leave no degrees of freedom; t and p are null
+    where they fit exactly. Rows must be complete.
+    """
+    n, mean, cov = collect_moments(df, [c for _, c in terms], F.col(target))
+    names = df.columns
+    fields = [StructField(c, DoubleType()) for c in ("expected", "t_value", "p_value")]
+    if not n:
+        return df.select("*", *[F.lit(None).cast("double").alias(f.name) for f in fields], F.lit(0).cast("long").alias("n_fit"))
+    fit = solve_from_moments(n, mean, cov)
+    kept, dof = fit["kept"], fit["dof"] - 1
+    scale = np.sqrt(np.diag(cov)[kept])
+    inverse = np.linalg.inv(cov[np.ix_(kept, kept)] / np.outer(scale, scale))
+    effects = np.array([fit["estimates"][j] for j in kept])
+
+    def judge(batches):
+        for pdf in batches:
+            x, y = np.stack(pdf["_x"]).astype(float)[:, kept] if len(pdf) else np.zeros((0, len(kept))), pdf["_y"].to_numpy(float)
+            z = (x - mean[kept]) / scale
+            free = 1 - 1 / n - np.einsum("ij,jk,ik->i", z, inverse, z) / n
+            error = y - mean[-1] - (x - mean[kept]) @ effects
+            known = (free > COLLINEAR_TOL) & (dof > 0)
+            free = np.where(known, free, 1.0)
+            rest = fit["rss"] - error**2 / free
+            spread = np.sqrt(np.where(known & (rest > 1e-12 * fit["tss"]), rest, np.nan) / max(dof, 1) * free)
+            t = error / spread
+            p = np.array([t_two_sided_p(v, dof) for v in t])
+            found = zip(fields, (np.where(known, y - error / free, np.nan), t, p))
+            # a missing figure is null, not NaN
+            yield pdf[names].assign(**{f.name: pd.Series(v, index=pdf.index).astype(object).where(~np.isnan(v), None) for f, v in found})
+
+    given = df.select("*", F.array(*[c.cast("double") for _, c in terms]).alias("_x"), F.col(target).cast("double").alias("_y"))
+    return given.mapInPandas(judge, StructType([*df.schema.fields, *fields])).withColumn("n_fit", F.lit(n).cast("long"))
+
+
 def linear_prediction(intercept: float, numeric: dict[str, float], categorical: dict[str, dict[str, float]] | None = None) -> Column:
     """A column expression applying fitted coefficients to a row.
 

@@ -414,6 +414,21 @@ def salary_ols_summary(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).select("model", "n", "p", "r2", "adj_r2", "f", "aic", "bic", "resid_se")
 
 
+def pay_outliers(spark: SparkSession, folder: str, level: float = 0.05) -> DataFrame:
+    """Coaches paid far more or less than the first pay model, fitted to everyone else, expects.
+
+    A row is an outlier if its p-value stays below ``level`` after multiplying by the number of rows judged.
+    """
+    rows = model_rows(salaries(spark, folder), "model1")
+    terms = model_terms("model1", conference_levels(rows))
+    needed = dict.fromkeys(["school", "coach", "conference", "total_pay", *MODELS["model1"]])
+    found = regression.leave_one_out(rows.select(*needed), "total_pay", terms)
+    return found.select(
+        "school", "coach", "conference", "total_pay", "expected", "t_value", "p_value",
+        F.coalesce(F.col("p_value") * F.col("n_fit") < level, F.lit(False)).alias("outlier"),
+    )
+
+
 def _coefficients(coef: DataFrame) -> dict[str, float | None]:
     return {r["term"]: r["estimate"] for r in coef.select("term", "estimate").collect()}
 

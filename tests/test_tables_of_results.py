@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from statframe.operators import aggregate, evaluate
+from statframe.operators.distributions import t_two_sided_p
 from statframe.plans import salary
 from statframe.schemas import COACH_PAY
 from statframe.sources.tables import read_csv
@@ -62,3 +63,29 @@ def test_csv_headers_are_compared(spark, tmp_path):
     assert (rows.first().school, rejected.count()) == ("State", 0)
     with pytest.raises(Exception, match="(?i)header"):
         read_csv(spark, str(tmp_path / "wrong"), COACH_PAY)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_outliers_equal_separate_fits(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    design = salary.salary_design_matrix(spark, path).toPandas()
+    x = np.column_stack([design.intercept, design[salary.MODELS["model1"]], np.stack(design.conference_dummies)]).astype(float)
+    x, y = x / np.abs(x).max(axis=0), design.total_pay.to_numpy()
+    want = []
+    for i in list(range(len(y)))[:: max(1, len(y) // 150)]:
+        others, pay = np.delete(x, i, 0), np.delete(y, i)
+        effects, _, rank, _ = np.linalg.lstsq(others, pay, rcond=None)
+        if rank < np.linalg.matrix_rank(x) or len(pay) <= rank:
+            want.append((design.school[i], y[i], None, None, None))
+            continue
+        s2 = ((pay - others @ effects) ** 2).sum() / (len(pay) - rank)
+        t = (y[i] - x[i] @ effects) / np.sqrt(s2 * (1 + x[i] @ np.linalg.pinv(others.T @ others) @ x[i]))
+        want.append((design.school[i], y[i], x[i] @ effects, t, t_two_sided_p(t, len(pay) - rank) * len(y) < 0.05))
+    found = {(r.school, r.total_pay): r for r in salary.pay_outliers(spark, path).collect()}
+    for school, pay, expected, t, far in want:
+        row = found[school, pay]
+        if expected is None:
+            assert (row.expected, row.t_value, row.p_value, row.outlier) == (None, None, None, False)
+        else:
+            assert (row.expected, row.t_value) == pytest.approx((expected, t), rel=1e-4) and row.outlier == far
+    assert salary.pay_outliers(spark, path).count() == len(y)
