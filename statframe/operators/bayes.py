@@ -7,6 +7,8 @@ class. The per-class tables have one row per vocabulary term and class.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,3 +167,41 @@ def backtest(docs: DataFrame, counts: DataFrame, outcomes: int, alpha: float = 1
         F.first("n_train").alias("n_train"), F.count("*").alias("n_test"),
         F.count_if(F.col("actual") == F.col("said")).alias("correct"), F.count_if(F.col("actual") == F.col("usual")).alias("usual"),
     )
+
+
+def fill_in(docs: DataFrame, counts: DataFrame, outcomes: int, alpha: float = 1.0) -> DataFrame:
+    """Predict the outcomes that documents lack from the documents that have them.
+
+    ``docs`` and ``counts`` are as for ``backtest``, without periods. Each outcome has a multinomial
+    model of its own, and one pass over the terms trains them all. Returns one row per outcome and
+    document without it: ``outcome``, ``id``, ``n_train``, ``prediction`` and ``probability``. Equal scores
+    count as class 0, a class without documents is never predicted, and an outcome that no document
+    has gives nulls.
+    """
+    classes = [(k, c) for k in range(outcomes) for c in (0, 1)]
+    has = lambda k, c: F.col("value")[k] == c
+    known = lambda k: F.col("seen")[2 * k] + F.col("seen")[2 * k + 1] > 0
+    seen = [F.coalesce(F.sum(F.when(has(k, c), F.col("count"))), F.lit(0)) for k, c in classes]
+    terms = stored(counts.join(docs, "id").groupBy("term").agg(F.count("*").alias("rows"), F.array(*seen).alias("seen")), "term-counts")
+    words = terms.agg(*[F.sum(F.col("seen")[i]) for i in range(2 * outcomes)], *[F.count_if(known(k)) for k in range(outcomes)]).first()
+    texts = docs.agg(*[F.count_if(has(k, c)) for k, c in classes]).first()
+
+    def weight(k: int, c: int) -> Column:
+        size = math.log(((words[2 * k + c] or 0) + alpha * words[2 * outcomes + k]) or 1.0)
+        return F.sum(F.when(known(k), F.col("count") * (F.log(F.col("seen")[2 * k + c] + alpha) - size)).otherwise(0.0))
+
+    lacking = docs.where(F.exists("value", lambda v: v.isNull())).select("id", "value")
+    sums = join_on_terms(counts.join(lacking.select("id"), "id"), terms, "rows").groupBy("id").agg(F.array(*[weight(k, c) for k, c in classes]).alias("weights"))
+
+    def judged(k: int) -> Column:
+        zeros, ones = texts[2 * k], texts[2 * k + 1]
+        if zeros and ones:
+            ahead = F.coalesce(F.col("weights")[2 * k + 1] - F.col("weights")[2 * k], F.lit(0.0)) + math.log(ones / zeros)
+            said, sure = (ahead > 1e-9).cast("int"), 1 / (1 + F.exp(-F.abs(ahead)))
+        else:
+            said, sure = (F.lit(int(ones > 0)), F.lit(1.0)) if zeros or ones else (F.lit(None).cast("int"), F.lit(None).cast("double"))
+        lacks = F.col("value")[k].isNull().alias("lacks")
+        return F.struct(F.lit(k).alias("outcome"), lacks, F.lit(zeros + ones).cast("long").alias("n_train"), said.alias("prediction"), sure.alias("probability"))
+
+    rows = lacking.join(sums, "id", "left").select("id", F.inline(F.array(*map(judged, range(outcomes)))))
+    return rows.where("lacks").select("outcome", "id", "n_train", "prediction", "probability")

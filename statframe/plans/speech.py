@@ -191,6 +191,31 @@ def speech_backtest_by_year(spark: SparkSession, folder: str, labels=SPEECH_LABE
     )
 
 
+def speech_missing_labels(spark: SparkSession, folder: str, stop_words=None, out_dir: str | None = None) -> DataFrame:
+    """Fill in the labels that speeches lack, each learned from all speeches that have it.
+
+    Writes every speech with all fifteen labels below ``out_dir``; its ``filled`` column names those that were
+    predicted.
+    """
+    from statframe.session import publish, work_path
+
+    out = out_dir or work_path(spark, "speech_missing_labels")
+    toks = stored(tokenized(spark, folder, ENGLISH_STOP_WORDS if stop_words is None else stop_words), "speech-tokens")
+    docs = toks.select("id", F.array(*SPEECH_LABELS).alias("value"))
+    found = bayes.fill_in(docs, stored(text.term_counts(toks, "id"), "speech-terms"), len(SPEECH_LABELS))
+    label = F.get(F.array(*map(F.lit, SPEECH_LABELS)), F.col("outcome")).alias("label")
+    found = stored(found.select(label, "id", "n_train", "prediction", "probability"), "predicted-labels")
+    said = found.where("prediction IS NOT NULL").groupBy("id").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "prediction"))).alias("said"), F.array_sort(F.collect_list("label")).alias("filled")
+    )
+    whole = toks.join(said, "id", "left").select(
+        "id", "text", *[F.coalesce(F.col(l), F.try_element_at("said", F.lit(l))).alias(l) for l in SPEECH_LABELS],
+        F.coalesce("filled", F.array().cast("array<string>")).alias("filled"),
+    )
+    publish(whole, f"{out}/speeches")
+    return found
+
+
 def speech_nb_top_terms(spark: SparkSession, folder: str, k: int = 20, seed: int = SEED) -> DataFrame:
     """The ``k`` terms that speak most for each class of the first label, by naive Bayes log ratio.
 

@@ -262,3 +262,27 @@ def test_equally_long_versions(spark):
     )
     kept = lambda rs: speech.assemble_speeches(table(rs)).first().text
     assert kept(rows) == kept(rows[::-1]) == kept([(1, kept(rows[:2])), (1, kept(rows[2:]))])
+
+
+def test_missing_labels_equal_separate_fits(spark, data_root, tmp_path):
+    path = f"{data_root}/odd"
+    kept = speech.clean_speeches(spark, path).collect()
+    terms = {r.id: Counter(r.tokens) for r in speech.speech_tokens(spark, path).collect()}
+    found = {(r.label, r.id): r for r in speech.speech_missing_labels(spark, path, out_dir=str(tmp_path)).collect()}
+    whole = {r.id: r for r in read_published(spark, f"{tmp_path}/speeches").collect()}
+    assert found.keys() == {(label, r.id) for label in speech.SPEECH_LABELS for r in kept if r[label] is None} and len(whole) == len(kept)
+    for label in speech.SPEECH_LABELS:
+        train = [r for r in kept if r[label] is not None]
+        docs = Counter(r[label] for r in train)
+        words = {c: sum((terms[r.id] for r in train if r[label] == c), Counter()) for c in (0, 1)}
+        known = set(words[0]) | set(words[1])
+        for row in kept:
+            assert (label in whole[row.id].filled) == (row[label] is None)
+            if row[label] is not None:
+                assert whole[row.id][label] == row[label]
+                continue
+            score = [math.log(docs[c] / len(train)) + sum(n * math.log((words[c][t] + 1) / (words[c].total() + len(known)))
+                                                         for t, n in terms[row.id].items() if t in known) for c in (0, 1)]
+            got = found[label, row.id]
+            assert got.n_train == len(train) and got.prediction == whole[row.id][label] == int(score[1] - score[0] > 1e-9)
+            assert got.probability == pytest.approx(1 / (1 + math.exp(-abs(score[1] - score[0]))), abs=1e-9)
