@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 
 def standardize(train: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -157,14 +158,13 @@ class KernelSVR:
         return self
 
     def prediction(self) -> Column:
-        """The fitted function as a column expression of the raw predictor columns."""
-        d = self.n_features
-        amp = math.sqrt(2.0 / d)
-        z = [(F.col(c).cast("double") - F.lit(self.scale[c][0])) / F.lit(self.scale[c][1]) for c in self.columns]
-        pred = F.lit(float(self.theta[d]))
-        for k in range(d):
-            dot = F.lit(float(self.b_in[k]))
-            for j, zj in enumerate(z):
-                dot = dot + F.lit(float(self.w_in[k, j])) * zj
-            pred = pred + F.lit(float(self.theta[k] * amp)) * F.cos(dot)
-        return pred
+        """The fitted function of the raw predictor columns, computed on Arrow batches."""
+        middle, spread = (np.array([self.scale[c][i] for c in self.columns]) for i in (0, 1))
+        w_in, b_in, theta, amp = self.w_in, self.b_in, self.theta, math.sqrt(2.0 / self.n_features)
+
+        @pandas_udf("double")
+        def predict(*columns: pd.Series) -> pd.Series:
+            x = (np.column_stack([c.to_numpy(float) for c in columns]) - middle) / spread
+            return pd.Series(amp * np.cos(x @ w_in.T + b_in) @ theta[:-1] + theta[-1])
+
+        return predict(*[F.col(c).cast("double") for c in self.columns])
