@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from statframe.operators import svm
+from statframe.operators import svm, text
 from statframe.plans import speech
 from statframe.session import read_published
 from tests.oracle import assert_same, duck
@@ -286,3 +286,12 @@ def test_missing_labels_equal_separate_fits(spark, data_root, tmp_path):
             got = found[label, row.id]
             assert got.n_train == len(train) and got.prediction == whole[row.id][label] == int(score[1] - score[0] > 1e-9)
             assert got.probability == pytest.approx(1 / (1 + math.exp(-abs(score[1] - score[0]))), abs=1e-9)
+
+
+def test_terms_are_counted_document_by_document(spark, sf001, capsys):
+    docs = spark.createDataFrame([(1, ["b", "a", "b"]), (2, []), (3, None), (None, ["a"])], "id int, tokens array<string>")
+    own = text.term_counts(docs, "id", one_row=True)
+    assert sorted(map(tuple, own.collect()), key=str) == [(1, "a", 1), (1, "b", 2), (None, "a", 1)]
+    assert own.schema["count"].dataType == text.term_counts(docs, "id").schema["count"].dataType
+    speech.speech_term_counts(spark, sf001).explain()
+    assert "HashAggregate" not in capsys.readouterr().out  # it would hold all terms of a task's speeches
