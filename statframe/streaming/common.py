@@ -39,22 +39,24 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{table}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
-def read_batches(spark: SparkSession, table: str, schema, every_attempt: bool = False) -> DataFrame:
+def read_batches(spark: SparkSession, table: str, schema, every_attempt: bool = False, with_batch: bool = False) -> DataFrame:
     """All batches written by ``write_batch`` (empty when none exist).
 
     One attempt of each batch is read, as a replay repeats its rows. Where batches can be
     cut anew and readers ignore repeats, ``every_attempt`` reads them all, so that no row
-    is lost.
+    is lost. ``with_batch`` keeps the column ``batch``.
     """
+    left_out = ["attempt"] if with_batch else ["batch", "attempt"]
     try:
         rows = spark.read.parquet(table)
         if every_attempt:
-            return rows.drop("batch", "attempt")
+            return rows.drop(*left_out)
         chosen = rows.select("batch", "attempt").distinct().groupBy("batch").agg(F.max("attempt").alias("attempt"))
-        return rows.join(chosen, ["batch", "attempt"]).drop("batch", "attempt")
+        # one row per batch; dealt out by batch instead, a large batch would be a single task
+        return rows.join(F.broadcast(chosen), ["batch", "attempt"]).drop(*left_out)
     except Exception as err:  # no batch written yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], f"{schema}, batch int" if with_batch else schema)
         raise
 
 

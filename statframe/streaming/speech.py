@@ -34,7 +34,7 @@ def speech_stream_term_counts(spark: SparkSession, folder: str, out_dir: str | N
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = _version_key(assemble_speeches(batch))
         toks = text.add_tokens(docs, "text", stop)
-        counts = text.term_counts(toks, "id", by=["text_len", "text_key"])
+        counts = text.term_counts(toks, "id", by=["text_len", "text_key"], one_row=True)
         write_batch(counts.select("id", "text_len", "text_key", "term", "count"), f"{out}/doc_terms", batch_id)
         write_batch(docs.select("id", "text_len", "text_key"), f"{out}/docs", batch_id)
 
@@ -44,10 +44,13 @@ def speech_stream_term_counts(spark: SparkSession, folder: str, out_dir: str | N
 
 
 def stream_vocabulary(spark: SparkSession, out: str) -> DataFrame:
-    docs = read_batches(spark, f"{out}/docs", DOCS)
-    kept = docs.groupBy("id").agg(F.max(F.struct("text_len", "text_key")).alias("_v")).select(
-        "id", F.col("_v.text_len").alias("text_len"), F.col("_v.text_key").alias("text_key")
-    )
-    terms = read_batches(spark, f"{out}/doc_terms", DOC_TERMS).join(kept, ["id", "text_len", "text_key"])
-    per_doc = terms.groupBy("id", "term").agg(F.max("count").alias("count"))
+    """Frequencies of every term, each speech counted in its longest version.
+
+    A batch holds one version of a speech, so the batch that brought the longest one tells its terms.
+    """
+    docs = read_batches(spark, f"{out}/docs", DOCS, with_batch=True)
+    kept = docs.groupBy("id").agg(F.max(F.struct("text_len", "text_key", "batch")).alias("_v")).select("id", "_v.batch")
+    terms = read_batches(spark, f"{out}/doc_terms", DOC_TERMS, with_batch=True)
+    # only the ids are held in memory, the far more numerous terms pass by
+    per_doc = terms.select("id", "batch", "term", "count").join(kept.hint("shuffle_hash"), ["id", "batch"])
     return text.document_frequency(per_doc).select("term", "doc_freq", "total")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from statframe.plans import speech, survey
 from statframe.streaming import speech as speech_stream
 from statframe.streaming import survey as survey_stream
+from statframe.streaming.common import write_batch
 from tests.oracle import duck
 
 
@@ -72,3 +73,22 @@ def test_stream_vocabulary_equals_batch(spark, sf01, tmp_path):
     batch = speech.speech_vocabulary(spark, sf01).select("term", "doc_freq", "total")
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0
+
+
+def test_vocabulary_takes_the_longest_version_of_any_batch(spark, tmp_path, capsys):
+    out = str(tmp_path)
+    # made-up versions of two speeches, which arrive in three batches
+    for batch, (speech_id, words) in enumerate([(1, "tax tax"), (1, "tax cuts now"), (2, "tax")]):
+        docs = spark.createDataFrame([(speech_id, len(words), words)], speech_stream.DOCS)
+        terms = [(speech_id, len(words), words, w, words.split().count(w)) for w in sorted(set(words.split()))]
+        write_batch(docs, f"{out}/docs", batch)
+        write_batch(spark.createDataFrame(terms, speech_stream.DOC_TERMS), f"{out}/doc_terms", batch)
+    found = speech_stream.stream_vocabulary(spark, out)
+    assert sorted(map(tuple, found.collect())) == [("cuts", 1, 1), ("now", 1, 1), ("tax", 2, 2)]
+    # as with tables too large to broadcast: dealt out by batch, a large batch would be a single task
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        speech_stream.stream_vocabulary(spark, out).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
