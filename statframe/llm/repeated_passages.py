@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from statframe.llm.slot_filter import passing, slot_filter
 from statframe.llm.suffix_array import suffix_array
 from statframe.llm.text_buffers import mix, prefix_sums, span_hashes, text_slices
-from statframe.session import stored
+from statframe.session import discard, stored
 
 PASSAGE = 100
 """Bytes in a row that make a repeated passage."""
@@ -68,7 +68,10 @@ def _repeated_anchors(documents: DataFrame, passage: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["anchor", "n"])
 
     counts = documents.select("text").mapInArrow(scan, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
-    return slot_filter(counts.where("n > 1").select("anchor"))
+    repeated = stored(counts.where("n > 1").select("anchor"), "repeated-anchors")
+    held = slot_filter(repeated)
+    discard(repeated)
+    return held
 
 
 def _occurrences(documents: DataFrame, held: np.ndarray, passage: int, with_bytes: bool) -> DataFrame:
@@ -192,14 +195,18 @@ def repeated_spans(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
         .where("key != p_key or first != p_first")
         .select("key", F.col("first").alias("start"), (F.col("final") + passage).alias("end"))
     )
+    whole = stored(whole, "whole-contexts")
+    discard(found)
     # different contexts of one anchor can still share strings
     groups = contexts.groupBy("anchor").agg(F.count("*").alias("contexts")).where("contexts > 1")
     place = F.col("context").bitwiseXOR(F.col("key")).bitwiseXOR(F.col("first"))
     mixed = contexts.join(groups, "anchor").select(place.alias("place"), "contexts")
-    mixed = stored(mixed, "mixed-contexts")
-    texts = _occurrences(documents, slot_filter(mixed.select("place")), passage, True).withColumn("place", place)
+    places = stored(mixed, "mixed-contexts")
+    discard(contexts)
+    texts = _occurrences(documents, slot_filter(places.select("place")), passage, True).withColumn("place", place)
     # rows that share id and text give the same places again
-    mixed = stored(texts.join(mixed, "place").dropDuplicates(["place"]), "context-texts")
+    mixed = stored(texts.join(places, "place").dropDuplicates(["place"]), "context-texts")
+    discard(places)
     columns = ["anchor", "doc_id", "key", "first", "lead", "bytes"]
     part = (
         mixed.where(F.col("contexts") <= _BLOCK)
@@ -222,7 +229,9 @@ def repeated_spans(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
         .where("p != least")
         .select("p.key", "p.start", (F.col("p.start") + passage).alias("end"))
     )
-    return whole.unionByName(part).unionByName(single)
+    shared = stored(part.unionByName(single), "shared-strings")
+    discard(mixed)
+    return whole.unionByName(shared)
 
 
 def remove_repeats(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:

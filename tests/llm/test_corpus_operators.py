@@ -23,6 +23,7 @@ from statframe.llm import (
 )
 from statframe.llm.components import components
 from statframe.llm.suffix_array import suffix_array
+from statframe.session import temporary_tables
 
 SENTENCES = [f"{a} {b} walks slowly over the {c} bridge at {n} o'clock." for n, (a, b, c) in enumerate(
     itertools.product(["An old", "A young"], ["baker", "sailor", "painter"], ["stone", "iron", "Été"])
@@ -82,6 +83,16 @@ def test_many_contexts_of_one_anchor(spark, monkeypatch):
     assert kept[0] == whole and all(kept[i] <= whole - 160 for i in range(1, 8))
 
 
+def test_repeats_leave_only_spans_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("statframe.session.work_root", lambda _: str(tmp_path))
+    docs = spark.createDataFrame([(1, TEXT), (2, "Before. " + TEXT)], "doc_id bigint, text string")
+    with temporary_tables():
+        found = repeated_passages.remove_repeats(docs)
+        assert {p.name.rsplit("-", 1)[0] for p in tmp_path.iterdir()} == {"whole-contexts", "shared-strings"}
+        assert found.where("size(spans) > 0").count() == 1
+    assert not list(tmp_path.iterdir())
+
+
 def test_near_duplicates_match_brute_force(docs, none):
     sets = {}
     for doc_id, text in ROWS:
