@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statframe.llm import decontamination, line_quality, near_duplicates, piece_codec, repeated_passages
-from statframe.session import fresh_work_path
+from statframe.session import fresh_work_path, temporary_tables, write_new
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,6 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = fresh_work_path(spark, f"corpus-stage-{number}")
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with temporary_tables():
+            write_new(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
