@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,12 +86,14 @@ class ResponseTable:
         latest = latest_version(batch.select(*FLIGHT_SURVEY.names), "row_id", latest_order())
         write_batch(latest.select(*FLIGHT_SURVEY.names), self._batches()[1], batch_id)
 
-    def table(self) -> DataFrame:
+    def table(self, columns: Sequence[str] = FLIGHT_SURVEY.names) -> DataFrame:
+        """The newest version of every response. Only ``columns``, and those that tell versions apart, are read."""
+        used = [c for c in FLIGHT_SURVEY.names if c in {*columns, "row_id", "received_at", "satisfaction"}]
         compacted, since = self._batches()
         rows = read_batches(self.spark, since, FLIGHT_SURVEY, every_attempt=True).select(*FLIGHT_SURVEY.names)
         if compacted:
             rows = rows.unionByName(self.spark.read.schema(FLIGHT_SURVEY).parquet(compacted))
-        return latest_version(rows, "row_id", latest_order()).select(*FLIGHT_SURVEY.names)
+        return latest_version(rows.select(*used), "row_id", latest_order()).select(*columns)
 
 
 def arrivals(survey: DataFrame, batches: int) -> Iterator[DataFrame]:
@@ -161,7 +163,7 @@ def survey_stream_scorecard(spark: SparkSession, folder: str, out_dir: str | Non
         batch = batch.persist()
         write_batch(late_rows(batch), f"{out}/late", batch_id)
         responses.apply(batch.where(~is_late()), batch_id)
-        publish(scorecard(responses.table()), f"{out}/scorecard")
+        publish(scorecard(responses.table(["airline_name", "satisfaction", "flight_cancelled"])), f"{out}/scorecard")
         batch.unpersist()
 
     stream = read_table_stream(spark, folder, "flight_survey")

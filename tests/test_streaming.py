@@ -92,3 +92,14 @@ def test_vocabulary_takes_the_longest_version_of_any_batch(spark, tmp_path, caps
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_scorecard_of_merged_responses_moves_only_its_columns(spark, sf001, tmp_path):
+    table = survey_stream.ResponseTable(spark, str(tmp_path))
+    table.apply(survey.read_table(spark, sf001, "flight_survey"), 0)
+    used = ["airline_name", "satisfaction", "flight_cancelled"]
+    narrow = table.table(used)
+    assert narrow.columns == used
+    assert narrow.exceptAll(table.table().select(used)).count() == 0 and narrow.count() == table.table().count()
+    plan = narrow._jdf.queryExecution().executedPlan().toString()
+    assert "comments" not in plan and "satisfaction" in plan
