@@ -1,7 +1,7 @@
 """Regression trees with exact cuts, grown level by level and pruned by cost and complexity.
 
 Every level is one aggregate over the rows: counts and sums per node, predictor and value,
-and running sums over the values give the gain of every possible cut. Only the best cut of
+added up task by task before they are merged. Running sums over the values give the gain of every possible cut. Only the best cut of
 each node reaches the driver. A cut must lower the squared error by a share of the root's, so
 a tree has a bounded number of nodes however many rows there are, and its depth follows from
 the data.
@@ -9,18 +9,25 @@ the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statframe.session import discard, stored
+
 MIN_GAIN = 0.001
 """Least share of the root's squared error that a cut must remove while growing: at most 1,000 cuts."""
 
 ROWS_PER_RANGE = 1_000_000
 """Running sums are taken over ranges of values with about this many rows each."""
 
+ROWS_PER_SUM = 250_000
+"""A task adds up about this many rows at a time, which bounds its memory."""
+
 
 @dataclass
 class Node:
@@ -67,6 +74,17 @@ class RegressionTree:
 
         return F.aggregate(F.sequence(F.lit(0), F.lit(self._depth())), F.lit(0), down)
 
+    def leaves_of(self, predictors: np.ndarray) -> np.ndarray:
+        """``leaf`` for many rows at once, given with one row of the array per predictor."""
+        lefts, chosen = np.array([n.left for n in self.nodes]), np.array([n.predictor for n in self.nodes])
+        thresholds = np.array([n.threshold for n in self.nodes], dtype=float)
+        at = np.zeros(predictors.shape[1], dtype=int)
+        for _ in range(self._depth()):
+            # not "greater than": NaN is above every number
+            right = ~(predictors[chosen[at], np.arange(len(at))] <= thresholds[at])
+            at = np.where(lefts[at] < 0, at, lefts[at] + right)
+        return at
+
     def prediction(self) -> Column:
         """Mean target of the training rows in a row's leaf."""
         return F.get(F.array(*[F.lit(self.centre + n.mean) for n in self.nodes]), self.leaf())
@@ -132,22 +150,52 @@ class RegressionTree:
         return [(p, count, gain) for p, (count, gain) in found.items()]
 
 
+def _value_sums(table: np.ndarray, tree: RegressionTree, first: int, ranges: Sequence[Sequence[float]]) -> Iterator[pa.RecordBatch]:
+    """Rows and summed target deviations per node from number ``first`` on, predictor and value."""
+    node = tree.leaves_of(table[:-1])
+    table, node = table[:, node >= first], node[node >= first]
+    for predictor, values in enumerate(table[:-1]):
+        order = np.lexsort((values, node))
+        own, value = node[order], values[order]
+        new = np.ones(len(own), dtype=bool)
+        new[1:] = (own[1:] != own[:-1]) | (value[1:] != value[:-1])
+        starts = np.flatnonzero(new)
+        if len(starts):
+            value = value[starts]
+            yield pa.RecordBatch.from_pydict({
+                "node": own[starts].astype(np.int32),
+                "predictor": np.full(len(starts), predictor, np.int32),
+                "range": np.searchsorted(ranges[predictor], value).astype(np.int32),
+                "value": value,
+                "n": np.diff(starts, append=len(own)),
+                "s": np.add.reduceat(table[-1][order], starts),
+            })
+
+
 def _best_cuts(rows: DataFrame, tree: RegressionTree, first: int, target: str, min_rows: int, ranges: list[list[float]]) -> list:
     """The cut with the largest gain for every node from number ``first`` on, where one is allowed."""
-    in_range = lambda p, cuts: F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col(p))) if cuts else F.lit(0)
-    at = [
-        F.struct(F.lit(k).alias("predictor"), F.col(p).cast("double").alias("value"), in_range(p, ranges[k]).alias("range"))
-        for k, p in enumerate(tree.predictors)
-    ]
-    deviation = (F.col(target) - F.lit(tree.centre)).alias("y")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+            size += batch.num_rows
+            if size >= ROWS_PER_SUM:
+                yield from _value_sums(np.hstack(held), tree, first, ranges)
+                held, size = [], 0
+        if size:
+            yield from _value_sums(np.hstack(held), tree, first, ranges)
+
     keys = ["node", "predictor", "range"]
+    deviation = (F.col(target) - F.lit(tree.centre)).cast("double").alias("y")
+    numbers = rows.select(*[F.col(p).cast("double").alias(f"p{k}") for k, p in enumerate(tree.predictors)], deviation)
     values = (
-        rows.select(tree.leaf().alias("node"), deviation, F.array(*at).alias("at"))
-        .where(F.col("node") >= first)
-        .select("node", "y", F.inline("at"))
+        numbers.mapInArrow(add_up, "node int, predictor int, range int, value double, n long, s double")
         .groupBy(*keys, "value")
-        .agg(F.count("*").alias("n"), F.sum("y").alias("s"))
+        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     )
+    # two steps below start from these sums, and the rows are to be read once
+    values = stored(values, "value-sums")
     whole = Window.partitionBy("node", "predictor")
     so_far, own = whole.orderBy("range"), Window.partitionBy(*keys).orderBy("value")
     sums = values.groupBy(*keys).agg(F.sum("n").alias("rn"), F.sum("s").alias("rs"))
@@ -167,7 +215,9 @@ def _best_cuts(rows: DataFrame, tree: RegressionTree, first: int, target: str, m
     apart = F.col("s") / F.col("n") - (F.col("all_s") - F.col("s")) / rest
     cuts = cuts.where((F.col("n") >= min_rows) & (rest >= min_rows)).withColumn("gain", F.col("n") * rest / F.col("all_n") * apart * apart)
     best = F.max(F.struct("gain", -F.col("predictor"), -F.col("value"), "n", "s"))
-    return cuts.groupBy("node").agg(best.alias("cut")).collect()
+    found = cuts.groupBy("node").agg(best.alias("cut")).collect()
+    discard(values)
+    return found
 
 
 def grow(rows: DataFrame, predictors: Sequence[str], target: str, min_rows: int = 7, min_gain: float = MIN_GAIN) -> RegressionTree:

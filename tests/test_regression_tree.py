@@ -75,3 +75,25 @@ def test_pruning_and_importance_laws(spark, data_root, tmp_path, folder):
     assert sum(r.n_splits for r in found) == chosen.n_leaves - 1
     assert sum(r.gain for r in found) == pytest.approx((1 - chosen.train_error) * ((train - train.mean()) ** 2).sum())
     assert all(r.rank == 1 + sum(o.gain > r.gain for o in found) for r in found)
+
+
+def test_a_task_adds_up_equal_values_of_a_node():
+    draw = np.random.default_rng(3)
+    x, y = np.vstack([draw.integers(0, 5, 300), draw.integers(0, 40, 300)]).astype(float), draw.normal(size=300)
+    nodes = [regression_tree.Node(300, 0.0, 0, 2.0, 1), regression_tree.Node(150, 0.0), regression_tree.Node(150, 0.0)]
+    tree = regression_tree.RegressionTree(["a", "b"], nodes, 0.0, 1.0)
+    cuts = [[], [10.0, 20.0]]
+    found = {}
+    for batch in regression_tree._value_sums(np.vstack([x, y]), tree, 1, cuts):
+        for r in batch.to_pylist():
+            key = r["node"], r["predictor"], r["range"], r["value"]
+            assert key not in found
+            found[key] = r["n"], r["s"]
+    expected = {}
+    for a, b, t in zip(*x, y):
+        for k, value in enumerate((a, b)):
+            key = 1 + int(a > 2), k, sum(c < value for c in cuts[k]), value
+            n, total = expected.get(key, (0, 0.0))
+            expected[key] = n + 1, total + t
+    assert found.keys() == expected.keys()
+    assert all(found[k] == pytest.approx(expected[k]) for k in expected)
