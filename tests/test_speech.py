@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from statframe.operators import svm, text
 from statframe.plans import speech
+from statframe.schemas import TABLES
 from statframe.session import read_published
 from tests.oracle import assert_same, duck
 
@@ -295,3 +296,19 @@ def test_terms_are_counted_document_by_document(spark, sf001, capsys):
     assert own.schema["count"].dataType == text.term_counts(docs, "id").schema["count"].dataType
     speech.speech_term_counts(spark, sf001).explain()
     assert "HashAggregate" not in capsys.readouterr().out  # it would hold all terms of a task's speeches
+
+
+def test_naive_bayes_report_assembles_the_speeches_once(spark, tmp_path, monkeypatch):
+    # Made-up speeches for the test.
+    words = ["taxes", "peace", "farm", "union", "trade"]
+    rows = [{"id": i, "party_num": i % 2, "text_01": f"{words[i % 5]} {words[i * i % 5]} {'left' if i % 4 else 'right'}"} for i in range(30)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, TABLES["speeches"]).write.parquet(f"{folder}/speeches.parquet")
+    calls, assemble = [], speech.clean_speeches
+    monkeypatch.setattr(speech, "clean_speeches", lambda *given: calls.append(given) or assemble(*given))
+    speech.speech_naive_bayes_report(spark, folder, out_dir=f"{folder}/out")
+    assert len(calls) == 1
+    found = read_published(spark, f"{folder}/out/predictions").where("model = 'bernoulli'").drop("model")
+    assert sorted(found.collect()) == sorted(speech.bernoulli_nb(spark, folder).collect())
+    found = read_published(spark, f"{folder}/out/probabilities")
+    assert sorted(found.collect()) == sorted(speech.nb_probabilities(spark, folder).collect())

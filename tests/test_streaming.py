@@ -1,8 +1,10 @@
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from statframe.plans import speech, survey
+from statframe.schemas import FLIGHT_SURVEY
 from statframe.streaming import speech as speech_stream
 from statframe.streaming import survey as survey_stream
 from statframe.streaming.common import write_batch
@@ -94,12 +96,16 @@ def test_vocabulary_takes_the_longest_version_of_any_batch(spark, tmp_path, caps
     assert "SortMergeJoin" not in capsys.readouterr().out
 
 
-def test_scorecard_of_merged_responses_moves_only_its_columns(spark, sf001, tmp_path):
+def test_scorecard_of_merged_responses_moves_only_its_columns(spark, tmp_path):
+    # Made-up responses for the test; the first one is corrected later.
+    given = [(1, "North", 2.0, "Yes", 1), (1, "North", 4.0, "No", 2), (2, "South", None, "No", 1), (3, None, 5.0, None, 1)]
+    names = ["row_id", "airline_name", "satisfaction", "flight_cancelled"]
+    rows = [{**dict(zip(names, r)), "received_at": datetime(2023, 1, r[-1])} for r in given]
     table = survey_stream.ResponseTable(spark, str(tmp_path))
-    table.apply(survey.read_table(spark, sf001, "flight_survey"), 0)
-    used = ["airline_name", "satisfaction", "flight_cancelled"]
-    narrow = table.table(used)
-    assert narrow.columns == used
-    assert narrow.exceptAll(table.table().select(used)).count() == 0 and narrow.count() == table.table().count()
+    table.apply(spark.createDataFrame(rows[:1] + rows[2:], FLIGHT_SURVEY), 0)
+    table.apply(spark.createDataFrame(rows[1:2], FLIGHT_SURVEY), 1)
+    narrow = table.table(names[1:])
+    assert narrow.columns == names[1:]
+    assert {tuple(r) for r in narrow.collect()} == {("North", 4.0, "No"), ("South", None, "No"), (None, 5.0, None)}
     plan = narrow._jdf.queryExecution().executedPlan().toString()
     assert "comments" not in plan and "satisfaction" in plan
