@@ -155,20 +155,19 @@ def _value_sums(table: np.ndarray, tree: RegressionTree, first: int, ranges: Seq
     node = tree.leaves_of(table[:-1])
     table, node = table[:, node >= first], node[node >= first]
     for predictor, values in enumerate(table[:-1]):
-        order = np.lexsort((values, node))
-        own, value = node[order], values[order]
-        new = np.ones(len(own), dtype=bool)
-        new[1:] = (own[1:] != own[:-1]) | (value[1:] != value[:-1])
-        starts = np.flatnonzero(new)
-        if len(starts):
-            value = value[starts]
+        # values are told apart by hash: most repeat in very many rows, and sorting all rows takes several times as long
+        known = pa.array(values).dictionary_encode()
+        pairs = pa.array(known.indices.to_numpy().astype(np.int64) * len(tree.nodes) + node).dictionary_encode()
+        place, own = np.divmod(pairs.dictionary.to_numpy(), len(tree.nodes))
+        if len(own):
+            value, rows = known.dictionary.to_numpy()[place], pairs.indices.to_numpy()
             yield pa.RecordBatch.from_pydict({
-                "node": own[starts].astype(np.int32),
-                "predictor": np.full(len(starts), predictor, np.int32),
+                "node": own.astype(np.int32),
+                "predictor": np.full(len(own), predictor, np.int32),
                 "range": np.searchsorted(ranges[predictor], value).astype(np.int32),
                 "value": value,
-                "n": np.diff(starts, append=len(own)),
-                "s": np.add.reduceat(table[-1][order], starts),
+                "n": np.bincount(rows),
+                "s": np.bincount(rows, weights=table[-1]),
             })
 
 

@@ -97,3 +97,10 @@ def test_a_task_adds_up_equal_values_of_a_node():
             expected[key] = n + 1, total + t
     assert found.keys() == expected.keys()
     assert all(found[k] == pytest.approx(expected[k]) for k in expected)
+
+
+def test_missing_numbers_of_a_node_are_one_value():
+    x, y = np.array([[np.nan, 1.0, np.nan, np.nan]]), np.array([1.0, 2.0, 3.0, 4.0])
+    tree = regression_tree.RegressionTree(["a"], [regression_tree.Node(4, 0.0)], 0.0, 1.0)
+    (batch,) = regression_tree._value_sums(np.vstack([x, y]), tree, 0, [[]])
+    assert sorted((r["n"], r["s"]) for r in batch.to_pylist()) == [(1, 2.0), (3, 8.0)]
