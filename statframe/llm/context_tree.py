@@ -31,7 +31,6 @@ DEPTH = 7
 _END = 255
 """A byte that UTF-8 never uses: closes a text and stands before its start."""
 _SLICE = 1 << 25
-_CHUNK = 1 << 22
 _LEADS = np.arange(256, dtype=np.uint64) << np.uint64(56)
 _WORDS = 1 << 16
 """Groups of words are numbered from here on, after those of the grams' last two bytes."""
@@ -185,7 +184,11 @@ def _top(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> np.ndarray:
 
 
 def _slices(documents: DataFrame) -> DataFrame:
-    """Documents packed into slices of about ``_SLICE`` bytes of lower-cased text, one row each."""
+    """Documents packed into slices of about ``_SLICE`` bytes of lower-cased text, one row each.
+
+    A slice is a list of chunks as small as ``text_slices`` makes them: later steps need many times
+    the memory of the chunk they work on.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, size, learnt, chunks = TaskContext.get().partitionId() << 32, 0, 0, []
@@ -194,7 +197,7 @@ def _slices(documents: DataFrame) -> DataFrame:
             values = [pa.array([number]), pa.array([learnt]), pa.array([chunks], pa.list_(pa.binary()))]
             return pa.RecordBatch.from_arrays(values, ["slice", "learnt", "chunks"])
 
-        for rows, data, offsets in text_slices(batches, "text", _CHUNK):
+        for rows, data, offsets in text_slices(batches, "text"):
             texts = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(rows), [None, pa.py_buffer(offsets.copy()), pa.py_buffer(lower(data))]
             )
@@ -355,29 +358,29 @@ def score_documents(documents: DataFrame, learn: Column) -> DataFrame:
         for group, values in zip(answers["group"].to_pylist(), answers["values"]):
             kinds[group >= _WORDS].append(_unpacked(values.as_py(), np.int64 if group >= _WORDS else np.float32))
         values = [np.concatenate(x) if x else np.zeros(0) for x in kinds]
-        opened, found = [], ([], [])
+        # every chunk is opened twice: holding the grams of all chunks would take far more memory
+        distinct = [np.zeros(0, np.uint64)] * 2
+        for chunk in texts["chunks"][0]:
+            for kind, (keys, _) in enumerate(_opened(chunk.as_py())[2]):
+                keys.sort()
+                keys = np.concatenate([distinct[kind], keys[_firsts(keys)]])
+                keys.sort()
+                distinct[kind] = keys[_firsts(keys)]
+        out = []
         for chunk in texts["chunks"][0]:
             rows, offsets, keyed = _opened(chunk.as_py())
-            opened.append((rows.select(["doc_id", "learn"]), np.diff(offsets), keyed[1][1] + 1))
+            rows, n_bytes, n_tokens, found = rows.select(["doc_id", "learn"]), np.diff(offsets), keyed[1][1] + 1, []
             for kind, (keys, sizes) in enumerate(keyed):
                 order = np.argsort(keys)
                 keys = keys[order]
-                first = _firsts(keys) if len(keys) else np.zeros(0, np.int64)
+                first = _firsts(keys)
                 text = np.repeat(np.arange(len(rows), dtype=np.min_scalar_type(len(rows))), sizes)[order]
-                found[kind].append((keys[first], np.diff(first, append=len(keys)).astype(np.int32), text))
-        distinct = []
-        for kind in (0, 1):
-            keys = np.concatenate([x[0] for x in found[kind]])
-            keys.sort()
-            distinct.append(keys[_firsts(keys)] if len(keys) else keys)
-            del keys
-        out = []
-        for i, (rows, n_bytes, n_tokens) in enumerate(opened):
+                each = values[kind][np.searchsorted(distinct[kind], keys[first])]
+                found.append((each, np.diff(first, append=len(keys)), text))
 
             def summed(kind: int, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-                keys, repeats, text = found[kind][i]
-                each = of(values[kind][np.searchsorted(distinct[kind], keys)])
-                return np.bincount(text, weights=np.repeat(each, repeats), minlength=len(rows))
+                each, repeats, text = found[kind]
+                return np.bincount(text, weights=np.repeat(of(each), repeats), minlength=len(rows))
 
             total = summed(0, lambda score: score)
             n_known = summed(1, lambda n: n > 0).astype(np.int64) + int(ends > 0)

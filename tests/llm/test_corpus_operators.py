@@ -23,6 +23,7 @@ from statframe.llm import (
 )
 from statframe.llm.components import components
 from statframe.llm.suffix_array import suffix_array
+from statframe.llm.text_buffers import SLICE_BYTES
 from statframe.session import temporary_tables
 
 SENTENCES = [f"{a} {b} walks slowly over the {c} bridge at {n} o'clock." for n, (a, b, c) in enumerate(
@@ -190,6 +191,13 @@ def _tree_score(text, training):
     return total
 
 
+def test_context_tree_works_on_small_chunks(spark):
+    rows = spark.range(12).select(F.col("id").alias("doc_id"), F.repeat(F.lit("so many words "), 40_000).alias("text"), F.lit(True).alias("learn"))
+    found = context_tree._slices(rows.coalesce(1)).collect()
+    sizes = [int(context_tree._opened(bytes(chunk))[1][-1]) for row in found for chunk in row.chunks]
+    assert sum(sizes) == 12 * 14 * 40_000 and max(sizes) <= SLICE_BYTES
+
+
 def test_context_tree_matches_brute_force(spark):
     # Made-up texts; the last two hold the same words in another order.
     texts = [TEXT[:400], "Été\n à  la mer", None, "the iron bridge over the stone", "stone the over bridge iron the"]
