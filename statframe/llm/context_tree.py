@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statframe.llm.text_buffers import SPACED_WORDS, lower, prefix_sums, span_hashes, text_slices, words
+from statframe.llm.text_buffers import SPACED_WORDS, lower, prefix_sums, release_memory, span_hashes, text_slices, words
 from statframe.session import stored
 
 DEPTH = 7
@@ -86,15 +87,15 @@ def _merged(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return keys[first], np.add.reduceat(n[order], first) if len(n) else n, place
 
 
-def _packed(values: np.ndarray) -> bytes:
+def _packed(values: np.ndarray, codec: str = "zstd") -> bytes:
     """Numbers as compressed bytes, equal places of all numbers side by side."""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec, asbytes=True)
 
 
-def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+def _unpacked(packed: bytes, kind: type, codec: str = "zstd") -> np.ndarray:
     size, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
-    planes = np.frombuffer(pa.decompress(packed[8:], size * width, "zstd"), np.uint8)
+    planes = np.frombuffer(pa.decompress(packed[8:], size * width, codec), np.uint8)
     return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
@@ -240,7 +241,7 @@ def _pieces(slices: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, chunks in ((r["slice"], r["chunks"]) for b in batches for i in range(len(b)) for r in b.slice(i, 1).to_pylist()):
-            found = [[], []]
+            found = defaultdict(list), defaultdict(list)
             for chunk in chunks:
                 rows, _, kinds = _opened(chunk)
                 learn = rows.column("learn").to_numpy(zero_copy_only=False)
@@ -250,14 +251,18 @@ def _pieces(slices: DataFrame) -> DataFrame:
                         part.sort()
                         first = _firsts(part) if len(part) else np.zeros(0, np.int64)
                         n = (np.diff(first, append=len(part)) * weight).astype(np.int32)
-                        edges = np.searchsorted(part[first], _LEADS).tolist()
-                        found[kind].append((part[first], n, [*edges, len(n)]))
+                        part = part[first]
+                        # kept compressed: the grams of all chunks take several times the memory of their texts
+                        edges = [*np.searchsorted(part, _LEADS).tolist(), len(n)]
+                        for lead, (a, b) in enumerate(itertools.pairwise(edges)):
+                            if a < b:
+                                found[kind][lead].append((_packed(_steps(part[a:b]), "lz4"), _packed(n[a:b], "lz4")))
             # merged by first byte, so that little is copied at a time
             for kind, lead in itertools.product((0, 1), range(256)):
-                parts = [(keys[e[lead] : e[lead + 1]], n[e[lead] : e[lead + 1]]) for keys, n, e in found[kind]]
-                keys, n, _ = _merged(*(np.concatenate(x) for x in zip(*parts)))
-                if not len(keys):
+                if not (parts := found[kind].pop(lead, None)):
                     continue
+                keys = np.concatenate([np.cumsum(_unpacked(x, np.uint64, "lz4"), dtype=np.uint64) for x, _ in parts])
+                keys, n, _ = _merged(keys, np.concatenate([_unpacked(x, np.int32, "lz4") for _, x in parts]))
                 n = n.astype(np.int64)
                 group, first = _groups(keys, kind)
                 edges = [*first.tolist(), len(keys)]
@@ -266,6 +271,7 @@ def _pieces(slices: DataFrame) -> DataFrame:
                     [pa.array(group), pa.array([number] * len(group)), *(pa.array(x, pa.binary()) for x in zip(*parts))],
                     ["group", "slice", "keys", "n"],
                 )
+        release_memory()
 
     return slices.mapInArrow(count, "group bigint, slice bigint, keys binary, n binary")
 
@@ -328,6 +334,7 @@ def _answers(gathered: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row["slices"]), pa.array([row["group"]] * len(sent)), pa.array(sent, pa.binary())], ["slice", "group", "values"]
             )
+        release_memory()
 
     return gathered.select("group", "keys", "n", "slices", "places").mapInArrow(answer, "slice bigint, group bigint, values binary")
 
@@ -388,6 +395,7 @@ def score_documents(documents: DataFrame, learn: Column) -> DataFrame:
             bits = -total * math.log2(10) / np.maximum(n_bytes, 1)
             columns = [n_tokens, n_known, np.full(len(rows), tokens), n_bytes, base, total, bits]
             out.append(pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, columns)], names))
+        release_memory()
         return pa.Table.from_batches(out)
 
     names = ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "n_bytes", "base_score", "score", "bits_per_byte"]

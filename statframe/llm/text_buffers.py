@@ -7,6 +7,8 @@ and no Python string is made per word.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -83,6 +85,17 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(raw + (ends - starts).astype(np.uint64))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps its Python workers for later tasks, and a worker would hold on to the most that
+    any task took, beside the memory of the executor's joins and sorts.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -90,6 +103,7 @@ def text_slices(
 
     Yields the rows, their texts' bytes and the offset of each text, one more than there
     are rows. A null text counts as empty. A text longer than ``size`` has a run of its own.
+    Memory that the work on them has freed is released after the last one.
     """
     for batch in batches:
         texts = pc.cast(pc.fill_null(batch.column(column), ""), pa.large_string())
@@ -103,6 +117,7 @@ def text_slices(
             first = offsets[at]
             yield batch.slice(at, to - at), data[first : offsets[to]], offsets[at : to + 1] - first
             at = to
+    release_memory()
 
 
 def words(
